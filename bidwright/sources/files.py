@@ -1,0 +1,95 @@
+"""The few file operations that tables need, on any file system that Hadoop knows."""
+
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = _open(spark, path)
+    return system.exists(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes stored under `path`."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder and its parents, unless they exist."""
+    system, location = _open(spark, path)
+    system.mkdirs(location)
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names of the entries of `folder` that match a glob pattern."""
+    system, location = _open(spark, f"{folder}/{pattern}")
+    return sorted(entry.getPath().getName() for entry in system.globStatus(location) or [])
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    system, location = _open(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder its final name, which must be free."""
+    system, old = _open(spark, source)
+    _, new = _open(spark, target)
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(f"cannot commit {target}; is a second job writing there?")
+
+
+class OwnFolders:
+    """Creates folders and remembers them. Nothing else can be removed through this library."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def commit(self, draft: str, path: str) -> None:
+        """Make the finished folder `draft` appear as `path` in one step."""
+        rename(self._spark, draft, path)
+        self._made.add(path)
+
+    def discard(self, path: str) -> None:
+        """Remove `path` if this object committed it. Folders of earlier runs stay."""
+        if path in self._made:
+            self._made.remove(path)
+            system, location = _open(self._spark, path)
+            system.delete(location, True)
+
+
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder in `parent` that is removed when the application ends."""
+    path = f"{parent}/bidwright-{uuid4().hex}"
+    system, location = _open(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
+def draft_path(folder: str) -> str:
+    """An unused path in `folder` that Spark's readers do not see."""
+    return f"{folder}/_draft-{uuid4().hex}"
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Make a small file appear in `folder` in one step, unless it is there already."""
+    if not exists(spark, f"{folder}/{name}"):
+        draft = draft_path(folder)
+        write_text(spark, draft, text)
+        rename(spark, draft, f"{folder}/{name}")

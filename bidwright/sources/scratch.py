@@ -1,0 +1,43 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bidwright.sources import files
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="bidwright-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    return files.temporary_folder(spark, _shared_folder(spark))
+
+
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """Where a job writes: `out_dir`, or a scratch folder if the caller wants only the returned rows."""
+    return out_dir or scratch_folder(spark)
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` once and return them without lineage, backed by Parquet in a scratch folder.
+
+    Unlike `checkpoint()`, this leaves the planner with true sizes and lets it prune columns. With
+    `partition_by`, a filter on that column opens only the matching files.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    if partition_by:
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

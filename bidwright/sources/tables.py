@@ -1,0 +1,175 @@
+"""Stored tables as plain folders of Parquet.
+
+Spark writes each change into a hidden folder, which is then renamed. Readers thus never see half a
+change, and a repeated streaming batch finds its folder and adds nothing. Like Spark's own streaming
+checkpoints, this needs a file system with atomic rename, and one writer per table.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from bidwright.functions.json import JSON_OPTIONS
+from bidwright.sources import files
+
+
+class _Folder:
+    """A folder whose subfolders appear whole and never change."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._format = file_format
+        self._partition_by = partition_by
+        self._options = JSON_OPTIONS if file_format == "json" else {}
+        self._own = files.OwnFolders(spark)
+        files.make_folder(spark, path)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        draft = files.draft_path(self.path)
+        rows.select(*self.schema.names).write.save(draft, self._format, partitionBy=self._partition_by, **self._options)
+        self._own.commit(draft, f"{self.path}/{name}")
+
+    def _load(self, names: Sequence[str]) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in names]
+        reader = self.spark.read.options(recursiveFileLookup=not self._partition_by, **self._options)
+        return reader.load(paths, self._format, self.schema)
+
+
+class AppendTable(_Folder):
+    """A table that only grows, by numbered parts."""
+
+    def append(self, rows: DataFrame, number: int) -> DataFrame:
+        """Store `rows` as part `number`, unless that part exists, and return the stored part."""
+        name = f"part{number:019d}"
+        if not files.exists(self.spark, f"{self.path}/{name}"):
+            self._write(rows, name)
+        return self._load([name])
+
+    def numbers(self) -> list[int]:
+        """The numbers of the stored parts, ascending."""
+        return sorted(int(name.removeprefix("part")) for name in files.list_names(self.spark, self.path, "part*"))
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._load([""])
+
+    def read_after(self, number: int) -> DataFrame:
+        """The rows of the parts with a greater number. Other parts are not opened."""
+        return self._load([f"part{part:019d}" for part in self.numbers() if part > number])
+
+    def expire(self, number: int) -> None:
+        """Free the space of the parts up to `number` that this run wrote."""
+        for part in self.numbers():
+            if part <= number:
+                self._own.discard(f"{self.path}/part{part:019d}")
+
+
+class SnapshotTable(_Folder):
+    """A table that is replaced as a whole. Its content is the newest folder `v<version>-full`.
+
+    A caller that may repeat itself passes its own `version`; one that is not new is ignored.
+    """
+
+    KEPT_SNAPSHOTS = 3
+
+    def version(self) -> int:
+        """The newest version, or -1 for a table that was never written."""
+        names = self._names()
+        return int(names[-1][1:].partition("-")[0]) if names else -1
+
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not change what the returned frame shows."""
+        return self._load(self._current())
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make `rows` the content of the table."""
+        self._write_version(rows, version, "full")
+        names = self._names()
+        kept = [name for name in names if name.endswith("full")][-self.KEPT_SNAPSHOTS :]
+        for name in names[: names.index(kept[0])]:
+            self._own.discard(f"{self.path}/{name}")
+
+    def _write_version(self, rows: DataFrame, version: int | None, kind: str) -> None:
+        newest = self.version()
+        version = newest + 1 if version is None else version
+        if version > newest:
+            self._write(rows, f"v{version:012d}-{kind}")
+
+    def _names(self) -> list[str]:
+        return files.list_names(self.spark, self.path, "v[0-9]*-*")
+
+    def _current(self) -> list[str]:
+        names = self._names()
+        snapshots = [place for place, name in enumerate(names) if name.endswith("full")]
+        return names[snapshots[-1] :] if snapshots else []
+
+
+class KeyedTable(SnapshotTable):
+    """A table in which new rows replace all stored rows with the same key. Null keys are equal.
+
+    A small table is simply rewritten. A large one takes only the changed rows, as `v<version>-changes`,
+    and is rewritten once `MAX_CHANGE_SETS` of those have piled up.
+    """
+
+    REWRITE_BYTES = 64 << 20
+    MAX_CHANGE_SETS = 16
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]) -> None:
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not change what the returned frame shows."""
+        names = self._current()
+        if len(names) < 2:
+            return self._load(names)
+        sets = [self._load([name]).withColumn("change_set", F.lit(name)) for name in names[1:]]
+        changes = reduce(DataFrame.union, sets)
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("change_set")))
+        newest = changes.withColumn("change_age", age).where("change_age = 1").select(*self.schema.names)
+        return self._by_key(self._load(names[:1]), changes, "anti").union(newest)
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Put `rows` in place of the stored rows with their keys. `rows` may be evaluated twice."""
+        if self._is_due_for_rewrite():
+            others = self._by_key(self.read(), rows, "anti")
+            self.replace(others.union(rows.select(*self.schema.names)).hint("rebalance"), version)
+        else:
+            self._write_version(rows, version, "changes")
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int) -> None:
+        """Fold `rows` into the table. `combine` reduces stored and new rows of a key to that key's rows."""
+        if self._is_due_for_rewrite():
+            self.replace(combine(rows.unionByName(self.read(), allowMissingColumns=True)), version)
+        else:
+            touched = self._by_key(self.read(), rows, "semi")
+            self._write_version(combine(rows.unionByName(touched, allowMissingColumns=True)), version, "changes")
+
+    def _is_due_for_rewrite(self) -> bool:
+        names = self._current()
+        if not names or len(names) > self.MAX_CHANGE_SETS:
+            return True
+        return sum(files.size(self.spark, f"{self.path}/{name}") for name in names) < self.REWRITE_BYTES
+
+    def _by_key(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        keys = rows.select(*(F.col(name).alias(f"new_{name}") for name in self.key)).distinct()
+        return stored.join(keys, [F.col(name).eqNullSafe(F.col(f"new_{name}")) for name in self.key], how)
+
+
+def store(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None) -> DataFrame:
+    """Replace the table at `path` by `rows` and return them as read back from it."""
+    table = SnapshotTable(rows.sparkSession, path, rows.schema, file_format, partition_by)
+    table.replace(rows)
+    return table.read()

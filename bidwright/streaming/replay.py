@@ -1,0 +1,37 @@
+"""Feeding a captured topic to a job in stages, the way it would have come in."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+from pyspark.sql import functions as F
+
+from bidwright.functions.times import BATCH_SECONDS
+from bidwright.sources import schemas
+from bidwright.sources.inputs import Inputs
+from bidwright.sources.tables import AppendTable
+from bidwright.streaming.runner import CATCH_UP, FINAL, RunMode
+
+
+class Delivery(NamedTuple):
+    """The inputs once all rows that arrived before the second `until` are in, and the mode to run in."""
+
+    locations: dict[str, str]
+    until: int
+    mode: RunMode
+
+
+def deliveries(inputs: Inputs, feed: str, folder: str, parts: int) -> Iterator[Delivery]:
+    """Copy `feed` to a stored topic in `parts` equal stretches of arrival time, pausing after each.
+
+    Every row is delivered once and unchanged. A repeated replay skips the parts that are there.
+    """
+    rows, second = inputs.table(feed), F.unix_seconds("arrived")
+    first, last = (bound or 0 for bound in rows.agg(F.min(second), F.max(second)).collect()[0])
+    topic = AppendTable(inputs.spark, f"{folder}/{feed}", schemas.TABLES[feed])
+    since = first
+    for part in range(1, parts + 1):
+        until = ((first + (last - first) * part // parts) // BATCH_SECONDS + 1) * BATCH_SECONDS
+        start, end = (F.timestamp_seconds(F.lit(bound)) for bound in (since, until))
+        topic.append(rows.where((F.col("arrived") >= start) & (F.col("arrived") < end)), part)
+        yield Delivery({**inputs.locations, feed: topic.path}, until, FINAL if part == parts else CATCH_UP)
+        since = until
