@@ -1,68 +1,63 @@
 """Reading JSON from outside strictly, and writing the JSON that the jobs publish.
 
-`from_json` turns `7` into `"7"` and ignores text after the closing brace. Feeds are therefore parsed
-into variants, which keep each member's JSON type, and read against a declared schema from there.
+`from_json` turns `7` into `"7"` and ignores text after the closing brace. It is therefore trusted only with
+payloads whose layout a pattern has confirmed. All others are parsed into variants, which keep each member's
+JSON type but take about three times as long to read.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bidwright.functions.numbers import finite
 from bidwright.functions.times import ISO_MICROS
 
 JSON_OPTIONS = {"timestampFormat": ISO_MICROS, "timeZone": "UTC", "ignoreNullFields": "false"}
 
-_END_MARK = "$end"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,30})?"
+
+# For each declared type: the compact text of a value, and SQL for whether the variant `{0}` is such a value.
+_IS_NUMBER = "schema_of_variant({0}) NOT IN ('STRING', 'BOOLEAN') AND abs(try_cast({0} AS double)) < double('inf')"
+_TYPES = {
+    "string": (_STRING, "schema_of_variant({0}) = 'STRING'"),
+    "double": (_NUMBER, _IS_NUMBER),
+    "array<string>": (
+        rf"\[(?:{_STRING}(?:,{_STRING})*+)?\]",
+        "schema_of_variant({0}) IN ('ARRAY<STRING>', 'ARRAY<VOID>')",
+    ),
+    "map<string,double>": (
+        rf"\{{(?:{_STRING}:{_NUMBER}(?:,{_STRING}:{_NUMBER})*+)?\}}",
+        f"forall(map_values(try_cast({{0}} AS map<string,variant>)), x -> is_variant_null(x) OR {_IS_NUMBER.format('x')})",
+    ),
+}
 
 
-def parse_document(text: Column) -> Column:
-    """Parse `text` for `is_one_object` and `member`.
+def parse_compact(text: str, schema: Mapping[str, str]) -> Column:
+    """The members of an object written without spaces, with just the declared members in order; else null."""
+    layout = ",".join(f'"{name}":{_TYPES[declared][0]}' for name, declared in schema.items())
+    ddl = ", ".join(f"{name} {declared}" for name, declared in schema.items())
+    return F.when(F.col(text).rlike(rf"\A\{{{layout}\}}\z"), F.from_json(text, ddl))
 
-    The text is put into an array in front of an end mark, which makes the parser read all of it.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
+def parse_document(text: str) -> Column:
+    """Parse text that starts like an object, in any layout, for `members`.
 
-def is_one_object(text: Column, document: Column) -> Column:
-    """Whether `text`, parsed as `document`, is a single JSON object and nothing else."""
-    ends_there = F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
-    return ends_there & text.rlike(r"\A\s*\{")
+    The text is put into an array in front of an end mark, which makes the parser read all of it.
+    """
+    return F.expr(rf"""if({text} RLIKE r'\A\s*\{{', try_parse_json(concat('[', {text}, ',"$end"]')), NULL)""")
 
 
-def member(document: Column, name: str, declared: str) -> Column:
-    """The member `name` if it has the `declared` type without any conversion, or else null."""
-    return _READERS[declared](F.variant_get(document, f"$[0].{name}", "variant"))
+def members(document: str, schema: Mapping[str, str]) -> Column:
+    """The members of a parsed document, each null unless it has its declared type; null if it is not one object."""
+    fields = []
+    for name, declared in schema.items():
+        value = f"variant_get({document}, '$[0].{name}')"
+        fields.append(f"if({_TYPES[declared][1].format(value)}, try_cast({value} AS {declared}), NULL) AS {name}")
+    return F.expr(f"if(try_variant_get({document}, '$[1]', 'string') = '$end', struct({', '.join(fields)}), NULL)")
 
 
 def to_message(**members: Column | str) -> Column:
     """One line of JSON with the given members. Nulls are written out and times are UTC."""
     fields = [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in members.items()]
     return F.to_json(F.struct(*fields), JSON_OPTIONS)
-
-
-def _string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def _number(value: Column) -> Column:
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number, finite(value.try_cast("double")))
-
-
-def _strings(value: Column) -> Column:
-    is_strings = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(is_strings, value.try_cast("array<string>"))
-
-
-def _numbers_by_name(value: Column) -> Column:
-    items = F.map_values(value.try_cast("map<string,variant>"))
-    is_numbers = F.forall(items, lambda item: item.isNull() | F.is_variant_null(item) | _number(item).isNotNull())
-    return F.when(is_numbers, value.try_cast("map<string,double>"))
-
-
-_READERS = {
-    "string": _string,
-    "double": _number,
-    "array<string>": _strings,
-    "map<string,double>": _numbers_by_name,
-}

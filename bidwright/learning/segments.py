@@ -11,6 +11,7 @@ from bidwright.operators.catalogue import Catalogue
 from bidwright.operators.embedding import sum_per
 from bidwright.operators.joins import Lookup
 from bidwright.operators.linear import gram_matrix
+from bidwright.session import small_table
 from bidwright.sources.inputs import Inputs, Locations
 from bidwright.sources.scratch import materialize, output_folder
 from bidwright.sources.tables import store
@@ -51,7 +52,7 @@ def interest_axes(spark: SparkSession, data: Locations) -> DataFrame:
     gram = gram_matrix(ticks, F.array(*offsets, F.lit(1.0)), DIMENSIONS + 1)
     squares, sums, count = gram[:-1, :-1], gram[-1, :-1], gram[-1, -1]
     if not squares.any():
-        return spark.createDataFrame([], schema)
+        return small_table(spark, [], schema)
 
     variances, directions = np.linalg.eigh((squares - np.outer(sums, sums) / count) / (count - 1))
     variances = np.maximum(variances[::-1], 0)
@@ -59,4 +60,4 @@ def interest_axes(spark: SparkSession, data: Locations) -> DataFrame:
     for variance, direction in zip(variances, directions.T[::-1]):
         upright = direction * np.sign(direction[np.abs(direction).argmax()])
         axes.append((len(axes) + 1, float(variance), float(variance / variances.sum()), upright.tolist()))
-    return spark.createDataFrame(axes, schema)
+    return small_table(spark, axes, schema)

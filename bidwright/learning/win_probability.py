@@ -1,17 +1,21 @@
 """How the chance of winning an auction depends on the bid and on the number of rivals."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidwright.operators.auction import auction_order, candidates_of, rank_value
 from bidwright.operators.joins import Lookup
+from bidwright.session import small_table
 from bidwright.sources.inputs import Inputs, Locations
 from bidwright.sources.scratch import materialize
 
 TERMS = ["intercept", "log_price", "log_entrants"]
 
+# Newton's method doubles its correct digits with each step, so after a step this small it is done.
+_LAST_STEP = 1e-6
+_MAX_STEPS = 100
+
 
 def win_probability_model(spark: SparkSession, data: Locations, penalty: float = 0.0005) -> DataFrame:
     """The coefficients of a logistic regression of winning on ln(price) and ln(number of entrants).
@@ -24,18 +28,46 @@ def win_probability_model(spark: SparkSession, data: Locations, penalty: float =
     entered = bidders.join(candidates_of(inputs.events()).where(F.col("score") > 0))
     auction = Window.partitionBy("msg_id")
     examples = entered.withColumn("rank_value", rank_value()).select(
+        F.lit(1.0).alias("intercept"),
         F.log("bid_price").alias("log_price"),
         F.log(F.count("*").over(auction)).alias("log_entrants"),
-        (F.row_number().over(auction.orderBy(*auction_order())) == 1).cast("double").alias("label"),
+        (F.row_number().over(auction.orderBy(*auction_order())) == 1).cast("double").alias("won"),
     )
     # Equal examples become one weighted row, so the fit's cost does not grow with the number of auctions.
-    kinds = materialize(examples.groupBy(*examples.columns).agg(F.count("*").alias("weight")))
-    n_examples, has_both = kinds.agg(F.sum("weight"), F.min("label") < F.max("label")).collect()[0]
-
-    schema = "term string, coefficient double, n_examples bigint"
-    if not has_both:
-        return spark.createDataFrame([], schema)
-    regression = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-14)
-    model = regression.fit(kinds.withColumn("features", array_to_vector(F.array(*TERMS[1:]))))
-    coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
-    return spark.createDataFrame([(term, value, n_examples) for term, value in zip(TERMS, coefficients)], schema)
+    kinds = materialize(examples.groupBy(*examples.columns).agg(F.count("*").alias("n")))
+    n_examples, has_both = kinds.agg(F.sum("n"), F.min("won") < F.max("won")).collect()[0]
+
+    fitted = zip(TERMS, _fit(kinds, penalty).tolist()) if has_both else []
+    rows = [(term, coefficient, n_examples) for term, coefficient in fitted]
+    return small_table(spark, rows, "term string, coefficient double, n_examples bigint")
+
+
+def _fit(kinds: DataFrame, penalty: float) -> np.ndarray:
+    """Newton's method with step halving. For three terms it needs far fewer passes than MLlib's L-BFGS."""
+    ridge = np.diag([0.0, 2 * penalty, 2 * penalty])
+    best, step, least_loss = np.zeros(len(TERMS)), np.zeros(len(TERMS)), np.inf
+    for _ in range(_MAX_STEPS):
+        trial = best + step
+        loss, gradient, curvature = _loss_and_derivatives(kinds, trial)
+        loss += trial @ ridge @ trial / 2
+        if loss > least_loss and not np.isclose(loss, least_loss):
+            step /= 2
+            continue
+        best, least_loss = trial, loss
+        step = -np.linalg.solve(curvature + ridge, gradient + ridge @ best)
+        if np.abs(step).max() < _LAST_STEP:
+            return best + step
+    raise ArithmeticError(f"the win model did not converge in {_MAX_STEPS} steps")
+
+
+def _loss_and_derivatives(kinds: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    odds = " + ".join(f"({value!r}D) * {term}" for term, value in zip(TERMS, coefficients.tolist()))
+    predicted = kinds.selectExpr("*", f"{odds} AS odds", "1 / (1 + exp(-odds)) AS chance")
+    terms = [
+        "greatest(odds, 0) - won * odds + log1p(exp(-abs(odds)))",
+        *(f"(chance - won) * {term}" for term in TERMS),
+        *(f"chance * (1 - chance) * {a} * {b}" for a in TERMS for b in TERMS),
+    ]
+    loss, *means = predicted.selectExpr(*(f"sum(n * ({term})) / sum(n)" for term in terms)).collect()[0]
+    gradient, *curvature = np.reshape(means, (-1, len(TERMS)))
+    return loss, gradient, np.array(curvature)

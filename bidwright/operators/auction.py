@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidwright.operators.joins import Lookup, as_of_join
+from bidwright.operators.as_of import as_of_join
+from bidwright.operators.joins import Lookup
 from bidwright.operators.ranking import by_score, first_per_group
 
 

@@ -62,7 +62,9 @@ class Catalogue:
         if self._is_empty and rule.keep_unmatched:
             return rows.withColumn("place", F.lit(1)).to(pair_schema(rows, self._items, rule))
         pairs = self._pairs(rows, rule)
-        return pairs if self._shared else top_per_group(pairs, keys, [by_score(), self._id], k)
+        if self._shared:
+            return pairs
+        return top_per_group(pairs, keys, [by_score(), self._id], k).where("score IS NOT NULL OR place = 1")
 
     def best_rows(self, rows: DataFrame, k: int) -> DataFrame:
         """Each item's `k` best rows with their `place`. The first column of `rows` is a unique id."""

@@ -1,6 +1,7 @@
 """Graph algorithms as joins and aggregations over a table of links."""
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import count
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidwright.operators.joins import Lookup, hot_keys, salted_join
+from bidwright.operators.joins import Lookup, hot_keys, may_broadcast, salted_join
 from bidwright.operators.kernels import component_minima, gather
 from bidwright.sources.scratch import materialize
 
@@ -26,16 +27,28 @@ class Arcs:
     """Directed arcs `src`, `dst`, `weight`, stored once, along which values are carried step by step."""
 
     def __init__(self, arcs: DataFrame) -> None:
-        self.table = materialize(arcs)
-        self._hubs = hot_keys(self.table, ["src"])
+        self._arcs = materialize(arcs.select("src", "dst", "weight"))
+        sizes = self._arcs.agg(F.count_distinct("src"), F.coalesce(F.max(F.octet_length("src")), F.lit(0)))
+        self._n_sources, self._name_bytes = sizes.collect()[0]
 
     def carry(self, values: DataFrame) -> DataFrame:
-        """Per `node`, the weighted sum of each other column over the nodes that have an arc to it."""
-        arcs = self.table.select("src", "dst", "weight")
-        arriving = salted_join(arcs, values.withColumnRenamed("node", "src"), ["src"], self._hubs)
+        """Per `node`, the weighted sum of each other column over the nodes that have an arc to it.
+
+        `values` has one row for each source node at most. If that bound allows a broadcast, the arcs stay
+        where they are; otherwise they are shuffled, with those of hubs salted.
+        """
+        leaving = values.withColumnRenamed("node", "src")
+        if may_broadcast(self._n_sources * (self._name_bytes + 24 * len(values.columns))):
+            arriving = self._arcs.join(F.broadcast(leaving), "src")
+        else:
+            arriving = salted_join(self._arcs, leaving, ["src"], self._hubs)
         sums = [F.expr(f"sum(weight * {name}) AS {name}") for name in values.columns if name != "node"]
         return arriving.groupBy(F.col("dst").alias("node")).agg(*sums)
 
+    @cached_property
+    def _hubs(self) -> dict[int, int]:
+        return hot_keys(self._arcs, ["src"])
+
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
     """Apply `step` a fixed number of times, cutting the lineage every few steps."""

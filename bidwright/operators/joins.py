@@ -4,12 +4,10 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from bidwright.functions.times import MINUTE, floor_time
-
 BROADCAST_BYTES = 64 << 20
 
 # A key is split once it has more rows than this. Only the hottest keys are tracked: any other one
@@ -33,8 +31,7 @@ class Lookup:
     @cached_property
     def is_small(self) -> bool:
         """Whether the table may be sent to every executor."""
-        row_bytes = sum(_bytes_of(field) for field in self.table.schema)
-        return (self.table.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= BROADCAST_BYTES
+        return may_broadcast(measured_bytes(self.table))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to the table; `how` is inner, left, semi or anti."""
@@ -43,6 +40,17 @@ class Lookup:
         return salted_join(rows, self.table, self.keys, hot_keys(rows, self.keys), how)
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """An upper bound on the memory that a table of text, vector and fixed-width columns takes."""
+    row_bytes = " + ".join(_bytes_of(field) for field in table.schema)
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
+
+
+def may_broadcast(n_bytes: int) -> bool:
+    """Whether so much data may be sent to every executor."""
+    return n_bytes <= BROADCAST_BYTES
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """How many shards each overfull key needs, by the key's hash. A sample is enough to tell."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / ROWS_PER_SHARD)
@@ -68,34 +76,9 @@ def salted_join(
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
-def as_of_join(rows: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Give each row the `value` of its key's latest change at or before its `time`, or null.
-
-    `changes` has at most one row per key and time, and no null value. Both inputs are read more than once.
-
-    No task sees a key's whole history. Values are carried forward within each minute, and from minute
-    to minute over one summary row per minute.
-    """
-    moments = changes.select(key, time, value).unionByName(rows.select(key, time), allowMissingColumns=True)
-    timeline = moments.groupBy(key, time).agg(F.max(value).alias(value)).withColumn("minute", floor_time(time, MINUTE))
-
-    in_minute = Window.partitionBy(key, "minute").orderBy(time)
-    carried = timeline.withColumn(value, F.last(value, ignorenulls=True).over(in_minute))
-
-    earlier_minutes = Window.partitionBy(key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        carried.groupBy(key, "minute")
-        .agg(F.max_by(value, time).alias("closing"))
-        .select(key, "minute", F.last("closing", ignorenulls=True).over(earlier_minutes).alias("opening"))
-    )
-    in_force = carried.join(openings, [key, "minute"]).select(key, time, F.coalesce(value, "opening").alias(value))
-    return salted_join(rows, in_force, [key, time], hot_keys(rows, [key, time]), "left")
-
-
-def _bytes_of(field: StructField) -> Column:
-    """An upper bound on the bytes that a text, vector or fixed-width column takes in a hash table."""
+def _bytes_of(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
-        return F.coalesce(F.octet_length(field.name), F.lit(0)).cast("bigint") + 24
+        return f"24L + coalesce(octet_length({field.name}), 0)"
     if isinstance(field.dataType, ArrayType):
-        return F.coalesce(F.array_size(field.name), F.lit(0)).cast("bigint") * 8 + 32
-    return F.lit(16)
+        return f"32L + 8L * coalesce(array_size({field.name}), 0)"
+    return "16L"

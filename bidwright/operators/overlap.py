@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bidwright.operators.kernels import shared_counts
 from bidwright.operators.ranking import top_per_group
@@ -45,5 +46,5 @@ def overlapping_sets(memberships: DataFrame, min_share: float) -> DataFrame:
         i, j = np.nonzero(shares >= min_share)
         yield pa.record_batch({"name_a": left["name"].take(i), "name_b": right["name"].take(j), "share": shares[i, j]})
 
-    schema = "name_a string, name_b string, share double"
+    schema = StructType.fromDDL("name_a string, name_b string, share double")
     return compare_in_tiles(sketches, sketches, compare, schema, SKETCHES_PER_TILE).where("name_a < name_b")

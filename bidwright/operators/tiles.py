@@ -6,6 +6,7 @@ from math import ceil
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from bidwright.operators.kernels import Comparison, PairRule, gather
@@ -27,7 +28,7 @@ def score_in_tiles(rows: DataFrame, items: DataFrame, rule: PairRule) -> DataFra
 
 
 def compare_in_tiles(
-    rows: DataFrame, items: DataFrame, compare: Comparison, schema: StructType | str, tile_rows: int
+    rows: DataFrame, items: DataFrame, compare: Comparison, schema: StructType, tile_rows: int
 ) -> DataFrame:
     """Run `compare` on the rows and items that share a `cell`. Cells are numbered from 0 and few in number.
 
@@ -37,12 +38,14 @@ def compare_in_tiles(
     row_parts, item_parts = _parts_per_cell(rows, items, tile_rows)
     dealt_rows = _deal(rows, "row", row_parts, "item", item_parts)
     dealt_items = _deal(items, "item", item_parts, "row", row_parts)
+    arrow_schema = to_arrow_schema(schema)
 
     def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.concat_batches(list(batches))
         left, right = (pa.RecordBatch.from_struct_array(tile[side].drop_null()) for side in ("row", "item"))
         if left.num_rows and right.num_rows:
-            yield from gather(compare(left, right.sort_by(right.schema.names[0])))
+            for kept in gather(compare(left, right.sort_by(right.schema.names[0]))):
+                yield kept.cast(arrow_schema)
 
     tiles = dealt_rows.unionByName(dealt_items, allowMissingColumns=True).groupBy("cell", "row_part", "item_part")
     return tiles.applyInArrow(compare_tile, schema)

@@ -14,13 +14,13 @@ FOLDERS = ["year", "month", "day", "hour"]
 def as_records(ticks: DataFrame) -> DataFrame:
     """Raw ticks with their folder: the UTC hour of `tick`, or of `arrived` if `tick` is no time.
 
-    The rows are rebalanced, so that a quiet hour gets one file and a busy one many.
+    They are not shuffled: a topic is stored roughly in time order, so each task writes to few folders.
     """
     timed = ticks.withColumn("at", F.coalesce(parse_time(F.col("tick")), "arrived"))
     date, hour = utc_date("at"), utc_hour("at")
     numbers = {"year": (F.year(date), 4), "month": (F.month(date), 2), "day": (F.day(date), 2), "hour": (hour, 2)}
     folders = [F.lpad(number.cast("string"), digits, "0").alias(name) for name, (number, digits) in numbers.items()]
-    return timed.select("tick", "uid", "weight", "topic", *folders).hint("rebalance", *FOLDERS)
+    return timed.select("tick", "uid", "weight", "topic", *folders)
 
 
 def folder_name() -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidwright.functions.json import is_one_object, member, parse_document, to_message
+from bidwright.functions.json import members, parse_compact, parse_document, to_message
 from bidwright.functions.numbers import parse_int, parse_number
 from bidwright.functions.times import parse_time
 from bidwright.functions.vectors import is_vector
@@ -105,12 +105,11 @@ def explode_tags(tag_ticks: DataFrame) -> DataFrame:
 def _decode_json(
     feed: DataFrame, schema: Mapping[str, str], faults: Mapping[str, Column], typed: Mapping[str, Column]
 ) -> DataFrame:
-    payload, document = F.col("payload"), F.col("document")
-    members = {name: member(document, name, declared) for name, declared in schema.items()}
-    rows = evaluate_once(feed, document=parse_document(payload))
-    rows = evaluate_once(rows, is_object=is_one_object(payload, document), **members)
-    rows = evaluate_once(rows, ts=parse_time(F.col("timeStamp")))
-    common = {"not_json": ~F.col("is_object"), "bad_time": F.isnull("ts")}
+    rows = evaluate_once(feed, compact=parse_compact("payload", schema))
+    rows = evaluate_once(rows, document=F.when(F.isnull("compact"), parse_document("payload")))
+    rows = evaluate_once(rows, json=F.coalesce("compact", members("document", schema)))
+    rows = evaluate_once(rows.select("*", "json.*"), ts=parse_time(F.col("timeStamp")))
+    common = {"not_json": F.isnull("json"), "bad_time": F.isnull("ts")}
     return _judge(rows, {**common, **faults}, {"ts": F.col("ts"), **typed})
 
 

@@ -6,6 +6,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from bidwright import statements
@@ -25,6 +26,13 @@ def query(folder: str, sql: str) -> list[tuple]:
     return _connection(folder).execute(statements.expand(sql)).fetchall()
 
 
+def unit_vectors(folder: str, view: str) -> tuple[list[str], np.ndarray]:
+    """The sorted ids of a view's non-zero vectors, and these vectors scaled to length 1."""
+    rows = sorted(query(folder, f"SELECT * FROM {view} WHERE norm(vec) > 0"))
+    matrix = np.array([vector for _, vector in rows]).reshape(-1, 10)
+    return [name for name, _ in rows], matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def assert_matches_statement(result: DataFrame, name: str, folder: str) -> None:
     cursor = _connection(folder).execute(statements.statement(name))
     columns, expected = [column[0] for column in cursor.description], cursor.fetchall()
