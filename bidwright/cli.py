@@ -9,7 +9,7 @@ from typing import Any, get_args
 from bidwright.jobs import Job, all_jobs
 from bidwright.session import get_session
 from bidwright.sources.inputs import locations_in
-from bidwright.sources.tables import store
+from bidwright.storage.tables import store
 from bidwright.streaming.runner import RunMode
 
 _HANDLED_APART = ("spark", "data", "out_dir", "mode")
@@ -48,7 +48,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("--data", help="a folder that holds <table>.parquet for each input")
         command.add_argument(
-            "--input", action="append", default=[], type=_location, metavar="TABLE=LOCATION", help="one input's location"
+            "--input", action="append", default=[], type=_location, metavar="TABLE=LOCATION", help="a single input"
         )
         command.add_argument("--out", required=True, help="the job's own folder; give it again to resume")
         command.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of the result")

@@ -28,7 +28,8 @@ _TYPES = {
     ),
     "map<string,double>": (
         rf"\{{(?:{_STRING}:{_NUMBER}(?:,{_STRING}:{_NUMBER})*+)?\}}",
-        f"forall(map_values(try_cast({{0}} AS map<string,variant>)), x -> is_variant_null(x) OR {_IS_NUMBER.format('x')})",
+        "forall(map_values(try_cast({0} AS map<string,variant>)), "
+        f"item -> is_variant_null(item) OR {_IS_NUMBER.format('item')})",
     ),
 }
 

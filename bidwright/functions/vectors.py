@@ -4,6 +4,8 @@ The functions take column names and spell the components out one by one. Unlike
 `aggregate`, that form is compiled with the rest of its stage, and its sums are combined before a shuffle.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,8 +45,10 @@ def dot(left: str, right: str) -> Column:
 
 
 def norm(vec: str = "vec") -> Column:
-    """The Euclidean length."""
-    return F.sqrt(dot(vec, vec))
+    """The Euclidean length. The slower `hypot` takes over where squares would overflow or vanish."""
+    squares = _each(f"{vec}[{{i}}] * {vec}[{{i}}]", " + ")
+    careful = reduce(lambda inner, i: f"hypot({inner}, {vec}[{i}])", range(DIMENSIONS), "0")
+    return F.expr(f"if({squares} BETWEEN 1e-280 AND 1e280, sqrt({squares}), {careful})")
 
 
 def distance(left: str, right: str) -> Column:
@@ -60,3 +64,8 @@ def cosine(left: str, right: str) -> Column:
 def divided(vec: str, divisor: str) -> Column:
     """The vector with each component divided by the column `divisor`."""
     return F.expr(f"array({_each(f'{vec}[{{i}}] / {divisor}')})")
+
+
+def direction_key(vec: str, length: str) -> Column:
+    """A grouping key that is the same for non-zero vectors that point the same way, to 14 decimals."""
+    return F.expr(f"array({_each(f'bigint(rint({vec}[{{i}}] / {length} * 1e14))')})")

@@ -7,7 +7,7 @@ from bidwright.functions.numbers import total
 from bidwright.functions.times import HOUR, nearest_time
 from bidwright.operators.ledger import charges, with_state
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import materialize
+from bidwright.storage.scratch import materialize
 
 HOURS_PER_DAY = 24
 

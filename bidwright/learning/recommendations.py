@@ -11,7 +11,7 @@ from bidwright.operators.linear import gram_matrix, packed, random_columns, time
 from bidwright.operators.ranking import SCORE_DECIMALS
 from bidwright.session import in_parallel
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import materialize
+from bidwright.storage.scratch import materialize
 
 
 def product_recommendations(spark: SparkSession, data: Locations, k: int = 10, holdout_seconds: int = DAY) -> DataFrame:

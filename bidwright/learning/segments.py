@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.functions.vectors import DIMENSIONS, distance, divided, is_nonzero, norm, vector_mean
-from bidwright.operators.catalogue import Catalogue
 from bidwright.operators.embedding import sum_per
 from bidwright.operators.joins import Lookup
 from bidwright.operators.linear import gram_matrix
 from bidwright.session import small_table
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import materialize, output_folder
-from bidwright.sources.tables import store
+from bidwright.storage.scratch import materialize, output_folder
+from bidwright.storage.tables import store
 
 
 def consumer_segments(spark: SparkSession, data: Locations, out_dir: str | None = None, k: int = 20) -> DataFrame:
@@ -33,7 +32,7 @@ def consumer_segments(spark: SparkSession, data: Locations, out_dir: str | None
         members = KMeans(k=k, maxIter=40, tol=1e-2, seed=0, predictionCol="segment").fit(features).transform(features)
 
     means = members.groupBy("segment").agg(vector_mean().alias("vec")).withColumn("centre", F.col("vec"))
-    named = Catalogue(inputs.products()).best_items(means, ["segment"], 1, keep_unmatched=True)
+    named = inputs.catalogue().best_items(means, ["segment"], 1, keep_unmatched=True)
     centres = store(named.select("segment", "centre", "pid"), f"{output_folder(spark, out_dir)}/centres")
     placed = Lookup(centres, "segment").join(members)
     return placed.select("uid", "segment", distance("vec", "centre").alias("distance"), "pid")

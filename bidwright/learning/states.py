@@ -7,7 +7,7 @@ from bidwright.operators.joins import Lookup, hot_keys, salted_join
 from bidwright.operators.ledger import with_state
 from bidwright.operators.ranking import first_per_group
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import materialize
+from bidwright.storage.scratch import materialize
 
 # Labelled users whose id's MD5 digest starts with one of these are kept out of training, as a test set.
 HELD_OUT_DIGITS = ["0", "1", "2"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bidwright.operators.joins import Lookup
 from bidwright.sources.decode import explode_tags
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import materialize
+from bidwright.storage.scratch import materialize
 
 # Each theme starts from this many imagined tag occurrences, spread like all tags, so that none is empty.
 _PRIOR_USES = 0.5

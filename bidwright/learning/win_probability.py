@@ -8,7 +8,7 @@ from bidwright.operators.auction import auction_order, candidates_of, rank_value
 from bidwright.operators.joins import Lookup
 from bidwright.session import small_table
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import materialize
+from bidwright.storage.scratch import materialize
 
 TERMS = ["intercept", "log_price", "log_entrants"]
 

@@ -13,7 +13,7 @@ from bidwright.operators.cells import Cells, chord
 from bidwright.operators.kernels import Comparison, PairRule, as_matrix, gather, nearby_cells, nearest_pivot, unit
 from bidwright.operators.ranking import SCORE_DECIMALS, by_score, top_per_group
 from bidwright.operators.tiles import pair_schema, score_in_tiles
-from bidwright.sources.scratch import materialize
+from bidwright.storage.scratch import materialize
 
 # A catalogue is sent to every executor only within both bounds.
 BROADCAST_ITEMS = 200_000

@@ -18,8 +18,8 @@ from bidwright.operators.kernels import as_matrix, as_vectors, gather, word_sums
 class Vocabulary:
     """A word model: one `vec` per `word`. Words match exactly, and every occurrence counts."""
 
-    def __init__(self, entries: DataFrame) -> None:
-        self._lookup = Lookup(entries.select("word", "vec"), "word")
+    def __init__(self, entries: DataFrame, bound: DataFrame | None = None) -> None:
+        self._lookup = Lookup(entries.select("word", "vec"), "word", bound=bound)
 
     def embed(self, texts: DataFrame, keys: Sequence[Column | str], copies: str | None = None) -> DataFrame:
         """Per group of `keys`, the sum `vec` of the known `words` of its texts and their number `n_words`.
@@ -46,7 +46,8 @@ class Vocabulary:
         def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in gather(batches):
                 sums, counts = word_sums(batch["words"], *shared.value)
-                yield batch.drop_columns("words").append_column("vec", as_vectors(sums)).append_column("n_words", counts)
+                summed = batch.drop_columns("words").append_column("vec", as_vectors(sums))
+                yield summed.append_column("n_words", counts)
 
         schema = StructType(list(others.schema)).add("vec", ArrayType(DoubleType())).add("n_words", LongType())
         return texts.mapInArrow(add_sums, schema)

@@ -11,7 +11,7 @@ from bidwright.functions.times import MICROS, floor_time, shift_time
 from bidwright.operators.auction import auction_order
 from bidwright.operators.joins import Lookup, hot_keys
 from bidwright.operators.ranking import top_per_group
-from bidwright.sources.scratch import materialize
+from bidwright.storage.scratch import materialize
 
 COLUMNS = ["msg_id", "uid", "arrived", "pid", "bid_price"]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bidwright.operators.joins import Lookup, hot_keys, may_broadcast, salted_join
 from bidwright.operators.kernels import component_minima, gather
-from bidwright.sources.scratch import materialize
+from bidwright.storage.scratch import materialize
 
 # The share of its mass that a node passes on in one step of a random walk.
 DAMPING = 0.85
@@ -31,11 +31,15 @@ class Arcs:
         sizes = self._arcs.agg(F.count_distinct("src"), F.coalesce(F.max(F.octet_length("src")), F.lit(0)))
         self._n_sources, self._name_bytes = sizes.collect()[0]
 
+    def weight_into(self) -> DataFrame:
+        """Per `node`, the total `weight` of the arcs that lead to it."""
+        return self._arcs.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("weight"))
+
     def carry(self, values: DataFrame) -> DataFrame:
         """Per `node`, the weighted sum of each other column over the nodes that have an arc to it.
 
-        `values` has one row for each source node at most. If that bound allows a broadcast, the arcs stay
-        where they are; otherwise they are shuffled, with those of hubs salted.
+        `values` must have no more rows than there are source nodes. If that bound allows a broadcast, the
+        arcs stay where they are; otherwise they are shuffled, with those of hubs salted.
         """
         leaving = values.withColumnRenamed("node", "src")
         if may_broadcast(self._n_sources * (self._name_bytes + 24 * len(values.columns))):

@@ -21,17 +21,18 @@ class Lookup:
     """A table with one row per key that other rows are joined to.
 
     Its size is measured once. Within `BROADCAST_BYTES` it is broadcast; beyond, the join is shuffled
-    with its hot keys salted.
+    with its hot keys salted. `bound` is a table at least as large that is cheaper to measure.
     """
 
-    def __init__(self, table: DataFrame, *keys: str) -> None:
+    def __init__(self, table: DataFrame, *keys: str, bound: DataFrame | None = None) -> None:
         self.table = table
         self.keys = list(keys)
+        self._bound = table if bound is None else bound
 
     @cached_property
     def is_small(self) -> bool:
         """Whether the table may be sent to every executor."""
-        return may_broadcast(measured_bytes(self.table))
+        return may_broadcast(measured_bytes(self._bound))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to the table; `how` is inner, left, semi or anti."""

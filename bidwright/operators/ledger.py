@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bidwright.functions.numbers import total
 from bidwright.functions.times import HOUR, nearest_time
 from bidwright.operators.joins import Lookup
-from bidwright.sources.scratch import materialize
+from bidwright.storage.scratch import materialize
 
 
 def with_state(rows: DataFrame, profiles: DataFrame) -> DataFrame:

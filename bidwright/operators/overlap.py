@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidwright.operators.kernels import shared_counts
-from bidwright.operators.ranking import top_per_group
+from bidwright.operators.ranking import GROUP_LIMIT_SETTING, top_per_group
 from bidwright.operators.tiles import compare_in_tiles
-from bidwright.sources.scratch import materialize
+from bidwright.session import settings
+from bidwright.storage.scratch import materialize
 
 # A sketch is a set's 4096 smallest hashes. Near a share of 0.1 its standard error is below 0.005.
 SKETCH_SIZE = 4096
@@ -30,11 +31,9 @@ def overlapping_sets(memberships: DataFrame, min_share: float) -> DataFrame:
     hashes = memberships.select("name", F.xxhash64("member").alias("hash")).distinct()
     # A sketch holds every hash of its set up to its `horizon`.
     horizon = F.when(F.count("*") == SKETCH_SIZE, F.max("hash")).otherwise(_GREATEST_HASH)
-    sketches = materialize(
-        top_per_group(hashes, ["name"], ["hash"], SKETCH_SIZE)
-        .groupBy("name")
-        .agg(F.sort_array(F.collect_list("hash")).alias("hashes"), horizon.alias("horizon"), F.lit(0).alias("cell"))
-    )
+    sketch = [F.sort_array(F.collect_list("hash")).alias("hashes"), horizon.alias("horizon"), F.lit(0).alias("cell")]
+    with settings(memberships.sparkSession, {GROUP_LIMIT_SETTING: str(SKETCH_SIZE)}):
+        sketches = materialize(top_per_group(hashes, ["name"], ["hash"], SKETCH_SIZE).groupBy("name").agg(*sketch))
 
     def visible(these: pa.RecordBatch, those: pa.RecordBatch) -> np.ndarray:
         horizons = those["horizon"].to_numpy()

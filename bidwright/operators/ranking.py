@@ -6,12 +6,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidwright.sources.scratch import materialize
+from bidwright.storage.scratch import materialize
 
 # Scores that come out of floating-point sums are compared at this many decimals, so that the order in
 # which Spark happened to add them up never decides a tie.
 SCORE_DECIMALS = 9
 
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
@@ -27,7 +29,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     Spark cuts each group down to `k` rows per task before the shuffle, but only up to a configured `k`.
     Past that, the same is done here explicitly.
     """
-    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if k > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
         by_task = rows.withColumn("task", F.spark_partition_id())
         rows = _first_rows(by_task, [*keys, "task"], order, k).drop("task", "place")
     return _first_rows(rows, keys, order, k)

@@ -1,6 +1,7 @@
 """Accounting over the ledger of wins. Every ledger row counts, and a missing price counts as zero."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,15 +9,14 @@ from pyspark.sql import functions as F
 from bidwright.functions.numbers import total
 from bidwright.functions.times import DAY, HOUR, batch_end, utc_date
 from bidwright.operators.auction import newest_stamped, winners, with_standing_price
-from bidwright.operators.catalogue import EVENT_THRESHOLD, Catalogue
-from bidwright.operators.embedding import Vocabulary
+from bidwright.operators.catalogue import EVENT_THRESHOLD
 from bidwright.operators.joins import Lookup
 from bidwright.operators.ledger import billing_hour, charges, hourly_history, roll_up, with_state
 from bidwright.operators.ranking import top_per_group
 from bidwright.session import in_parallel
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import materialize, output_folder
-from bidwright.sources.tables import KeyedTable, store
+from bidwright.storage.scratch import materialize, output_folder
+from bidwright.storage.tables import KeyedTable, store
 
 # The tables that are rolled up from the hourly history, with their keys.
 ROLLUPS = {"dashboardmap": ["pid", "state"], "revenuemap": ["state"], "revenueflow": ["ts"]}
@@ -34,7 +34,7 @@ def accounting_job(spark: SparkSession, data: Locations, out_dir: str | None = N
     """
     inputs, out = Inputs(spark, data), output_folder(spark, out_dir)
     history = store(hourly_history(inputs.wins(), inputs.profiles()), f"{out}/history1h")
-    writes = [lambda name=name: store(roll_up(history, *ROLLUPS[name]), f"{out}/{name}") for name in ROLLUPS]
+    writes = [partial(store, roll_up(history, *keys), f"{out}/{name}") for name, keys in ROLLUPS.items()]
     rows = history.select(F.lit("history1h").alias("table_name"), "*")
     for name, table in zip(ROLLUPS, in_parallel(spark, *writes)):
         rows = rows.unionByName(table.withColumn("table_name", F.lit(name)), allowMissingColumns=True)
@@ -143,19 +143,40 @@ def replay_revenue_backfill(spark: SparkSession, data: Locations, out_dir: str |
     This is the accurate check on the live system, which goes by arrival. Each hour with recomputed wins
     replaces that hour in `history1h`; other hours stay.
     """
-    inputs, out = Inputs(spark, data), output_folder(spark, out_dir)
+    inputs = Inputs(spark, data)
+    history = KeyedTable(spark, f"{output_folder(spark, out_dir)}/history1h", HISTORY, ["ts"])
+    history.upsert(materialize(hourly_history(_replayed_wins(inputs, "ts"), inputs.profiles())))
+    return history.read()
+
+
+def lateness_cost_report(spark: SparkSession, data: Locations) -> DataFrame:
+    """What late messages and bids do to each advertiser's bill.
+
+    The auctions are replayed twice: by arrival, as the live system runs them, and by the rows' own time
+    stamps, as the backfill does. `overcharge` is the live cost minus the backfill's.
+    """
+    inputs = Inputs(spark, data)
+    live, stamped = in_parallel(spark, *(partial(_replayed_wins, inputs, clock) for clock in ("arrived", "ts")))
+    return (
+        charges(live, "pid")
+        .toDF("pid", "live_cnt", "live_cost")
+        .join(charges(stamped, "pid").toDF("pid", "backfill_cnt", "backfill_cost"), "pid", "full")
+        .fillna(0)
+        .withColumn("overcharge", F.col("live_cost") - F.col("backfill_cost"))
+    )
+
+
+def _replayed_wins(inputs: Inputs, clock: str) -> DataFrame:
+    """The wins that raw messages and bids lead to if both are put into batches by the column `clock`."""
 
     def find_candidates() -> DataFrame:
-        interests = Vocabulary(inputs.vocabulary()).embed(inputs.messages(), ["uid", batch_end("ts").alias("ts")])
-        return materialize(Catalogue(inputs.products()).above(interests.drop("n_words"), EVENT_THRESHOLD))
+        interests = inputs.word_model().embed(inputs.messages(), ["uid", batch_end(clock).alias("ts")])
+        return materialize(inputs.catalogue().above(interests.drop("n_words"), EVENT_THRESHOLD))
 
     def find_price_changes() -> DataFrame:
-        per_window = inputs.bids().groupBy("pid", batch_end("ts").alias("seen_from"))
-        closing = per_window.agg(newest_stamped("bid_price").alias("bid_price"))
-        return materialize(closing.withColumnRenamed("seen_from", "ts"))
-
-    priced = with_standing_price(*in_parallel(spark, find_candidates, find_price_changes), inputs.prices())
-    wins = winners(priced, ["uid", "ts"], computed_scores=True).withColumnRenamed("bid_price", "price")
-    history = KeyedTable(spark, f"{out}/history1h", HISTORY, ["ts"])
-    history.upsert(materialize(hourly_history(wins, inputs.profiles())))
-    return history.read()
+        closing = F.max_by("bid_price", F.struct(F.col(clock).alias("clock"), "arrived", "msg_id")).alias("bid_price")
+        per_batch = inputs.bids().groupBy("pid", batch_end(clock).alias("seen_from")).agg(closing)
+        return materialize(per_batch.withColumnRenamed("seen_from", "ts"))
+
+    priced = with_standing_price(*in_parallel(inputs.spark, find_candidates, find_price_changes), inputs.prices())
+    return winners(priced, ["uid", "ts"], computed_scores=True).withColumnRenamed("bid_price", "price")

@@ -9,21 +9,21 @@ from bidwright.operators.catalogue import EVENT_THRESHOLD, Catalogue
 from bidwright.operators.embedding import sum_per
 from bidwright.sources.inputs import Inputs, Locations
 from bidwright.sources.models import CSV_CATALOGUE
-from bidwright.sources.scratch import output_folder
-from bidwright.sources.tables import store
+from bidwright.storage.scratch import output_folder
+from bidwright.storage.tables import store
 
 
 def user_product_scores(spark: SparkSession, data: Locations, out_dir: str | None = None) -> DataFrame:
     """Store the complete table `scores`: the cosine of each user's summed interests with each product."""
     inputs = Inputs(spark, data)
     users = sum_per(inputs.ticks(), "uid")
-    return store(Catalogue(inputs.products()).score_all(users), f"{output_folder(spark, out_dir)}/scores")
+    return store(inputs.catalogue().score_all(users), f"{output_folder(spark, out_dir)}/scores")
 
 
 def user_top_products(spark: SparkSession, data: Locations, k: int = 5) -> DataFrame:
     """The `k` products that are closest to each user's summed interests."""
     inputs = Inputs(spark, data)
-    best = Catalogue(inputs.products()).best_items(sum_per(inputs.ticks(), "uid"), ["uid"], k)
+    best = inputs.catalogue().best_items(sum_per(inputs.ticks(), "uid"), ["uid"], k)
     return best.select("uid", "place", "pid", "score")
 
 
@@ -35,7 +35,7 @@ def low_affinity_pairs(spark: SparkSession, data: Locations, threshold: float =
     inputs = Inputs(spark, data)
     fresh = inputs.ticks().where(is_fresh("ts", batch_end("arrived")))
     means = fresh.groupBy("uid", floor_time("ts", 1).alias("ts")).agg(vector_mean().alias("vec"))
-    return Catalogue(inputs.products(CSV_CATALOGUE)).below(means, threshold).select("uid", "pid", "ts", "score")
+    return inputs.catalogue(CSV_CATALOGUE).below(means, threshold).select("uid", "pid", "ts", "score")
 
 
 def threshold_sweep(spark: SparkSession, data: Locations, lowest_pct: int = 80, highest_pct: int = 99) -> DataFrame:
@@ -48,7 +48,7 @@ def threshold_sweep(spark: SparkSession, data: Locations, lowest_pct: int = 80,
     batches = sum_per(inputs.ticks(), "uid", batch_end("arrived").alias("ts"))
     nearest = F.rint(F.col("score") * 100).cast("int")
     level = F.least(F.when(F.col("score") > nearest / 100, nearest).otherwise(nearest - 1), F.lit(highest_pct))
-    pairs = Catalogue(inputs.products()).above(batches, lowest_pct / 100).withColumn("level", level)
+    pairs = inputs.catalogue().above(batches, lowest_pct / 100).withColumn("level", level)
 
     counted = {"n_pairs": ["level"], "n_events": ["uid", "ts"], "n_users": ["uid"], "n_products": ["pid"]}
     measure = F.coalesce(*(F.when(F.grouping(keys[-1]) == 0, name) for name, keys in counted.items()))
@@ -76,7 +76,7 @@ def cross_batch_missed_events(spark: SparkSession, data: Locations, window_secon
     uses = [(False, 0), *((True, later) for later in range(0, window_seconds, BATCH_SECONDS))]
     intervals = [F.expr(f"struct({sliding} AS sliding, end + {later} AS end)") for sliding, later in uses]
     sums = sum_per(batches.select("uid", "vec", F.inline(F.array(*intervals))), "uid", "sliding", "end")
-    found = Catalogue(inputs.products()).above(sums.drop("end"), EVENT_THRESHOLD)
+    found = inputs.catalogue().above(sums.drop("end"), EVENT_THRESHOLD)
     by_window, by_batch = F.col("by_window"), F.col("by_batch")
     return (
         found.groupBy("pid", "uid")

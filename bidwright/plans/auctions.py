@@ -8,8 +8,8 @@ from bidwright.functions.times import HOUR, floor_time
 from bidwright.operators.auction import auction_order, candidates_of, entrants, rank_value, winners
 from bidwright.operators.joins import Lookup
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import materialize, scratch_folder
-from bidwright.sources.tables import AppendTable
+from bidwright.storage.scratch import materialize, scratch_folder
+from bidwright.storage.tables import AppendTable
 
 _BUDGET_DECIMALS = 6
 
@@ -77,14 +77,42 @@ def second_price_replay(spark: SparkSession, data: Locations) -> DataFrame:
     )
 
 
+def reserve_price_sweep(spark: SparkSession, data: Locations, step: float = 1.0, n_steps: int = 64) -> DataFrame:
+    """Ads sold, revenue and the winners' mean affinity if bids below a `reserve` price were turned away.
+
+    The reserves are 0 and the first `n_steps` multiples of `step`; those that sell nothing give no row. One
+    pass covers them all: an entrant wins under each reserve that its own bid meets and no better entrant's does.
+    """
+    bidders = entrants(priced_candidates(Inputs(spark, data))).where(F.col("bid_price") > 0)
+    meets = bidders.withColumn("highest", F.floor(F.least(F.col("bid_price") / step, F.lit(n_steps))))
+    taken = F.max("highest").over(_in_auction().rowsBetween(Window.unboundedPreceding, -1))
+    spans = (
+        meets.withColumn("lowest", F.coalesce(taken + 1, F.lit(0)))
+        .where("lowest <= highest")
+        .groupBy("lowest", "highest")
+        .agg(F.count("*").alias("n_sold"), F.sum("bid_price").alias("revenue"), F.sum("score").alias("scores"))
+    )
+    return (
+        spans.withColumn("level", F.explode(F.sequence("lowest", "highest")))
+        .groupBy((F.col("level") * step).alias("reserve"))
+        .agg(
+            F.sum("n_sold").alias("n_sold"),
+            F.sum("revenue").alias("revenue"),
+            (F.sum("scores") / F.sum("n_sold")).alias("avg_score"),
+        )
+    )
+
+
 def budget_capped_replay(spark: SparkSession, data: Locations, budget: float = 500.0) -> DataFrame:
     """Wins and spend per product and hour if advertisers sat out from the hour after their `budget` ran out.
 
     Who takes part in an hour depends on the hours before, so the hours are replayed in order. The entrants
     are laid out by hour first, which lets each step read only its own.
     """
+    if budget <= 0:
+        raise ValueError("the budget must be positive")
     hour = F.unix_seconds(floor_time("arrived", HOUR)).alias("hour")
-    competing = entrants(priced_candidates(Inputs(spark, data))).where(F.lit(budget > 0))
+    competing = entrants(priced_candidates(Inputs(spark, data)))
     staged = materialize(competing.select("msg_id", "pid", "score", "bid_price", hour), "hour")
     schema = "pid string, hour_start timestamp, cnt bigint, cost double, spent double"
     statements = AppendTable(spark, scratch_folder(spark), schema)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from bidwright.functions.times import utc_date
 from bidwright.operators.graph import DAMPING, Arcs, iterate
-from bidwright.operators.ledger import impressions, links_with_degrees
+from bidwright.operators.ledger import charges, impressions, links_with_degrees
 from bidwright.operators.overlap import overlapping_sets
 from bidwright.session import in_parallel
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import materialize, output_folder
-from bidwright.sources.tables import store
+from bidwright.storage.scratch import materialize, output_folder
+from bidwright.storage.tables import store
 
 # A reach sketch has 2^14 registers: at most 16 kB, with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -31,6 +31,17 @@ def approx_product_reach(spark: SparkSession, data: Locations, out_dir: str | No
     )
 
 
+def ad_frequency_distribution(spark: SparkSession, data: Locations) -> DataFrame:
+    """Per product, how many users saw it once, twice and so on in a UTC day, and what those showings cost.
+
+    It tells an advertiser how much goes into repeats, and so what a frequency cap could save.
+    """
+    daily = charges(impressions(Inputs(spark, data).wins()), "pid", "uid", utc_date("ts"))
+    return daily.groupBy("pid", F.col("cnt").alias("times_shown")).agg(
+        F.count("*").alias("n_user_days"), F.sum("cost").alias("cost")
+    )
+
+
 def approx_audience_overlap(spark: SparkSession, data: Locations, min_share: float = 0.07) -> DataFrame:
     """Pairs of products that are shown to largely the same users, with the share of users they have in common.
 

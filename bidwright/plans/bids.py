@@ -7,8 +7,8 @@ from bidwright.functions.times import HOUR, batch_end, floor_time, last_instant,
 from bidwright.operators.auction import last_to_arrive, newest_stamped
 from bidwright.operators.periods import price_periods
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import materialize, output_folder
-from bidwright.sources.tables import store
+from bidwright.storage.scratch import materialize, output_folder
+from bidwright.storage.tables import store
 
 
 def latest_bids(spark: SparkSession, data: Locations) -> DataFrame:

@@ -22,9 +22,9 @@ from bidwright.functions.times import (
 )
 from bidwright.sources import archive, decode
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import output_folder, scratch_folder
-from bidwright.sources.tables import store
 from bidwright.sources.topics import message_key
+from bidwright.storage.scratch import output_folder, scratch_folder
+from bidwright.storage.tables import store
 
 JSON_FEEDS = {"tweet_feed": decode.decode_messages, "bid_feed": decode.decode_bids, "event_feed": decode.decode_events}
 
@@ -43,6 +43,12 @@ def tweet_decode(spark: SparkSession, data: Locations, out_dir: str | None = Non
     return stored.select("msg_id", "verdict", "ts", "uid", "state", "words")
 
 
+def tick_decode(spark: SparkSession, data: Locations) -> DataFrame:
+    """Decode semicolon-separated price quotes into typed rows and say why each bad one was refused."""
+    quotes = decode.decode_quotes(Inputs(spark, data).table("price_ticks"))
+    return quotes.select("msg_id", "verdict", "source", "price", "volume")
+
+
 def feed_health_report(spark: SparkSession, data: Locations) -> DataFrame:
     """Per JSON feed and hour of arrival, how many rows are broken, early, fresh or at least a second late."""
     inputs = Inputs(spark, data)
@@ -88,7 +94,7 @@ def archive_hour_scan(spark: SparkSession, data: Locations, hour: datetime | Non
     path = inputs.locations.get("vector_archive")
     if not path:
         path = f"{scratch_folder(spark)}/vector_ticks"
-        archive.write_archive(inputs.table("vector_ticks").where(decode.is_valid_tick()), path)
+        archive.write_archive(inputs.feed("vector_ticks").where(decode.is_valid_tick()), path)
     ticks = archive.read_hour(spark, path, hour).where(decode.is_valid_tick())
     return ticks.select(
         parse_time(F.col("tick")).alias("ts"),

@@ -7,8 +7,8 @@ from bidwright.functions.vectors import norm
 from bidwright.session import in_parallel
 from bidwright.sources import models
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import output_folder
-from bidwright.sources.tables import store
+from bidwright.storage.scratch import output_folder
+from bidwright.storage.tables import store
 
 
 def load_word_model(spark: SparkSession, data: Locations, out_dir: str | None = None) -> DataFrame:

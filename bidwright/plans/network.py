@@ -9,10 +9,10 @@ from bidwright.operators.communities import MAX_GROUPS, find_communities
 from bidwright.operators.embedding import sum_per
 from bidwright.operators.graph import DAMPING, Arcs, both_ways, connected_components, iterate
 from bidwright.operators.joins import Lookup
-from bidwright.operators.neighbours import nearest_neighbours, similar_pairs
+from bidwright.operators.neighbours import nearest_neighbours, similar_pairs, with_taste
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import materialize, output_folder
-from bidwright.sources.tables import store
+from bidwright.storage.scratch import materialize, output_folder
+from bidwright.storage.tables import store
 
 # Two users are linked if the cosine of their preferences is strictly above this.
 LINK_THRESHOLD = 0.99
@@ -43,30 +43,30 @@ def consumer_influence_rank(
 ) -> DataFrame:
     """How central each linked user is: PageRank after `steps` steps, adding up to 1."""
     members, tastes = _tastes(preferences(Inputs(spark, data)))
-    # One node stands for all users of a taste. An arc's `senders` is how many users of `src` are linked to
+    # One node stands for all users of a taste. An arc's `weight` is how many users of `src` are linked to
     # any one user of `dst`; users of the same taste are linked to each other too.
-    sizes = tastes.selectExpr("uid AS src", "n_users AS senders")
+    sizes = tastes.selectExpr("uid AS src", "n_users AS weight")
     between = Lookup(sizes, "src").join(both_ways(similar_pairs(tastes, threshold).drop("score"), "uid_a", "uid_b"))
-    within = sizes.where("senders > 1").selectExpr("src", "src AS dst", "senders - 1 AS senders")
-    links = materialize(between.unionByName(within))
-    degrees = materialize(links.groupBy(F.col("dst").alias("node")).agg(F.sum("senders").alias("n_links")))
-    shares = Lookup(degrees.toDF("src", "n_links"), "src").join(links)
-    arcs = Arcs(shares.selectExpr("src", "dst", "senders / n_links AS weight"))
-
-    linked = Lookup(degrees, "node").join(members)
-    even_share = 1 / max(linked.count(), 1)
+    within = sizes.where("weight > 1").selectExpr("src", "src AS dst", "weight - 1 AS weight")
+    arcs = Arcs(between.unionByName(within))
+    degrees = arcs.weight_into().toDF("node", "n_links")
+    n_linked = tastes.join(degrees, F.col("uid") == F.col("node")).agg(F.sum("n_users")).collect()[0][0]
+    even_share = 1 / (n_linked or 1)
 
     def step(ranks: DataFrame) -> DataFrame:
-        return arcs.carry(ranks).withColumn("influence", (1 - DAMPING) * even_share + DAMPING * F.col("influence"))
+        received = arcs.carry(ranks.selectExpr("node", "influence / n_links AS share", "1L AS n_links"))
+        influence = f"{(1 - DAMPING) * even_share}D + {DAMPING}D * share AS influence"
+        return received.selectExpr("node", "n_links", influence)
 
-    ranks = materialize(iterate(degrees.select("node", F.lit(even_share).alias("influence")), step, steps))
-    return Lookup(ranks, "node").join(linked).select("uid", "n_links", "influence")
+    ranks = materialize(iterate(degrees.withColumn("influence", F.lit(even_share)), step, steps))
+    return Lookup(ranks, "node").join(members).select("uid", "n_links", "influence")
 
 
 def consumer_communities(spark: SparkSession, data: Locations, k: int = 10) -> DataFrame:
     """Broad communities in the network that links each user to their `k` closest neighbours in taste."""
     users = preferences(Inputs(spark, data))
-    arcs = materialize(both_ways(nearest_neighbours(users, k).select("uid", "other_uid"), "uid", "other_uid").distinct())
+    links = nearest_neighbours(users, k).select("uid", "other_uid")
+    arcs = materialize(both_ways(links, "uid", "other_uid").distinct())
     regions = Cells(users, users.count(), MAX_GROUPS).locate(users, F.lit(0))
     labels = find_communities(arcs, regions.selectExpr("uid AS node", "home AS label"))
     return _name_groups(labels.withColumnRenamed("node", "uid"), "community")
@@ -79,14 +79,13 @@ def approx_lookalike_users(spark: SparkSession, data: Locations, k: int = 10, re
 
 
 def _tastes(users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Let one user stand for all who have the very same vector, so that such a crowd is never paired up.
+    """Let one user stand for all of the same taste, so that such a crowd is never paired up.
 
     Returns each `uid` with the `node` that stands for it, and the stand-ins with their `vec` and `n_users`.
     """
-    keyed = users.withColumn("taste", F.col("vec").cast("string"))
-    tastes = materialize(
-        keyed.groupBy("taste").agg(F.min("uid").alias("uid"), F.first("vec").alias("vec"), F.count("*").alias("n_users"))
-    )
+    keyed = with_taste(users)
+    stand_in = [F.min("uid").alias("uid"), F.min_by("vec", "uid").alias("vec"), F.count("*").alias("n_users")]
+    tastes = materialize(keyed.groupBy("taste").agg(*stand_in))
     members = Lookup(tastes.selectExpr("taste", "uid AS node"), "taste").join(keyed)
     return members.select("uid", "node"), tastes.drop("taste")
 

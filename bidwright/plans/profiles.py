@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from bidwright.operators.auction import newest_stamped
 from bidwright.sources import schemas
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import materialize, output_folder
-from bidwright.sources.tables import KeyedTable
+from bidwright.storage.scratch import materialize, output_folder
+from bidwright.storage.tables import KeyedTable
 
 
 def profile_upsert(spark: SparkSession, data: Locations, out_dir: str | None = None) -> DataFrame:
@@ -20,9 +20,11 @@ def profile_upsert(spark: SparkSession, data: Locations, out_dir: str | None = N
     profiles.replace(inputs.profiles(), 0)
 
     stored = profiles.read().withColumn("is_known", F.lit(True))
-    reported = inputs.messages().where(F.col("state") != "").groupBy("uid").agg(newest_stamped("state").alias("reported"))
+    located = inputs.messages().where(F.col("state") != "")
+    reported = located.groupBy("uid").agg(newest_stamped("state").alias("reported"))
     state = F.coalesce("reported", "state")
-    outcome = F.when(F.isnull("is_known"), "inserted").when(state.eqNullSafe(F.col("state")), "kept").otherwise("updated")
-    merged = materialize(stored.join(reported, "uid", "full").select("uid", state.alias("state"), outcome.alias("outcome")))
+    is_same = state.eqNullSafe(F.col("state"))
+    outcome = F.when(F.isnull("is_known"), "inserted").when(is_same, "kept").otherwise("updated").alias("outcome")
+    merged = materialize(stored.join(reported, "uid", "full").select("uid", state.alias("state"), outcome))
     profiles.upsert(merged.where(F.col("outcome") != "kept"))
     return merged

@@ -10,8 +10,8 @@ from bidwright.operators.embedding import sum_per
 from bidwright.operators.ledger import billing_hour, charges, with_state
 from bidwright.operators.ranking import first_per_group, number_rows
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import output_folder
-from bidwright.sources.tables import store
+from bidwright.storage.scratch import output_folder
+from bidwright.storage.tables import store
 
 
 def latest_winner(spark: SparkSession, data: Locations) -> DataFrame:
@@ -64,6 +64,6 @@ def product_score_series(
     present = ticks.agg(F.unix_seconds(batch_end(F.max("arrived"), 1))).collect()[0][0] or 0
     last_hour = ticks.where(F.col("arrived") >= F.timestamp_seconds(F.lit(present - HOUR)))
     traffic = sum_per(last_hour, F.unix_millis(batch_end("arrived", 1)).alias("time"))
-    scores = Catalogue(inputs.products().where(F.col("pid") == pid)).score_all(traffic.orderBy("time"))
+    scores = Catalogue(inputs.products().where(F.col("pid") == pid)).score_all(traffic).orderBy("time")
     points = store(scores.select("time", "score"), f"{output_folder(spark, out_dir)}/score_points", "json")
     return points.select(F.lit(pid).alias("pid"), F.col("time").alias("time_ms"), "score")

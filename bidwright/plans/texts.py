@@ -8,14 +8,13 @@ from bidwright.functions.times import BATCH_SECONDS, HOUR, floor_time, nearest_t
 from bidwright.functions.vectors import cosine, divided, vector_sum
 from bidwright.operators.auction import auction_order, rank_value
 from bidwright.operators.catalogue import EVENT_THRESHOLD, Catalogue
-from bidwright.operators.embedding import Vocabulary, describe_products, split_words
+from bidwright.operators.embedding import describe_products, split_words
 from bidwright.operators.joins import Lookup
-from bidwright.operators.ledger import with_state
 from bidwright.operators.ranking import first_per_group
 from bidwright.sources import decode, models
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import materialize, output_folder
-from bidwright.sources.tables import store
+from bidwright.storage.scratch import materialize, output_folder
+from bidwright.storage.tables import store
 
 
 def message_mean_vectors(spark: SparkSession, data: Locations) -> DataFrame:
@@ -23,7 +22,7 @@ def message_mean_vectors(spark: SparkSession, data: Locations) -> DataFrame:
     inputs = Inputs(spark, data)
     messages = inputs.messages().select("msg_id", "uid", "words", F.size("words").alias("length"))
     return (
-        Vocabulary(inputs.vocabulary())
+        inputs.word_model()
         .embed_each(messages)
         .where(F.col("n_words") > 0)
         .select(
@@ -41,20 +40,20 @@ def message_state_index(spark: SparkSession, data: Locations) -> DataFrame:
     inputs = Inputs(spark, data)
     placed = [nearest_time("ts", HOUR).alias("ts"), F.upper("state").alias("code")]
     traffic = (
-        Vocabulary(inputs.vocabulary())
+        inputs.word_model()
         .embed_each(inputs.messages().select("msg_id", *placed, "words"))
         .where(F.col("n_words") > 0)
         .groupBy("ts", "code")
         .agg(F.count("*").alias("n_messages"), vector_sum().alias("vec"))
     )
-    return Catalogue(inputs.products()).score_all(traffic).select("pid", "code", "ts", "n_messages", "score")
+    return inputs.catalogue().score_all(traffic).select("pid", "code", "ts", "n_messages", "score")
 
 
 def product_top_audience(spark: SparkSession, data: Locations, k: int = 100) -> DataFrame:
     """For each product, the `k` users whose messages are closest to it, with their states."""
     inputs = Inputs(spark, data)
-    users = Vocabulary(inputs.vocabulary()).embed(inputs.messages(), ["uid"]).drop("n_words")
-    audience = Catalogue(inputs.products()).best_rows(users, k)
+    users = inputs.word_model().embed(inputs.messages(), ["uid"]).drop("n_words")
+    audience = inputs.catalogue().best_rows(users, k)
     return audience.join(inputs.profiles(), "uid", "left").select("pid", "place", "uid", "state", "score")
 
 
@@ -68,7 +67,7 @@ def hourly_funnel(spark: SparkSession, data: Locations) -> DataFrame:
     batch = floor_time("arrived", BATCH_SECONDS).alias("batch")
     rows = decode.decode_messages(inputs.feed("tweet_feed")).select("msg_id", batch, "uid", "words")
     groups = materialize(
-        Vocabulary(inputs.vocabulary())
+        inputs.word_model()
         .embed_each(rows)
         .groupBy("batch", "uid")
         .agg(
@@ -82,7 +81,7 @@ def hourly_funnel(spark: SparkSession, data: Locations) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("n_rows", "n_valid", "n_vectorized")]
     upper = groups.groupBy(hour).agg(*sums, F.count_if(has_vector).alias("n_groups"))
 
-    close = Catalogue(inputs.products()).above(groups.where(has_vector).select("batch", "uid", "vec"), EVENT_THRESHOLD)
+    close = inputs.catalogue().above(groups.where(has_vector).select("batch", "uid", "vec"), EVENT_THRESHOLD)
     priced = Lookup(inputs.prices().where(F.col("bid_price") > 0), "pid").join(close, "left")
     valued = priced.withColumn("rank_value", rank_value())
     lower = (
@@ -113,7 +112,7 @@ def ad_text_vectors(spark: SparkSession, data: Locations, out_dir: str | None =
     A product whose id holds white space cannot be written in that format; it is only returned.
     """
     inputs, out = Inputs(spark, data), output_folder(spark, out_dir)
-    described = materialize(describe_products(inputs.table("ad_texts"), Vocabulary(inputs.vocabulary())))
+    described = materialize(describe_products(inputs.table("ad_texts"), inputs.word_model()))
     store(described.where(models.fits_a_line("pid")).select(models.spaced_line("pid")), f"{out}/product_file", "text")
     return described.join(inputs.products().toDF("pid", "listed"), "pid", "left").select(
         "pid", "n_words", "vec", cosine("vec", "listed").alias("catalogue_score")
@@ -123,7 +122,7 @@ def ad_text_vectors(spark: SparkSession, data: Locations, out_dir: str | None =
 def ad_text_matching(spark: SparkSession, data: Locations, threshold: float = EVENT_THRESHOLD) -> DataFrame:
     """The ad whose description fits each message best, if it scores above `threshold`."""
     inputs = Inputs(spark, data)
-    vocabulary = Vocabulary(inputs.vocabulary())
+    vocabulary = inputs.word_model()
     ads = inputs.table("ad_texts").select("ad_id", "pid", split_words("ad_text").alias("words"))
     messages = vocabulary.embed_each(inputs.messages().select("msg_id", "uid", "words")).drop("n_words")
     best = Catalogue(vocabulary.embed_each(ads).drop("n_words")).best_items(messages, ["msg_id"], 1, above=threshold)
@@ -138,5 +137,5 @@ def approx_detect_events(
     Every returned pair is true and has its exact score. A `reach` below 1 may miss a few pairs.
     """
     inputs = Inputs(spark, data)
-    messages = Vocabulary(inputs.vocabulary()).embed_each(inputs.messages().select("msg_id", "words"))
-    return Catalogue(inputs.products()).nearby_above(messages.drop("n_words"), threshold, reach)
+    messages = inputs.word_model().embed_each(inputs.messages().select("msg_id", "words"))
+    return inputs.catalogue().nearby_above(messages.drop("n_words"), threshold, reach)

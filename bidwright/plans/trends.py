@@ -15,8 +15,8 @@ from bidwright.session import in_parallel
 from bidwright.sources import archive, decode
 from bidwright.sources.inputs import Inputs, Locations
 from bidwright.sources.models import CSV_CATALOGUE
-from bidwright.sources.scratch import output_folder, scratch_folder
-from bidwright.sources.tables import store
+from bidwright.storage.scratch import output_folder, scratch_folder
+from bidwright.storage.tables import store
 
 
 def regional_history_job(spark: SparkSession, data: Locations, out_dir: str | None = None) -> DataFrame:
@@ -29,14 +29,14 @@ def regional_history_job(spark: SparkSession, data: Locations, out_dir: str | No
     path = inputs.locations.get("vector_archive")
     if not path:
         path = f"{scratch_folder(spark)}/vector_ticks"
-        archive.write_archive(inputs.table("vector_ticks"), path)
+        archive.write_archive(inputs.feed("vector_ticks"), path)
     no_envelope = {"msg_id": F.lit(None).cast("bigint"), "arrived": F.lit(None).cast("timestamp")}
     ticks = decode.decode_ticks(archive.read_archive(spark, path).withColumns(no_envelope))
 
     def write_history() -> DataFrame:
         located = with_state(decode.accepted(ticks), inputs.profiles())
         means = located.groupBy("state", nearest_time("ts", TEN_MINUTES).alias("ts")).agg(vector_mean().alias("vec"))
-        scores = Catalogue(inputs.products(CSV_CATALOGUE)).score_all(means)
+        scores = inputs.catalogue(CSV_CATALOGUE).score_all(means)
         return store(scores.select("pid", "state", "ts", "score"), f"{out}/history10m")
 
     def set_aside() -> None:

@@ -1 +1 @@
-"""Reading, decoding and storing: input feeds, model files, tables, topics and the archive."""
+"""The formats that data comes in: feeds and their decoders, model files, topics and the archive."""

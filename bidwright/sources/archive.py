@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.functions.times import parse_time, utc_date, utc_hour
-from bidwright.sources import files, schemas
+from bidwright.sources import schemas
+from bidwright.storage import files
 
 FOLDERS = ["year", "month", "day", "hour"]
 

@@ -42,29 +42,29 @@ def refuse(decoded: DataFrame, condition: Column, verdict: str) -> DataFrame:
 def decode_messages(feed: DataFrame) -> DataFrame:
     """Text messages as `ts`, `uid`, `state` and `words`."""
     faults = {"bad_user": _is_blank("userId"), "bad_words": F.isnull("tweet")}
-    typed = {"uid": F.col("userId"), "state": F.col("state"), "words": F.array_compact("tweet")}
+    typed = {"uid": "userId", "state": "state", "words": "array_compact(tweet)"}
     return _decode_json(feed, schemas.MESSAGE, faults, typed)
 
 
 def decode_bids(feed: DataFrame) -> DataFrame:
     """Advertisers' bids as `ts`, `pid` and `bid_price`."""
     faults = {"bad_product": _is_blank("productId"), "bad_price": F.isnull("bidPrice")}
-    return _decode_json(feed, schemas.BID, faults, {"pid": F.col("productId"), "bid_price": F.col("bidPrice")})
+    return _decode_json(feed, schemas.BID, faults, {"pid": "productId", "bid_price": "bidPrice"})
 
 
 def decode_events(feed: DataFrame) -> DataFrame:
     """Chances to show an ad as `ts`, `uid` and `candidates`, an array of `pid` and `score`."""
-    scored = F.filter(F.map_entries("score"), lambda entry: entry["value"].isNotNull())
-    typed = {"uid": F.col("uid"), "candidates": scored.cast("array<struct<pid: string, score: double>>")}
+    scored = "filter(map_entries(score), entry -> entry.value IS NOT NULL)"
+    typed = {"uid": "uid", "candidates": f"cast({scored} AS array<struct<pid: string, score: double>>)"}
     return _decode_json(feed, schemas.EVENT, {"bad_user": _is_blank("uid"), "bad_scores": F.isnull("score")}, typed)
 
 
 def decode_ticks(ticks: DataFrame) -> DataFrame:
     """Interest vectors in the archive's schema as `ts`, `uid` and `vec`."""
-    rows = evaluate_once(ticks, ts=parse_time(F.col("tick")))
+    rows = ticks.withColumn("ts", parse_time(F.col("tick")))
     if "payload" not in ticks.columns:
         rows = rows.withColumn("payload", to_message(tick="tick", uid="uid", weight="weight", topic="topic"))
-    return _judge(rows, _tick_faults(F.col("ts")), {"ts": F.col("ts"), "uid": F.col("uid"), "vec": F.col("topic")})
+    return _judge(rows, _tick_faults(F.col("ts")), {"ts": "ts", "uid": "uid", "vec": "topic"})
 
 
 def is_valid_tick() -> Column:
@@ -82,19 +82,19 @@ def decode_vectors(feed: DataFrame) -> DataFrame:
 def decode_quotes(feed: DataFrame) -> DataFrame:
     """Lines of the form `source;time;price;volume` as `source`, `price` and `volume`."""
     split = feed.withColumns({"payload": F.col("line"), "fields": F.split("line", ";", 5)})
-    rows = evaluate_once(split, price=parse_number(F.get("fields", 2)), volume=parse_int(F.get("fields", 3)))
+    rows = split.withColumns({"price": parse_number(F.get("fields", 2)), "volume": parse_int(F.get("fields", 3))})
     faults = {
         "short_line": F.get("fields", 3).isNull(),
         "bad_price": F.isnull("price"),
         "bad_volume": F.isnull("volume"),
     }
-    return _judge(rows, faults, {"source": F.get("fields", 0), "price": F.col("price"), "volume": F.col("volume")})
+    return _judge(rows, faults, {"source": "fields[0]", "price": "price", "volume": "volume"})
 
 
 def decode_senders(tag_ticks: DataFrame) -> DataFrame:
     """Tag ticks as just their `uid`. Only a missing uid is refused; the empty one is a sender too."""
     rows = tag_ticks.withColumn("payload", to_message(tick="tick", uid="uid", topic="topic"))
-    return _judge(rows, {"bad_user": F.isnull("uid")}, {"uid": F.col("uid")})
+    return _judge(rows, {"bad_user": F.isnull("uid")}, {"uid": "uid"})
 
 
 def explode_tags(tag_ticks: DataFrame) -> DataFrame:
@@ -103,14 +103,16 @@ def explode_tags(tag_ticks: DataFrame) -> DataFrame:
 
 
 def _decode_json(
-    feed: DataFrame, schema: Mapping[str, str], faults: Mapping[str, Column], typed: Mapping[str, Column]
+    feed: DataFrame, schema: Mapping[str, str], faults: Mapping[str, Column], typed: Mapping[str, str]
 ) -> DataFrame:
-    rows = evaluate_once(feed, compact=parse_compact("payload", schema))
-    rows = evaluate_once(rows, document=F.when(F.isnull("compact"), parse_document("payload")))
-    rows = evaluate_once(rows, json=F.coalesce("compact", members("document", schema)))
-    rows = evaluate_once(rows.select("*", "json.*"), ts=parse_time(F.col("timeStamp")))
+    rows = (
+        feed.withColumn("compact", parse_compact("payload", schema))
+        .withColumn("document", F.when(F.isnull("compact"), parse_document("payload")))
+        .withColumn("json", F.coalesce("compact", members("document", schema)))
+        .select("*", "json.*", parse_time(F.col("json.timeStamp")).alias("ts"))
+    )
     common = {"not_json": F.isnull("json"), "bad_time": F.isnull("ts")}
-    return _judge(rows, {**common, **faults}, {"ts": F.col("ts"), **typed})
+    return _judge(rows, {**common, **faults}, {"ts": "ts", **typed})
 
 
 def _tick_faults(ts: Column) -> dict[str, Column]:
@@ -118,14 +120,14 @@ def _tick_faults(ts: Column) -> dict[str, Column]:
 
 
 def _is_blank(name: str) -> Column:
-    return F.isnull(name) | (F.col(name) == "")
+    return F.expr(f"{name} IS NULL OR {name} = ''")
 
 
 def _verdict(faults: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(found, fault) for fault, found in faults.items()), F.lit(OK))
 
 
-def _judge(rows: DataFrame, faults: Mapping[str, Column], typed: Mapping[str, Column]) -> DataFrame:
-    is_ok = F.col("verdict") == OK
-    columns = [F.when(is_ok, value).alias(name) for name, value in typed.items()]
-    return evaluate_once(rows, verdict=_verdict(faults)).select("msg_id", "arrived", "verdict", "payload", *columns)
+def _judge(rows: DataFrame, faults: Mapping[str, Column], typed: Mapping[str, str]) -> DataFrame:
+    """Give each row the first of the `faults` it has. `typed` is the SQL of each column of a valid row."""
+    columns = [f"if(verdict = '{OK}', {value}, NULL) AS {name}" for name, value in typed.items()]
+    return evaluate_once(rows, verdict=_verdict(faults)).selectExpr("msg_id", "arrived", "verdict", "payload", *columns)

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.functions.numbers import finite
-from bidwright.sources import decode, files, models, schemas, topics
-from bidwright.sources.tables import KeyedTable
+from bidwright.functions.vectors import DIMENSIONS
+from bidwright.operators.catalogue import Catalogue
+from bidwright.operators.embedding import Vocabulary
+from bidwright.sources import decode, models, schemas, topics
+from bidwright.storage import files
+from bidwright.storage.tables import KeyedTable
 
 # A folder that holds `<table>.parquet` for each input, or a location per table name.
 Locations = str | Mapping[str, str]
@@ -62,7 +66,7 @@ class Inputs:
         return self._on_all_cores(rows, self.table(name)) if "payload" in rows.columns else rows
 
     def feed(self, name: str) -> DataFrame:
-        """The raw rows of a JSON topic, ready for decoding."""
+        """The raw rows of a topic, spread out for costly work such as parsing or writing JSON."""
         rows = self.table(name)
         return self._on_all_cores(rows, rows)
 
@@ -111,6 +115,15 @@ class Inputs:
         lines = self.table("product_model").where(F.col("file_name") == file_name)
         return models.catalogues_of(models.parse_product_lines(lines)).select("pid", "vec")
 
+    def word_model(self) -> Vocabulary:
+        """The vocabulary, ready to embed texts. Its size is bounded from the raw lines, without parsing them."""
+        bound = self.table("word_model").select("line", F.array_repeat(F.lit(0.0), DIMENSIONS).alias("vec"))
+        return Vocabulary(self.vocabulary(), bound)
+
+    def catalogue(self, file_name: str = models.TEXT_CATALOGUE) -> Catalogue:
+        """A product catalogue, ready to score vectors."""
+        return Catalogue(self.products(file_name))
+
     def _is_nested(self, location: str) -> bool:
         """Subfolders are plain parts of the table, unless they are named like partitions."""
         return not files.list_names(self.spark, location, "*=*")
@@ -118,4 +131,4 @@ class Inputs:
     def _on_all_cores(self, rows: DataFrame, scan: DataFrame) -> DataFrame:
         """Parsing costs far more than reading, so a feed with fewer splits than cores is dealt out first."""
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, "msg_id") if scan.rdd.getNumPartitions() < cores else rows
+        return rows.repartition(cores, "msg_id") if 0 < scan.rdd.getNumPartitions() < cores else rows

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from bidwright.functions.json import JSON_OPTIONS
 from bidwright.sources import schemas
 from bidwright.sources.decode import evaluate_once
-from bidwright.sources.tables import AppendTable
+from bidwright.storage.tables import AppendTable
 
 KAFKA = "kafka://"
 

@@ -60,26 +60,32 @@ class OwnFolders:
         self._spark = spark
         self._made: set[str] = set()
 
+    def temporary(self, parent: str) -> str:
+        """Create a new folder in `parent` that is removed when the application ends, if not before."""
+        path = f"{parent}/bidwright-{uuid4().hex}"
+        system, location = _open(self._spark, path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        self._made.add(path)
+        return path
+
     def commit(self, draft: str, path: str) -> None:
         """Make the finished folder `draft` appear as `path` in one step."""
         rename(self._spark, draft, path)
         self._made.add(path)
 
     def discard(self, path: str) -> None:
-        """Remove `path` if this object committed it. Folders of earlier runs stay."""
+        """Remove `path` if this object made it. Folders of earlier runs stay."""
         if path in self._made:
             self._made.remove(path)
             system, location = _open(self._spark, path)
             system.delete(location, True)
+            system.cancelDeleteOnExit(location)
 
-
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder in `parent` that is removed when the application ends."""
-    path = f"{parent}/bidwright-{uuid4().hex}"
-    system, location = _open(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+    def discard_all(self) -> None:
+        """Remove every folder that this object made."""
+        for path in list(self._made):
+            self.discard(path)
 
 
 def draft_path(folder: str) -> str:

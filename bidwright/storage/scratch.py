@@ -1,10 +1,15 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidwright.sources import files
+from bidwright.storage import files
+
+_scope: ContextVar[files.OwnFolders | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -19,8 +24,24 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    return files.temporary_folder(spark, _shared_folder(spark))
+    """A new folder under `spark.checkpoint.dir`. It lasts as long as its `scratch_scope`, or else the application."""
+    return (_scope.get() or files.OwnFolders(spark)).temporary(_shared_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, keep: bool = False) -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, so that a stream's do not pile up.
+
+    With `keep`, they last as long as the application, even inside another scope.
+    """
+    own = files.OwnFolders(spark)
+    token = _scope.set(own)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        if not keep:
+            own.discard_all()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidwright.functions.json import JSON_OPTIONS
-from bidwright.sources import files
+from bidwright.storage import files
 
 
 class _Folder:

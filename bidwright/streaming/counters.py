@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from bidwright.functions.times import BATCH_SECONDS
 from bidwright.sources.decode import decode_quotes, decode_senders, explode_tags
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import output_folder
-from bidwright.sources.tables import AppendTable, SnapshotTable
+from bidwright.storage.scratch import output_folder
+from bidwright.storage.tables import AppendTable, SnapshotTable
 from bidwright.streaming.replay import deliveries
 from bidwright.streaming.runner import FINAL, RunMode, StreamJob, per_batch
 

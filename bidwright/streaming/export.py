@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidwright.sources import archive, files, topics
+from bidwright.sources import archive, topics
 from bidwright.sources.decode import is_valid_tick
-from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import output_folder
+from bidwright.sources.inputs import Inputs, Locations, locations_in
+from bidwright.storage import files
+from bidwright.storage.scratch import output_folder
 from bidwright.streaming.replay import deliveries
 from bidwright.streaming.runner import CATCH_UP, RunMode, StreamJob
 
@@ -36,7 +37,7 @@ def archive_new_ticks(
     )
 
 
-def archive_topic_job(spark: SparkSession, data: Locations, out_dir: str | None = None, runs: int = 2) -> DataFrame:
+def archive_topic_job(spark: SparkSession, data: Locations, out_dir: str | None = None, runs: int = 3) -> DataFrame:
     """Replay the captured vector topic into an archive, in `runs` separate runs of `archive_new_ticks`."""
     out = output_folder(spark, out_dir)
     for delivery in deliveries(Inputs(spark, data), "vector_ticks", out, runs):
@@ -49,7 +50,7 @@ def forward_to_kafka(spark: SparkSession, data: Locations, out_dir: str, mode: R
 
     This needs Spark's Kafka connector on the class path.
     """
-    locations = Inputs(spark, data).locations
+    locations = locations_in(data)
     options, name = topics.kafka_address(locations["target"])
     messages = topics.to_kafka(topics.StoredTopic(spark, locations["topic"]).stream(mode.batch_limit))
     StreamJob(spark, out_dir, mode).writes_to(messages.writeStream.format("kafka").options(topic=name, **options)).run()

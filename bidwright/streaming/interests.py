@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from bidwright.functions.times import HOUR, MINUTE, batch_end, seconds_between
 from bidwright.functions.vectors import vector_mean
-from bidwright.operators.catalogue import Catalogue
 from bidwright.operators.periods import bursts, join_sessions
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.tables import KeyedTable
+from bidwright.storage.tables import KeyedTable
 from bidwright.streaming.runner import FINAL, RunMode, StreamJob, with_refusal
 
 SESSIONS = (
@@ -32,11 +31,12 @@ def user_sessions_stream(
     A session ends after a silence of more than `gap_seconds`. A late tick may join two stored sessions.
     """
     inputs, job = Inputs(spark, data), StreamJob(spark, out_dir, mode)
-    catalogue, table = Catalogue(inputs.products()), KeyedTable(spark, job.path("sessions"), SESSIONS, ["uid"])
+    catalogue, table = inputs.catalogue(), KeyedTable(spark, job.path("sessions"), SESSIONS, ["uid"])
 
     def combine(pieces: DataFrame) -> DataFrame:
         sessions = join_sessions(pieces, gap_seconds).withColumn("sum", F.col("vec"))
-        return catalogue.best_items(sessions, ["uid", "first_ts"], 1, keep_unmatched=True).withColumnRenamed("sum", "vec")
+        named = catalogue.best_items(sessions, ["uid", "first_ts"], 1, keep_unmatched=True)
+        return named.withColumnRenamed("sum", "vec")
 
     def merge(ticks: DataFrame, batch_id: int) -> None:
         table.merge(bursts(ticks, gap_seconds), combine, batch_id)

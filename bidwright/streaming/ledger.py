@@ -9,44 +9,59 @@ from bidwright.operators.joins import Lookup
 from bidwright.operators.ledger import billing_hour
 from bidwright.sources import schemas
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.scratch import output_folder
-from bidwright.sources.tables import AppendTable, KeyedTable
 from bidwright.sources.topics import unpack
+from bidwright.storage.scratch import output_folder
+from bidwright.storage.tables import AppendTable, KeyedTable
 from bidwright.streaming.bidding import auction_at_fixed_prices
-from bidwright.streaming.runner import FINAL, RunMode, StreamJob, run_together
+from bidwright.streaming.runner import FINAL, RunMode, StreamJob, run_in_order
+
+
+class Books:
+    """A job's table `ledger`, which starts as a copy of the given one, and the `balances` that follow from it."""
+
+    def __init__(self, job: StreamJob, opening: DataFrame) -> None:
+        self.ledger = AppendTable(job.spark, job.path("ledger"), f"{schemas.TABLES['winning_bids']}, msg_id bigint")
+        schema = "pid string, n_old bigint, n_new bigint, cost double"
+        self.balances = KeyedTable(job.spark, job.path("balances"), schema, ["pid"])
+        self.ledger.append(opening.to(self.ledger.schema), 0)
+        self._refresh_balances()
+
+    def land(self, winners: DataFrame) -> None:
+        """Append the winners that the ledger lacks. A winner is known by its event's `msg_id` and its time."""
+        first, last = winners.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).collect()[0]
+        same_time = F.col("ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        identity = ["msg_id", "ts"]
+        new = winners.dropDuplicates(identity).join(self.ledger.read_after(0).where(same_time), identity, "anti")
+        self.ledger.append(new, self.ledger.numbers()[-1] + 1)
+        self._refresh_balances()
+
+    def _refresh_balances(self) -> None:
+        """Read back the parts of the ledger that the balances do not cover yet, and add them."""
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            counts = [F.sum(name).alias(name) for name in ("n_old", "n_new")]
+            return rows.groupBy("pid").agg(*counts, total("cost").alias("cost"))
+
+        unbooked = self.ledger.read_after(self.balances.version())
+        entries = unbooked.selectExpr("pid", "bigint(msg_id IS NULL) AS n_old", "1 - n_old AS n_new", "price AS cost")
+        self.balances.merge(entries, add_up, self.ledger.numbers()[-1])
 
 
 def land_winning_bids_job(
     spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = FINAL
 ) -> DataFrame:
-    """Auction the events and land each published winner exactly once in a copy of the ledger.
+    """Auction the events and land each winner in a copy of the ledger once, however often it is published.
 
     The stage `auction` publishes; the stage `landing` reads that topic and keeps `ledger` and `balances`.
     Returns, per product, the ledger rows it started with, the rows added, and the cost of both.
     """
     inputs, out = Inputs(spark, data), output_folder(spark, out_dir)
     auctioneer, lander = StreamJob(spark, f"{out}/auction", mode), StreamJob(spark, f"{out}/landing", mode)
-    topic = auction_at_fixed_prices(auctioneer, inputs).topic
-    ledger = AppendTable(spark, lander.path("ledger"), f"{schemas.TABLES['winning_bids']}, msg_id bigint")
-    balances = KeyedTable(spark, lander.path("balances"), "pid string, n_old bigint, n_new bigint, cost double", ["pid"])
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        counts = [F.sum(name).alias(name) for name in ("n_old", "n_new")]
-        return rows.groupBy("pid").agg(*counts, total("cost").alias("cost"))
-
-    def book(wins: DataFrame, part: int) -> None:
-        """Append to the ledger, then add the rows read back from it to the balances."""
-        is_new = F.isnotnull("msg_id").cast("bigint")
-        stored = ledger.append(wins.to(ledger.schema), part)
-        entries = stored.select("pid", (1 - is_new).alias("n_old"), is_new.alias("n_new"), F.col("price").alias("cost"))
-        balances.merge(entries, add_up, part)
-
-    book(inputs.wins(), 0)
+    topic, books = auction_at_fixed_prices(auctioneer, inputs).topic, Books(lander, inputs.wins())
     published = unpack(topic.stream(mode.batch_limit), schemas.WINNER).withColumnRenamed("arrived", "landed")
-    lander.writes(published, lambda wins, batch_id: book(wins, batch_id + 1))
-    for wave in [[auctioneer, lander]] if mode.every else [[auctioneer], [lander]]:
-        run_together(*wave)
-    return balances.read()
+    lander.writes(published, lambda winners, _: books.land(winners))
+    run_in_order([auctioneer], [lander])
+    return books.balances.read()
 
 
 def revenue_hourly_stream(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bidwright.functions.times import BATCH_SECONDS
 from bidwright.sources import schemas
 from bidwright.sources.inputs import Inputs
-from bidwright.sources.tables import AppendTable
+from bidwright.storage.tables import AppendTable
 from bidwright.streaming.runner import CATCH_UP, FINAL, RunMode
 
 

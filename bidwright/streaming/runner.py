@@ -9,16 +9,18 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bidwright.session import cached, in_parallel, settings
-from bidwright.sources import files
 from bidwright.sources.decode import OK
-from bidwright.sources.scratch import output_folder
-from bidwright.sources.tables import AppendTable
+from bidwright.storage import files
+from bidwright.storage.scratch import output_folder, scratch_scope
+from bidwright.storage.tables import AppendTable
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,7 @@ _STATE_DEFAULTS = {
 _END_OF_INPUT = "end_of_input"
 _END_OF_TIME = "9999-01-01T00:00:00Z"
 _CHECK_SECONDS = 5
+_CLUSTER_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -104,20 +107,24 @@ class StreamJob:
     ) -> "StreamJob":
         """Have `write` called with each micro-batch that has valid rows, and its id. It must bear repeating."""
 
+        def write_valid(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                write(batch.where("refusal IS NULL").drop("refusal"), batch_id)
+
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if "refusal" not in batch.columns:
-                batch = batch.withColumn("refusal", F.lit(None).cast(f"struct<{QUARANTINE}>"))
             with cached(batch):
-                tally = batch.groupBy("refusal.feed", "refusal.verdict").agg(F.count("*").alias("n_rows")).collect()
+                tally = batch.selectExpr("refusal.feed", "refusal.verdict").groupBy("feed", "verdict").count().collect()
                 actions = []
                 if refusals := [row for row in tally if row.verdict not in (None, _END_OF_INPUT)]:
-                    actions.append(lambda: self._set_aside(batch, batch_id, refusals))
+                    actions.append(partial(self._set_aside, batch, batch_id, refusals))
                 if any(row.verdict is None for row in tally):
-                    actions.append(lambda: write(batch.where(F.isnull("refusal")).drop("refusal"), batch_id))
+                    actions.append(partial(write_valid, batch, batch_id))
                 # Streams run without adaptive execution. What follows is batch work, which needs it for skew.
                 with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                     in_parallel(batch.sparkSession, *actions)
 
+        if "refusal" not in rows.columns:
+            rows = rows.withColumn("refusal", F.lit(None).cast(f"struct<{QUARANTINE}>"))
         return self.writes_to(rows.writeStream.outputMode(output_mode).foreachBatch(handle))
 
     def writes_to(self, sink: DataStreamWriter) -> "StreamJob":
@@ -127,12 +134,15 @@ class StreamJob:
 
     def run(self) -> None:
         """Run the job as its mode says."""
-        run_together(self)
+        run_in_order([self])
 
     def start(self) -> StreamingQuery:
         """Start the query without waiting for it."""
         trigger = {"processingTime": self.mode.every} if self.mode.every else {"availableNow": True}
-        defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        # The checkpoint fixes the number of state partitions for good, and a cluster may not have scaled up yet.
+        context = self.spark.sparkContext
+        partitions = max(context.defaultParallelism, 1 if context.master.startswith("local") else _CLUSTER_PARTITIONS)
+        defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
         unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
         with settings(self.spark, unset):
             return self._writer.trigger(**trigger).start()
@@ -152,8 +162,8 @@ class StreamJob:
 
 def with_refusal(decoded: DataFrame, feed: str) -> DataFrame:
     """Fold a decoder's verdict and payload into one column `refusal`, which is null for valid rows."""
-    refusal = F.struct(F.lit(feed).alias("feed"), "msg_id", "arrived", "verdict", "payload")
-    return decoded.withColumn("refusal", F.when(F.col("verdict") != OK, refusal)).drop("verdict", "payload")
+    refusal = f"if(verdict = '{OK}', NULL, struct('{feed}' AS feed, msg_id, arrived, verdict, payload)) AS refusal"
+    return decoded.selectExpr("* EXCEPT (verdict, payload)", refusal)
 
 
 def per_batch(
@@ -167,20 +177,25 @@ def per_batch(
     slide = slide or seconds
     window = F.window("arrived", f"{seconds} seconds", f"{slide} seconds")
     grouped = rows.groupBy(window, "refusal", *keys).agg(*aggregates)
-    waited = F.unix_seconds("window.end") - F.unix_seconds("refusal.arrived")
-    once = grouped if slide == seconds else grouped.where(F.isnull("refusal") | (waited <= slide))
-    return once.withColumn("batch_end", F.col("window.end")).drop("window")
+    if slide != seconds:
+        grouped = grouped.where(f"refusal IS NULL OR window.end <= refusal.arrived + INTERVAL {slide} SECONDS")
+    return grouped.selectExpr("* EXCEPT (window)", "window.end AS batch_end")
 
 
-def run_together(*jobs: StreamJob) -> None:
-    """Run jobs of one mode side by side until all have ended. If one fails, the others are stopped."""
-    mode = jobs[0].mode
-    if not mode.final or mode.batch_limit:
-        _await_all(jobs)
-    if mode.final:
-        for job in jobs:
-            job.end_input()
-        _await_all(jobs)
+def run_in_order(*waves: Sequence[StreamJob]) -> None:
+    """Run jobs of one mode in which each wave feeds the next. If one job fails, the others are stopped.
+
+    The jobs of a wave run side by side. Jobs that keep running are all started at once.
+    """
+    mode = waves[0][0].mode
+    for jobs in [list(chain(*waves))] if mode.every else waves:
+        # With a batch limit, the end of the input must not overtake the rows that are still waiting.
+        if not mode.final or mode.batch_limit:
+            _await_all(jobs)
+        if mode.final:
+            for job in jobs:
+                job.end_input()
+            _await_all(jobs)
 
 
 def _await_all(jobs: Sequence[StreamJob]) -> None:

@@ -1,10 +1,5 @@
-WITH quotes AS (
-    SELECT arrived, fields[1] AS source, parse_number(fields[3]) AS price,
-           if(regexp_full_match(fields[4], '[+-]?[0-9]+'), try_cast(fields[4] AS INTEGER), NULL) AS volume
-    FROM (SELECT arrived, string_split(line, ';') AS fields FROM price_ticks)
-)
 SELECT batch_end(arrived, 2) AS ts, source, count(*) AS n_quotes, avg(price) AS avg_price,
        sum(volume)::BIGINT AS total_volume
-FROM quotes
-WHERE price IS NOT NULL AND volume IS NOT NULL
+FROM decoded_quotes
+WHERE verdict = 'ok'
 GROUP BY 1, 2

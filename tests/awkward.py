@@ -17,6 +17,7 @@ WORDS = [f"w{n}" for n in range(12)] + ["w0"] * 6 + ["W1", "", " ", "zero", "ant
 TAGS = ["art", "art", "beer", "Beer", " beer", "two words", "  ", "", None, "ξ", "cars", "golf", "jazz"]
 STATES = ["qa", "qa", "QA", " qa", "zb", "xe", "", None]
 BORDERS = [0, 10, 60, 70, 130, 300, 900, 1800, 3590, 3600, 3610, 5400, 7200, 7210, 14_400]
+STORED_PRICES = [2, 2, 4, 1, 0, -2, None, NAN, INF, 1.9, 2, 3]
 BAD_TIMES = ["2024-02-30T01:00:00", "2024-02-29T24:00:00", "2024-02-29T23:59:60", "2024-02-29", "", None]
 BAD_VECTORS = [None, [], [1.0] * 9, [1.0] * 111, vec(NAN), vec(INF), vec(-INF), [None] + [1.0] * 9]
 NOT_OBJECTS = [None, "", "  ", "null", "42", "[]", "{", "{}", "heartbeat", '{"timeStamp":"2024-02-29T23:0']
@@ -81,13 +82,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     ticks += [(9.9, at(9.5).isoformat(" "), "silent", None, vec())]
     ticks += [(1, now, f"twin{n}", "1", directions[1]) for n in range(14)]
 
-    tag_rows = [
-        (stamp(), rng.choice([at(stamp()).isoformat()] * 9 + BAD_TIMES[:2]), rng.choice([*USERS, None, "", "a\n"]), tags)
-        for tags in [rng.choices(TAGS, k=rng.randint(0, 5)) for _ in range(200)] + [None]
-    ]
-    tag_ticks = numbered(tag_rows)
+    def a_tag_tick(tags):
+        stamped = rng.choice([at(stamp()).isoformat()] * 9 + BAD_TIMES[:2])
+        return stamp(), stamped, rng.choice([*USERS, None, "", "a\n"]), tags
 
-    quotes = [f"{rng.choice(['a', 'a', 'A', ' a', ''])};x;{price()};{rng.choice([3, -4, 2**31 - 1])}" for _ in range(90)]
+    tag_ticks = numbered([a_tag_tick(None), *(a_tag_tick(rng.choices(TAGS, k=rng.randint(0, 5))) for _ in range(200))])
+
+    sources, volumes = ["a", "a", "A", " a", ""], [3, -4, 2**31 - 1]
+    quotes = [f"{rng.choice(sources)};x;{price()};{rng.choice(volumes)}" for _ in range(90)]
     quotes += [None, "", "a;x;1", "a;;1.25e1;+2;more;", "a;x;nan;1", "a;x;1e999;1", "a;x;.5;1", "a;x;1.;1", "a;x; 1;1"]
     quotes += ["a;x;1d;1", "a;x;1;1.0", f"a;x;1;{2**31}", "a;x;1;1\n", "a;x;1;"]
 
@@ -105,7 +107,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     wins = [a_win() for _ in range(300)]
     return {
         "tweet_feed": json_feed(
-            a_message, 300, {"userId": ["", None, 7], "state": [7, ["qa"]], "tweet": [None, "w1", ["w1", 2], [["w1"]], {}]}
+            a_message,
+            300,
+            {"userId": ["", None, 7], "state": [7, ["qa"]], "tweet": [None, "w1", ["w1", 2], [["w1"]], {}]},
         ),
         "bid_feed": json_feed(
             lambda seconds: bid(seconds, rng.choice(PRODUCTS[:-6] + PRODUCTS[-2:]), price()),
@@ -120,7 +124,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "price_ticks": numbered([(stamp(), text) for text in quotes]),
         "winning_bids": wins + wins[:20] + [(*win[:4], at(200_000)) for win in wins[10:30]],
         "user_profiles": [(uid, rng.choice(STATES)) for uid in sorted(set(USERS))[:-6]],
-        "bid_prices": [(f"pid{n:05d}", value) for n, value in enumerate([2, 2, 4, 1, 0, -2, None, NAN, INF, 1.9, 2, 3])],
+        "bid_prices": [(f"pid{n:05d}", value) for n, value in enumerate(STORED_PRICES)],
         "word_model": list(enumerate(words, 1)),
         "product_model": [(n, *row) for n, row in enumerate([*products, ("other.txt", line("pid00099", vec(1)))], 1)],
         "ad_texts": [(n, rng.choice([*PRODUCTS, None, ""]), text) for n, text in enumerate([*ads, *ads[:4], None, ""])],

@@ -8,7 +8,7 @@ import pytest
 
 from bidwright.operators import catalogue, graph, joins, overlap, tiles
 from bidwright.session import get_session
-from bidwright.sources.tables import KeyedTable
+from bidwright.storage.tables import KeyedTable
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 

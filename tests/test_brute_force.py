@@ -18,7 +18,8 @@ from tests.compare import assert_same_rows, query
 from tests.tables import on_data
 
 AUCTIONS = """
-    SELECT msg_id, uid, arrived, list((pid, bid_price) ORDER BY place) FROM entrants GROUP BY ALL ORDER BY arrived, msg_id
+    SELECT msg_id, uid, arrived, list((pid, bid_price) ORDER BY place)
+    FROM entrants GROUP BY ALL ORDER BY arrived, msg_id
 """
 
 
@@ -106,7 +107,8 @@ def test_win_model_minimises_its_loss(spark, data):
         chance = 1 / (1 + np.exp(-features @ best))
         curvature = (features.T * chance * (1 - chance)) @ features / len(won) + ridge
         best -= np.linalg.solve(curvature, features.T @ (chance - won) / len(won) + ridge @ best)
-    assert [(row.term, row.n_examples) for row in rows] == [(t, len(won)) for t in ("intercept", "log_price", "log_entrants")]
+    assert [row.term for row in rows] == ["intercept", "log_price", "log_entrants"]
+    assert {row.n_examples for row in rows} == {len(won)}
     assert [row.coefficient for row in rows] == pytest.approx(best, abs=1e-9)
 
 
@@ -119,7 +121,8 @@ def test_interest_axes_are_eigenvectors(spark, data):
         return
     covariance = np.cov(vectors.T)
     variances = np.linalg.eigvalsh(covariance)[::-1]
-    assert_same_rows([row[:3] for row in rows], zip(range(1, 11), variances.tolist(), (variances / variances.sum()).tolist()))
+    expected = zip(range(1, 11), variances.tolist(), (variances / variances.sum()).tolist())
+    assert_same_rows([row[:3] for row in rows], expected)
     directions = np.array([row.direction for row in rows])
     assert directions @ covariance == pytest.approx(directions * variances[:, None], abs=1e-8)
     assert directions @ directions.T == pytest.approx(np.eye(10), abs=1e-9)

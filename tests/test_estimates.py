@@ -54,7 +54,8 @@ def test_bid_quantiles(spark, data):
 
 
 def word_counts(folder):
-    return dict(query(folder, "SELECT word, count(*) FROM (SELECT unnest(words) AS word FROM valid_messages) GROUP BY 1"))
+    sql = "SELECT word, count(*) FROM (SELECT unnest(words) AS word FROM valid_messages) GROUP BY word"
+    return dict(query(folder, sql))
 
 
 @on_data("awkward", "sf0.1")

@@ -38,7 +38,8 @@ def test_halves_go_up_even_past_midnight(spark):
 
 
 def test_a_batch_includes_its_start(spark):
-    cases = {at(0): at(10), at(9.999999): at(10), at(10): at(20), datetime(1969, 12, 31, 23, 59, 55): datetime(1970, 1, 1)}
+    cases = {at(0): at(10), at(9.999999): at(10), at(10): at(20)}
+    cases[datetime(1969, 12, 31, 23, 59, 55)] = datetime(1970, 1, 1)
     assert_maps(spark, "timestamp", batch_end("x"), cases)
 
 
@@ -93,7 +94,8 @@ def is_number(value):
 def assert_decodes_like_python(spark, decoder, examples, columns, by_python):
     payloads = list(corrupted(examples, 4000))
     feed = spark.createDataFrame([(n, at(0), text) for n, text in enumerate(payloads)], schemas.TABLES["tweet_feed"])
-    decoded = {payloads[n]: tuple(rest) for n, *rest in decode.accepted(decoder(feed)).select("msg_id", *columns).collect()}
+    rows = decode.accepted(decoder(feed)).select("msg_id", *columns).collect()
+    decoded = {payloads[n]: tuple(rest) for n, *rest in rows}
     expected = {payload: row for payload in payloads if (row := by_python(members_by_python(payload)))}
     assert len(expected) > 50 and decoded == expected
 
@@ -121,7 +123,8 @@ def test_corrupted_bids(spark):
 def test_corrupted_events(spark):
     def by_python(members):
         scores = members.get("score")
-        if is_name(members.get("uid")) and type(scores) is dict and all(s is None or is_number(s) for s in scores.values()):
+        are_numbers = type(scores) is dict and all(score is None or is_number(score) for score in scores.values())
+        if is_name(members.get("uid")) and are_numbers:
             return members["uid"], sorted((pid, score) for pid, score in scores.items() if score is not None)
         return None
 

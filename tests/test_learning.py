@@ -134,7 +134,8 @@ def test_forecast_beats_the_mean(spark, data):
     if (n_wins := query(data, "SELECT count(*) FROM wins")[0][0]) >= 5000:
         n_hours = (held_out[-1] - hours[0]) / timedelta(hours=1)
         baseline_error = sum((row.actual - totals[row.state] / n_hours) ** 2 for row in rows)
-        assert sum((row.actual - row.forecast) ** 2 for row in rows) < (0.5 if n_wins >= 50_000 else 0.9) * baseline_error
+        error = sum((row.actual - row.forecast) ** 2 for row in rows)
+        assert error < (0.5 if n_wins >= 50_000 else 0.9) * baseline_error
 
 
 @on_data("sf0.01")

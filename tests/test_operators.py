@@ -107,7 +107,8 @@ def test_every_known_word_counts(spark, either_size):
 
 
 def test_auction_rule(spark):
-    rows = [(1, "p1", 0.95, 2.0), (1, "p2", 0.92, 3.0), (1, "p3", 0.99, None), (2, "p9", 1.0, 1.0), (2, "p10", 0.5, 2.0)]
+    rows = [(1, "p1", 0.95, 2.0), (1, "p2", 0.92, 3.0), (1, "p3", 0.99, None)]
+    rows += [(2, "p9", 1.0, 1.0), (2, "p10", 0.5, 2.0)]
     rows += [(3, "p1", 0.95, 0.0), (3, "p2", -1.0, 3.0), (4, "p1", -1.0, -2.0)]
     priced = small_table(spark, rows, "msg_id int, pid string, score double, bid_price double")
     expected = [(1, "p2", 0.92, 3.0, 2.76), (2, "p10", 0.5, 2.0, 1.0), (4, "p1", -1.0, -2.0, 2.0)]
@@ -133,7 +134,8 @@ def test_price_periods_across_minutes(spark):
     runs = [list(run) for _, run in groupby(bids, key=lambda row: row[2])]
     ends = [run[0][1] for run in runs[1:]] + [None]
     expected = [("p", run[0][1], end, run[0][2], len(run)) for run, end in zip(runs, ends)]
-    assert_same_rows(price_periods(small_table(spark, bids, "pid string, ts timestamp, bid_price double")).collect(), expected)
+    periods = price_periods(small_table(spark, bids, "pid string, ts timestamp, bid_price double"))
+    assert_same_rows(periods.collect(), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -167,4 +169,5 @@ def test_overlap_of_sets_larger_than_a_sketch(spark):
     spans = {"a": (0, 60_000), "b": (40_000, 100_000), "c": (99_000, 160_000), "d": (0, 9000)}
     sets = small_table(spark, [(name, *span) for name, span in spans.items()], "name string, low int, high int")
     found = overlap.overlapping_sets(sets.selectExpr("name", "explode(sequence(low, high - 1)) AS member"), 0.07)
-    assert {row[:2]: row.share for row in found.collect()} == pytest.approx({("a", "b"): 0.2, ("a", "d"): 0.15}, abs=0.02)
+    shares = {row[:2]: row.share for row in found.collect()}
+    assert shares == pytest.approx({("a", "b"): 0.2, ("a", "d"): 0.15}, abs=0.02)

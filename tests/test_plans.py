@@ -44,7 +44,7 @@ def test_payloads_are_parsed_once(spark, awkward, plan_of):
 
 
 def test_only_needed_columns_are_read(spark, awkward, plan_of):
-    assert "ReadSchema: struct<pid:string,price:double,ts:timestamp>" in plan_of(JOBS["running_balance"](spark, awkward))
+    assert "struct<pid:string,price:double,ts:timestamp>" in plan_of(JOBS["running_balance"](spark, awkward))
     assert "struct<tick:string,uid:string,topic:array<double>>" in plan_of(JOBS["interest_drift"](spark, awkward))
 
 

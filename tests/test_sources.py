@@ -19,8 +19,9 @@ from bidwright.session import settings, small_table
 from bidwright.sources import archive, schemas, topics
 from bidwright.sources.inputs import Inputs, locations_in
 from bidwright.sources.models import CSV_CATALOGUE
-from bidwright.sources.scratch import materialize
-from bidwright.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from bidwright.storage import files
+from bidwright.storage.scratch import materialize, scratch_scope
+from bidwright.storage.tables import AppendTable, KeyedTable, SnapshotTable
 from bidwright.streaming.export import archive_new_ticks
 from tests.compare import assert_matches_statement, assert_same_rows, query
 from tests.tables import at, line, vec
@@ -69,7 +70,15 @@ def test_a_version_is_merged_once(spark, tmp_path, either_size):
     assert_same_rows(table.read().collect(), [(None, 2), ("a", 3)])
 
 
-def test_scratch_space_is_where_the_session_says(spark, tmp_path):
+def test_a_scope_removes_its_scratch_space(spark):
+    with scratch_scope(spark):
+        [passing] = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+        with scratch_scope(spark, keep=True):
+            [lasting] = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+    assert files.exists(spark, lasting) and not files.exists(spark, passing)
+
+
+def test_scratch_space_is_where_the_session_says(spark):
     named = spark.conf.get("spark.checkpoint.dir", None)
     [path] = materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert (named or spark.sparkContext.getCheckpointDir()).removeprefix("file:") in path
@@ -96,7 +105,8 @@ def test_kafka_records_become_feed_rows(spark):
     value = json.dumps({"tick": "t", "uid": "u", "topic": ["art"]})
     schema = "value binary, partition int, offset bigint, timestamp timestamp"
     records = small_table(spark, [(value.encode(), 2, 1, at(5)), (None, 0, 2, at(6))], schema)
-    assert topics.from_kafka(records, schemas.TABLES["bid_feed"]).collect() == [(65538, at(5), value), (131072, at(6), None)]
+    bids = topics.from_kafka(records, schemas.TABLES["bid_feed"])
+    assert bids.collect() == [(65538, at(5), value), (131072, at(6), None)]
     assert topics.from_kafka(records, schemas.TABLES["tag_ticks"]).collect() == [
         (65538, at(5), "t", "u", ["art"]),
         (131072, at(6), None, None, None),

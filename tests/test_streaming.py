@@ -11,15 +11,15 @@ from pyspark.errors import StreamingQueryException
 
 from bidwright import statements
 from bidwright.jobs import all_jobs
-from bidwright.sources import files
 from bidwright.sources.inputs import Inputs, locations_in
 from bidwright.sources.schemas import TABLES
 from bidwright.sources.topics import StoredTopic
+from bidwright.storage import files
 from bidwright.streaming.bidding import frequency_cap_stream, match_bids_reload_job
 from bidwright.streaming.chain import realtime_bidding_chain, retrain_and_swap_model
 from bidwright.streaming.counters import tick_summary_job
 from bidwright.streaming.detection import detect_events_job, fresh_pair_scores_job, sliding_pair_events_job
-from bidwright.streaming.ledger import revenue_hourly_stream
+from bidwright.streaming.ledger import land_winning_bids_job, revenue_hourly_stream
 from bidwright.streaming.messages import approx_frequent_words, vectorize_messages_job
 from bidwright.streaming.product_index import product_index_job
 from bidwright.streaming.releases import Releases
@@ -114,6 +114,13 @@ def test_crash_between_two_outputs(spark, awkward, tmp_path, monkeypatch, failin
     )
 
 
+def test_winners_published_again_are_not_landed_again(spark, awkward, tmp_path):
+    land_winning_bids_job(spark, awkward, str(tmp_path))
+    topic = StoredTopic(spark, str(tmp_path / "auction/winning_bids"))
+    topic.append(topic.read(), 1000)
+    assert_matches_statement(land_winning_bids_job(spark, awkward, str(tmp_path)), "land_winning_bids_job", awkward)
+
+
 def test_disorder_is_borne_or_reported(spark, awkward, tmp_path):
     folder, shuffled = write_tables(tmp_path / "in"), awkward_tables()["price_ticks"]
     for part in range(3):
@@ -130,7 +137,7 @@ def test_refused_rows_are_set_aside_and_counted_once(spark, awkward, tmp_path):
     quarantine = stored(spark, tmp_path / "quarantine")
     assert_same_rows(quarantine.select("msg_id").collect(), invalid)
     counts = spark.read.json(str(tmp_path / "quarantine_counts"))
-    assert_same_rows(counts.select("verdict", "n_rows").collect(), quarantine.groupBy("verdict").count().collect())
+    assert_same_rows(counts.select("verdict", "count").collect(), quarantine.groupBy("verdict").count().collect())
 
 
 def test_stale_ticks_are_counted(spark, awkward, tmp_path):
