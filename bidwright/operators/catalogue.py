@@ -24,7 +24,7 @@ EVENT_THRESHOLD = 0.90
 
 
 class Catalogue:
-    """Items to score against. The first column of `items` is a unique id and `vec` is the vector.
+    """Items to score against. The first column of `items` is the id that breaks ties; `vec` is the vector.
 
     Every method takes rows with a `vec` and returns pairs: the other columns of the row and of the item,
     and their cosine as `score`. A zero vector has no score.

@@ -21,20 +21,16 @@ class Vocabulary:
     def __init__(self, entries: DataFrame, bound: DataFrame | None = None) -> None:
         self._lookup = Lookup(entries.select("word", "vec"), "word", bound=bound)
 
-    def embed(self, texts: DataFrame, keys: Sequence[Column | str], copies: str | None = None) -> DataFrame:
-        """Per group of `keys`, the sum `vec` of the known `words` of its texts and their number `n_words`.
-
-        Groups without a known word give no row. `copies` names a column that says how often a text counts.
-        """
+    def embed(self, texts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+        """Per group of `keys` with a known word: the sum `vec` of its known `words`, and their number `n_words`."""
         occurrences = self._lookup.join(texts.withColumn("word", F.explode_outer("words")))
-        n_words = F.sum(copies) if copies else F.count("*")
-        return occurrences.groupBy(*keys).agg(vector_sum("vec", copies).alias("vec"), n_words.alias("n_words"))
+        return occurrences.groupBy(*keys).agg(vector_sum().alias("vec"), F.count("*").alias("n_words"))
 
     def embed_each(self, texts: DataFrame) -> DataFrame:
-        """Replace each row's `words` by the sum `vec` of the known ones and their number `n_words`.
+        """Replace each row's `words` by the sum `vec` of the known ones, maybe zero, and their number `n_words`.
 
-        The other columns must identify the row. Without a known word the sum is zero. With a vocabulary that
-        can be broadcast, this needs no shuffle.
+        With a vocabulary that can be broadcast, this needs no shuffle. With a larger one it is a join, after
+        which rows that are equal in all other columns come out as one, with their sums added.
         """
         others = texts.drop("words")
         if not self._lookup.is_small:

@@ -44,7 +44,7 @@ class Inputs:
         if location.startswith(topics.KAFKA):
             options, topic = topics.kafka_address(location)
             return topics.from_kafka(self.spark.read.load(format="kafka", subscribe=topic, **options), schema)
-        if location.endswith(_MODEL_FILES):
+        if name in ("word_model", "product_model") and location.endswith(_MODEL_FILES):
             return models.read_lines(self.spark, location)
         if name in _KEYS and files.list_names(self.spark, location, "v*-full"):
             return KeyedTable(self.spark, location, schema, _KEYS[name]).read()

@@ -26,13 +26,15 @@ log = logging.getLogger(__name__)
 
 QUARANTINE = "feed string, msg_id bigint, arrived timestamp, verdict string, payload string"
 
-# Used unless the session says otherwise. State on disk can grow beyond the executors' memory.
+# Used unless the session says otherwise. State on disk can grow beyond the executors' memory, and a
+# micro-batch is cached too briefly for compression to pay.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 _END_OF_INPUT = "end_of_input"
