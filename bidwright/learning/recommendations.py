@@ -47,6 +47,7 @@ def recommend(seen: DataFrame, k: int, rank: int = 32, steps: int = 4) -> DataFr
     rescaled = F.transform(packed(rank), lambda x: x * F.sqrt("n_users"))
     items = basis.join(products, "node").select("node", times_matrix(rescaled, orthonormal @ orthonormal.T))
 
+    # A history lists each product once, so the catalogue bounds its length.
     histories = links.groupBy("uid").agg(F.collect_list("pid").alias("seen"))
     users = to_users.carry(basis).select(F.col("node").alias("uid"), packed(rank).alias("vec")).join(histories, "uid")
     best = Catalogue(items.toDF("pid", "vec")).best_items(users, ["uid"], k, inner_product=True, skip="seen")

@@ -25,11 +25,12 @@ def consumer_segments(spark: SparkSession, data: Locations, out_dir: str | None
     inputs = Inputs(spark, data)
     sums = sum_per(inputs.ticks(), "uid").where(is_nonzero()).withColumn("length", norm())
     users = materialize(sums.select("uid", divided("vec", "length").alias("vec")))
-    if users.isEmpty():
-        members = users.withColumn("segment", F.lit(0))
-    else:
+    if users.agg(F.min("vec") != F.max("vec")).collect()[0][0]:
         features = users.withColumn("features", array_to_vector("vec"))
         members = KMeans(k=k, maxIter=40, tol=1e-2, seed=0, predictionCol="segment").fit(features).transform(features)
+    else:
+        # MLlib cannot cluster fewer than two different points.
+        members = users.withColumn("segment", F.lit(0))
 
     means = members.groupBy("segment").agg(vector_mean().alias("vec")).withColumn("centre", F.col("vec"))
     named = inputs.catalogue().best_items(means, ["segment"], 1, keep_unmatched=True)

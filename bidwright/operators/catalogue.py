@@ -1,6 +1,7 @@
 """Scoring any number of vectors against a catalogue of products or ads."""
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ class Catalogue:
     and their cosine as `score`. A zero vector has no score.
 
     A catalogue within the broadcast bounds is scored where the rows are, by one matrix product per
-    block of rows, with no shuffle. A larger one is scored in tiles. Either way only the wanted pairs
-    become rows.
+    block of rows, with no shuffle. A larger one is scored in tiles, and for a threshold only in
+    the cells near each row. Either way only the wanted pairs become rows.
     """
 
     def __init__(self, items: DataFrame) -> None:
@@ -50,7 +51,7 @@ class Catalogue:
 
     def above(self, rows: DataFrame, threshold: float) -> DataFrame:
         """The pairs that score strictly above `threshold`."""
-        return self._pairs(rows, PairRule(above=threshold))
+        return self._pairs(rows, PairRule(above=threshold)) if self._shared else self.nearby_above(rows, threshold, 1)
 
     def below(self, rows: DataFrame, threshold: float) -> DataFrame:
         """The pairs that score strictly below `threshold`."""
@@ -83,15 +84,12 @@ class Catalogue:
         cheaper, and misses pairs that lie far across a cell's border.
         """
         rule, radius = PairRule(above=threshold), reach * chord(threshold)
-        rows, items = rows.where(is_nonzero()), materialize(self._items.where(is_nonzero()))
-        count = items.count()
-        if not count:
+        rows, items, cells = rows.where(is_nonzero()), self._items.where(is_nonzero()), self._cells
+        if not cells.count:
             return self._pairs(rows.limit(0), rule)
-        cells = Cells(items, count)
         if not self._shared:
             visits = materialize(cells.locate(rows, F.lit(radius))).withColumn("cell", F.explode("cells"))
-            residents = cells.locate(items, F.lit(0)).withColumn("cell", F.col("home"))
-            return score_in_tiles(visits.drop("home", "cells"), residents.drop("home", "cells"), rule)
+            return score_in_tiles(visits.drop("home", "cells"), cells.assign(items), rule)
         pivots = cells.pivots
 
         def score_nearby(batch: pa.RecordBatch, catalogue: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -102,6 +100,10 @@ class Catalogue:
 
         return self._where_rows_are(rows, score_nearby, pair_schema(rows, items, rule))
 
+    @cached_property
+    def _cells(self) -> Cells:
+        return Cells(self._items.where(is_nonzero()))
+
     def _pairs(self, rows: DataFrame, rule: PairRule) -> DataFrame:
         if self._shared:
             return self._where_rows_are(rows, rule.pairs, pair_schema(rows, self._items, rule))

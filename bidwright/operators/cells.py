@@ -18,22 +18,29 @@ _REFINEMENTS = 3
 
 def chord(cosine: float) -> float:
     """The distance between two unit vectors with this cosine."""
-    return sqrt(2 - 2 * cosine)
+    return sqrt(max(2 - 2 * cosine, 0))
 
 
 class Cells:
-    """About the square root of `count` cells that follow the density of the non-zero vectors in `points`.
+    """Cells that follow the density of the non-zero vectors in `points`: about √n of them for n points.
 
     The pivots come from a bounded sample that is picked by a hash of the first column, so that they are
     the same in every run. They decide how much work a search takes, never what an exact search finds.
     """
 
-    def __init__(self, points: DataFrame, count: int, max_cells: int = MAX_CELLS) -> None:
-        n_cells = max(1, min(isqrt(count), max_cells))
+    def __init__(self, points: DataFrame, max_cells: int = MAX_CELLS) -> None:
+        n_points = max(points.count(), 1)
+        n_cells = min(isqrt(n_points), max_cells)
         wanted = n_cells * _SAMPLE_PER_CELL
         drawn = points.select(F.xxhash64(points.columns[0]).alias("lot"), "vec")
-        sample = drawn.where(F.pmod("lot", F.lit(max(count, 1))) < 2 * wanted).orderBy("lot").limit(wanted).toArrow()
-        self.pivots = points.sparkSession.sparkContext.broadcast(_fit_pivots(sample["vec"], n_cells))
+        sample = drawn.where(F.pmod("lot", F.lit(n_points)) < 2 * wanted).orderBy("lot").limit(wanted).toArrow()
+        pivots = _fit_pivots(sample["vec"], n_cells)
+        self.count = len(pivots)
+        self.pivots = points.sparkSession.sparkContext.broadcast(pivots)
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add the `cell` that each point lies in."""
+        return self.locate(points, F.lit(0)).drop("cells").withColumnRenamed("home", "cell")
 
     def locate(self, points: DataFrame, radius: Column) -> DataFrame:
         """Add each point's `home` cell and the `cells` that come within `radius` of it, its home included."""

@@ -24,10 +24,13 @@ LINKS_PER_CONTRACTION = 1_000_000
 
 
 class Arcs:
-    """Directed arcs `src`, `dst`, `weight`, stored once, along which values are carried step by step."""
+    """Directed arcs `src`, `dst`, `weight`, stored once, along which values are carried step by step.
+
+    They are stored by `dst`, so that each step adds nearly everything up before its shuffle.
+    """
 
     def __init__(self, arcs: DataFrame) -> None:
-        self._arcs = materialize(arcs.select("src", "dst", "weight"))
+        self._arcs = materialize(arcs.select("src", "dst", "weight").hint("rebalance", "dst"))
         sizes = self._arcs.agg(F.count_distinct("src"), F.coalesce(F.max(F.octet_length("src")), F.lit(0)))
         self._n_sources, self._name_bytes = sizes.collect()[0]
 

@@ -12,8 +12,8 @@ from bidwright.functions.vectors import vector_sum
 def price_periods(prices: DataFrame) -> DataFrame:
     """Compact one `bid_price` per `pid` and `ts` into `valid_from`, `valid_to` and `n_bids` per run of equal prices.
 
-    Runs are first joined within each minute. Only a minute's first and last run can reach into another
-    minute, so just those two meet the rest of the product's history in one task.
+    Runs are first joined within each minute, which has only so many different stamps however busy it is. Only a
+    minute's first and last run can reach into another, so just those meet the product's other minutes in one task.
     """
     bids = prices.select(
         "pid",

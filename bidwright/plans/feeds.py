@@ -35,10 +35,8 @@ def tweet_decode(spark: SparkSession, data: Locations, out_dir: str | None = Non
     One pass fills both halves of the table `messages`: `status=accepted` has the typed rows, and
     `status=quarantine` the refused ones with their payload. Returns every row with its verdict.
     """
-    is_ok = F.col("verdict") == decode.OK
-    decoded = decode.decode_messages(Inputs(spark, data).feed("tweet_feed")).withColumns(
-        {"payload": F.when(~is_ok, F.col("payload")), "status": F.when(is_ok, "accepted").otherwise("quarantine")}
-    )
+    status = F.when(F.col("verdict") == decode.OK, "accepted").otherwise("quarantine")
+    decoded = decode.decode_messages(Inputs(spark, data).feed("tweet_feed")).withColumn("status", status)
     stored = store(decoded, f"{output_folder(spark, out_dir)}/messages", partition_by="status")
     return stored.select("msg_id", "verdict", "ts", "uid", "state", "words")
 

@@ -67,8 +67,8 @@ def consumer_communities(spark: SparkSession, data: Locations, k: int = 10) -> D
     users = preferences(Inputs(spark, data))
     links = nearest_neighbours(users, k).select("uid", "other_uid")
     arcs = materialize(both_ways(links, "uid", "other_uid").distinct())
-    regions = Cells(users, users.count(), MAX_GROUPS).locate(users, F.lit(0))
-    labels = find_communities(arcs, regions.selectExpr("uid AS node", "home AS label"))
+    regions = Cells(users, MAX_GROUPS).assign(users)
+    labels = find_communities(arcs, regions.selectExpr("uid AS node", "cell AS label"))
     return _name_groups(labels.withColumnRenamed("node", "uid"), "community")
 
 

@@ -1,7 +1,7 @@
 """Decoders from raw topic rows to typed rows. They work on batches and streams alike.
 
-A decoder keeps every row. Besides `msg_id`, `arrived` and the typed columns it returns the raw `payload`
-and a `verdict`: `ok`, or the first thing found wrong. The typed columns of refused rows are null.
+A decoder keeps every row. Besides `msg_id`, `arrived` and the typed columns it returns a `verdict`: `ok`,
+or the first thing found wrong. A refused row has its raw text as `payload`, and its typed columns are null.
 """
 
 from collections.abc import Mapping
@@ -61,10 +61,10 @@ def decode_events(feed: DataFrame) -> DataFrame:
 
 def decode_ticks(ticks: DataFrame) -> DataFrame:
     """Interest vectors in the archive's schema as `ts`, `uid` and `vec`."""
-    rows = ticks.withColumn("ts", parse_time(F.col("tick")))
-    if "payload" not in ticks.columns:
-        rows = rows.withColumn("payload", to_message(tick="tick", uid="uid", weight="weight", topic="topic"))
-    return _judge(rows, _tick_faults(F.col("ts")), {"ts": "ts", "uid": "uid", "vec": "topic"})
+    rows = evaluate_once(ticks, ts=parse_time(F.col("tick")))
+    as_json = to_message(tick="tick", uid="uid", weight="weight", topic="topic")
+    payload = F.col("payload") if "payload" in ticks.columns else as_json
+    return _judge(rows, _tick_faults(F.col("ts")), {"ts": "ts", "uid": "uid", "vec": "topic"}, payload)
 
 
 def is_valid_tick() -> Column:
@@ -75,26 +75,26 @@ def is_valid_tick() -> Column:
 def decode_vectors(feed: DataFrame) -> DataFrame:
     """The vectorizer's JSON messages, in the same form as `decode_ticks` gives."""
     rows = evaluate_once(feed, message=F.from_json("payload", schemas.VECTOR))
-    members = ["message.timestamp AS tick", "message.uid", "message.topicVec AS topic"]
-    return decode_ticks(rows.selectExpr("msg_id", "arrived", "payload", *members))
+    as_tick = ["message.timestamp AS tick", "message.uid", "message.topicVec AS topic"]
+    return decode_ticks(rows.selectExpr("msg_id", "arrived", "payload", *as_tick))
 
 
 def decode_quotes(feed: DataFrame) -> DataFrame:
     """Lines of the form `source;time;price;volume` as `source`, `price` and `volume`."""
-    split = feed.withColumns({"payload": F.col("line"), "fields": F.split("line", ";", 5)})
+    split = feed.withColumn("fields", F.split("line", ";", 5))
     rows = split.withColumns({"price": parse_number(F.get("fields", 2)), "volume": parse_int(F.get("fields", 3))})
     faults = {
         "short_line": F.get("fields", 3).isNull(),
         "bad_price": F.isnull("price"),
         "bad_volume": F.isnull("volume"),
     }
-    return _judge(rows, faults, {"source": "fields[0]", "price": "price", "volume": "volume"})
+    return _judge(rows, faults, {"source": "fields[0]", "price": "price", "volume": "volume"}, F.col("line"))
 
 
 def decode_senders(tag_ticks: DataFrame) -> DataFrame:
     """Tag ticks as just their `uid`. Only a missing uid is refused; the empty one is a sender too."""
-    rows = tag_ticks.withColumn("payload", to_message(tick="tick", uid="uid", topic="topic"))
-    return _judge(rows, {"bad_user": F.isnull("uid")}, {"uid": "uid"})
+    payload = to_message(tick="tick", uid="uid", topic="topic")
+    return _judge(tag_ticks, {"bad_user": F.isnull("uid")}, {"uid": "uid"}, payload)
 
 
 def explode_tags(tag_ticks: DataFrame) -> DataFrame:
@@ -105,14 +105,12 @@ def explode_tags(tag_ticks: DataFrame) -> DataFrame:
 def _decode_json(
     feed: DataFrame, schema: Mapping[str, str], faults: Mapping[str, Column], typed: Mapping[str, str]
 ) -> DataFrame:
-    rows = (
-        feed.withColumn("compact", parse_compact("payload", schema))
-        .withColumn("document", F.when(F.isnull("compact"), parse_document("payload")))
-        .withColumn("json", F.coalesce("compact", members("document", schema)))
-        .select("*", "json.*", parse_time(F.col("json.timeStamp")).alias("ts"))
-    )
+    rows = feed.withColumn("compact", parse_compact("payload", schema))
+    rows = rows.withColumn("document", F.when(F.isnull("compact"), parse_document("payload")))
+    rows = evaluate_once(rows, json=F.coalesce("compact", members("document", schema)))
+    rows = evaluate_once(rows.select("*", "json.*"), ts=parse_time(F.col("timeStamp")))
     common = {"not_json": F.isnull("json"), "bad_time": F.isnull("ts")}
-    return _judge(rows, {**common, **faults}, {"ts": "ts", **typed})
+    return _judge(rows, {**common, **faults}, {"ts": "ts", **typed}, F.col("payload"))
 
 
 def _tick_faults(ts: Column) -> dict[str, Column]:
@@ -127,7 +125,11 @@ def _verdict(faults: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(found, fault) for fault, found in faults.items()), F.lit(OK))
 
 
-def _judge(rows: DataFrame, faults: Mapping[str, Column], typed: Mapping[str, str]) -> DataFrame:
+def _judge(rows: DataFrame, faults: Mapping[str, Column], typed: Mapping[str, str], payload: Column) -> DataFrame:
     """Give each row the first of the `faults` it has. `typed` is the SQL of each column of a valid row."""
     columns = [f"if(verdict = '{OK}', {value}, NULL) AS {name}" for name, value in typed.items()]
-    return evaluate_once(rows, verdict=_verdict(faults)).selectExpr("msg_id", "arrived", "verdict", "payload", *columns)
+    return (
+        evaluate_once(rows, verdict=_verdict(faults))
+        .withColumn("payload", F.when(F.col("verdict") != OK, payload))
+        .selectExpr("msg_id", "arrived", "verdict", "payload", *columns)
+    )

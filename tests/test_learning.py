@@ -17,7 +17,7 @@ from bidwright.learning.word_vectors import train_word_vectors
 from bidwright.plans.network import consumer_communities
 from bidwright.sources.inputs import Inputs
 from tests.compare import assert_same_rows, query, unit_vectors
-from tests.tables import on_data
+from tests.tables import on_data, tick, vec, write_tables
 
 
 @on_data("sf0.01")
@@ -59,6 +59,11 @@ def test_segments_are_tight(spark, data):
     assert (own**2).sum() <= 0.42 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_users_of_one_taste_are_one_segment(spark, tmp_path):
+    folder = write_tables(tmp_path, vector_ticks=[tick(n, 0, 0, f"u{n}", vec(3 * n, 4 * n)) for n in range(3)])
+    assert_same_rows(consumer_segments(spark, folder).collect(), [("u1", 0, 0.0, None), ("u2", 0, 0.0, None)])
+
+
 @on_data("sf0.01")
 def test_communities_have_high_modularity(spark, data):
     uids, points = unit_vectors(data, "user_sums")

@@ -1,8 +1,11 @@
 """The physical plans have the shape that scale needs."""
 
+import re
+
 import pytest
 
 from bidwright.jobs import all_jobs
+from bidwright.sources.decode import decode_ticks
 from bidwright.sources.inputs import Inputs
 
 JOBS = all_jobs()
@@ -43,6 +46,11 @@ def test_payloads_are_parsed_once(spark, awkward, plan_of):
     assert plan.count("from_json(") == plan.count("parseJson(") == 1
 
 
+def test_only_refused_ticks_are_written_as_json(spark, awkward, plan_of):
+    plan = plan_of(decode_ticks(Inputs(spark, awkward).table("vector_ticks")))
+    assert re.search(r"CASE WHEN NOT \(verdict#\d+ = ok\) THEN [^\n]*StructsToJson", plan)
+
+
 def test_only_needed_columns_are_read(spark, awkward, plan_of):
     assert "struct<pid:string,price:double,ts:timestamp>" in plan_of(JOBS["running_balance"](spark, awkward))
     assert "struct<tick:string,uid:string,topic:array<double>>" in plan_of(JOBS["interest_drift"](spark, awkward))

@@ -11,11 +11,16 @@ JOBS = all_jobs()
 
 
 @pytest.mark.parametrize("name", statements.names())
-@on_data("awkward", "sf0.001")
+@on_data("awkward")
 def test_job_matches_its_statement(spark, name, data):
     assert_matches_statement(JOBS[name](spark, data), name, data)
 
 
+@pytest.mark.parametrize("name", ["realtime_bidding_chain", "match_bids_job", "accounting_job", "regional_history_job"])
+def test_core_job_on_sample_traffic(spark, name, folder_of):
+    assert_matches_statement(JOBS[name](spark, folder_of("sf0.01")), name, folder_of("sf0.01"))
+
+
 @pytest.mark.parametrize("name", ["hourly_funnel", "replay_revenue_backfill", "user_sessions_stream"])
 def test_job_needs_no_broadcast(spark, name, awkward, as_if_huge):
     assert_matches_statement(JOBS[name](spark, awkward), name, awkward)
