@@ -16,7 +16,8 @@ from bidwright.storage.tables import store
 def user_product_scores(spark: SparkSession, data: Locations, out_dir: str | None = None) -> DataFrame:
     """Store the complete table `scores`: the cosine of each user's summed interests with each product."""
     inputs = Inputs(spark, data)
-    users = sum_per(inputs.ticks(), "uid")
+    # Adaptive execution sizes partitions by their input. Here each row becomes as many as there are products.
+    users = sum_per(inputs.ticks(), "uid").repartition(spark.sparkContext.defaultParallelism, "uid")
     return store(inputs.catalogue().score_all(users), f"{output_folder(spark, out_dir)}/scores")
 
 

@@ -5,8 +5,9 @@ change, and a repeated streaming batch finds its folder and adds nothing. Like S
 checkpoints, this needs a file system with atomic rename, and one writer per table.
 """
 
+import time
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,12 +35,24 @@ class _Folder:
         self._partition_by = partition_by
         self._options = JSON_OPTIONS if file_format == "json" else {}
         self._own = files.OwnFolders(spark)
+        self._known: set[str] | None = None
         files.make_folder(spark, path)
 
     def _write(self, rows: DataFrame, name: str) -> None:
         draft = files.draft_path(self.path)
         rows.select(*self.schema.names).write.save(draft, self._format, partitionBy=self._partition_by, **self._options)
         self._own.commit(draft, f"{self.path}/{name}")
+        self._known = self._known or set(self._names())
+        self._known.add(name)
+
+    def _discard(self, name: str) -> None:
+        self._own.discard(f"{self.path}/{name}")
+        if self._known:
+            self._known.discard(name)
+
+    def _names(self) -> list[str]:
+        """The subfolders. Once this object has written it is the one writer, and need not list them again."""
+        return sorted(self._known) if self._known else files.list_names(self.spark, self.path, "[a-z]*")
 
     def _load(self, names: Sequence[str]) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in names]
@@ -59,7 +72,7 @@ class AppendTable(_Folder):
 
     def numbers(self) -> list[int]:
         """The numbers of the stored parts, ascending."""
-        return sorted(int(name.removeprefix("part")) for name in files.list_names(self.spark, self.path, "part*"))
+        return sorted(int(name.removeprefix("part")) for name in self._names())
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -73,7 +86,7 @@ class AppendTable(_Folder):
         """Free the space of the parts up to `number` that this run wrote."""
         for part in self.numbers():
             if part <= number:
-                self._own.discard(f"{self.path}/part{part:019d}")
+                self._discard(f"part{part:019d}")
 
 
 class SnapshotTable(_Folder):
@@ -82,7 +95,8 @@ class SnapshotTable(_Folder):
     A caller that may repeat itself passes its own `version`; one that is not new is ignored.
     """
 
-    KEPT_SNAPSHOTS = 3
+    # An outdated version is kept this long for readers that are still at it.
+    GRACE_SECONDS = 600
 
     def version(self) -> int:
         """The newest version, or -1 for a table that was never written."""
@@ -90,16 +104,21 @@ class SnapshotTable(_Folder):
         return int(names[-1][1:].partition("-")[0]) if names else -1
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes do not change what the returned frame shows."""
+        """The rows of the current version. The returned frame does not see later ones."""
         return self._load(self._current())
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the content of the table."""
         self._write_version(rows, version, "full")
-        names = self._names()
-        kept = [name for name in names if name.endswith("full")][-self.KEPT_SNAPSHOTS :]
-        for name in names[: names.index(kept[0])]:
-            self._own.discard(f"{self.path}/{name}")
+        now = time.monotonic()
+        for name in set(self._names()) - set(self._current()):
+            if now - self._outdated_since.setdefault(name, now) >= self.GRACE_SECONDS:
+                self._discard(name)
+                del self._outdated_since[name]
+
+    @cached_property
+    def _outdated_since(self) -> dict[str, float]:
+        return {}
 
     def _write_version(self, rows: DataFrame, version: int | None, kind: str) -> None:
         newest = self.version()
@@ -107,9 +126,6 @@ class SnapshotTable(_Folder):
         if version > newest:
             self._write(rows, f"v{version:012d}-{kind}")
 
-    def _names(self) -> list[str]:
-        return files.list_names(self.spark, self.path, "v[0-9]*-*")
-
     def _current(self) -> list[str]:
         names = self._names()
         snapshots = [place for place, name in enumerate(names) if name.endswith("full")]
@@ -131,7 +147,7 @@ class KeyedTable(SnapshotTable):
         self.key = list(key)
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes do not change what the returned frame shows."""
+        """The rows of the current version. The returned frame does not see later ones."""
         names = self._current()
         if len(names) < 2:
             return self._load(names)

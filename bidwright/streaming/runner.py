@@ -39,9 +39,11 @@ _STATE_DEFAULTS = {
 
 _END_OF_INPUT = "end_of_input"
 _END_OF_TIME = "9999-01-01T00:00:00Z"
-_CHECK_SECONDS = 5
 _CLUSTER_PARTITIONS = 200
 
+# Running queries are checked this often, well before Spark's record of their last 100 micro-batches rolls over.
+_CHECK_SECONDS = 15
+
 
 @dataclass(frozen=True)
 class RunMode:
@@ -207,7 +209,7 @@ def _await_all(jobs: Sequence[StreamJob]) -> None:
             running.append(job.start())
         while running:
             for query in list(running):
-                if query.awaitTermination(_CHECK_SECONDS):
+                if query.awaitTermination(_CHECK_SECONDS / len(running)):
                     running.remove(query)
                 _check_nothing_dropped(query)
     finally:

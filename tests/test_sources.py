@@ -46,12 +46,18 @@ def test_a_failed_write_is_never_seen(spark, tmp_path):
     assert_same_rows(table.read().collect(), [("a", 1)])
 
 
-def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path):
+def test_only_long_outdated_snapshots_of_the_same_run_are_removed(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path), SCHEMA).replace(small_table(spark, [("earlier run", 0)], SCHEMA))
     table = SnapshotTable(spark, str(tmp_path), SCHEMA)
-    for n in range(1, 6):
-        table.replace(small_table(spark, [("a", n)], SCHEMA))
-    assert sorted(int(path.name[1:13]) for path in tmp_path.glob("v*")) == [0, 3, 4, 5]
+
+    def versions_after_replacing():
+        table.replace(small_table(spark, [("a", 1)], SCHEMA))
+        return sorted(int(path.name[1:13]) for path in tmp_path.glob("v*"))
+
+    assert versions_after_replacing() == [0, 1]
+    assert versions_after_replacing() == [0, 1, 2]
+    table.GRACE_SECONDS = 0
+    assert versions_after_replacing() == [0, 3]
 
 
 def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, either_size):
