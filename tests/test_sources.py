@@ -122,6 +122,14 @@ def test_kafka_records_become_feed_rows(spark):
         topics.kafka_address("kafka://a:1")
 
 
+def test_published_messages_become_kafka_records(spark, tmp_path):
+    topic = topics.StoredTopic(spark, str(tmp_path))
+    rows = small_table(spark, [("a", 1), ("a", 2), ("b", 3)], SCHEMA)
+    records = topics.to_kafka(topic.publish(rows, 0, F.col("key"), F.timestamp_seconds("n"))).collect()
+    assert sorted(record.value for record in records) == ["a", "a", "b"]
+    assert len(set(records)) == len({record.key for record in records}) == 2
+
+
 def test_one_hour_is_read_without_the_others(spark, awkward, tmp_path):
     path = str(tmp_path / "archive")
     archive.write_archive(Inputs(spark, awkward).table("vector_ticks"), path)
