@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which means the same on every machine."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes stored under `path`."""
     system, location = _open(spark, path)
