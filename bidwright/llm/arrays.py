@@ -1,6 +1,7 @@
 """NumPy and Arrow helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,16 +65,47 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return np.asarray(pc.list_flatten(lists)), np.asarray(pc.list_value_length(lists).fill_null(0))
 
 
-def pack(values: np.ndarray, dtype: type = np.int64) -> bytes:
-    """Compress numbers byte plane by byte plane, so that small ones take little room in a shuffle."""
-    planes = np.ascontiguousarray(values, dtype).view(np.uint8).reshape(-1, np.dtype(dtype).itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """A bucket for each unsigned 64-bit hash, such that sorted hashes have sorted buckets."""
+    return ((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).view(np.int64)
 
 
-def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
-    """The inverse of `pack`."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+def pack(values: np.ndarray) -> bytes:
+    """Compress integers byte plane by byte plane, so that small ones take little room in a shuffle."""
+    values = values.astype(np.uint64, copy=False)
+    narrow = values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<"))
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    frames = [zstandard.compress(plane.tobytes(), 1) for plane in planes]
+    return np.array([len(frames), *map(len, frames)], "<u4").tobytes() + b"".join(frames)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The inverse of `pack`, as signed 64-bit integers with the same bits."""
+    n_planes = packed[0]
+    edges = (4 + 4 * n_planes + offsets_of(np.frombuffer(packed, "<u4", n_planes, 4))).tolist()
+    planes = [np.frombuffer(zstandard.decompress(packed[start:end]), np.uint8) for start, end in pairwise(edges)]
+    return np.stack(planes, axis=1).view(f"<u{n_planes}").ravel().astype(np.int64)
+
+
+def pack_ascending(values: np.ndarray) -> bytes:
+    """`pack` for ascending integers, of which only the gaps are kept."""
+    return pack(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def unpack_ascending(packed: bytes) -> np.ndarray:
+    """The inverse of `pack_ascending`."""
+    return np.cumsum(unpack(packed))
+
+
+def pack_each(values: np.ndarray, offsets: np.ndarray, how: Callable[[np.ndarray], bytes] = pack) -> pa.Array:
+    """One packed array per segment of `values`."""
+    return pa.array([how(values[start:end]) for start, end in pairwise(offsets)], pa.binary())
+
+
+def unpack_all(column: pa.Array, how: Callable[[bytes], np.ndarray] = unpack) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `pack_each`: the values, and the offsets of the segments."""
+    parts = [how(packed) for packed in column.to_pylist()]
+    return np.concatenate([np.empty(0, np.int64), *parts]), offsets_of([len(part) for part in parts])
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -88,6 +120,11 @@ def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
     return (batch[part] for batch in batches for part in slices(batch["text"], max_bytes))
 
 
+def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows as dictionaries, converted one at a time because each may be large."""
+    return (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches sorted by the number `key` so that no group is torn; each comes with its groups' offsets.
 

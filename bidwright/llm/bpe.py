@@ -182,16 +182,14 @@ def _word_pattern(spec: dict) -> "regex.Pattern | None":
 
 
 def _check_supported(spec: dict) -> None:
-    model, to_bytes = spec["model"], _splitting_steps(spec)[-1]
+    model, to_bytes, decoder = spec["model"], _splitting_steps(spec)[-1], spec["decoder"]
+    variations = ("dropout", "continuing_subword_prefix", "ignore_merges")
+    if model.get("type") != "BPE" or any(model.get(option) for option in variations):
+        raise ValueError("the tokenizer's model is not plain BPE")
+    if to_bytes["type"] != "ByteLevel" or to_bytes["add_prefix_space"]:
+        raise ValueError("the tokenizer is not byte-level, or adds a leading space")
     loose = ("single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else []))
-    problems = {
-        "its model is not plain BPE": model.get("type") != "BPE"
-        or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")),
-        "it is not byte-level, or adds a leading space": to_bytes["type"] != "ByteLevel" or to_bytes["add_prefix_space"],
-        "its added tokens are not matched literally": any(token[key] for token in spec["added_tokens"] for key in loose),
-        "its decoder is unknown": spec["decoder"] is not None
-        and (spec["decoder"]["type"] != "ByteLevel" or bool(model.get("end_of_word_suffix"))),
-    }
-    for problem, is_present in problems.items():
-        if is_present:
-            raise ValueError(f"this tokenizer file is not supported: {problem}")
+    if any(token[option] for token in spec["added_tokens"] for option in loose):
+        raise ValueError("the tokenizer's added tokens are not matched literally")
+    if decoder is not None and (decoder["type"] != "ByteLevel" or model.get("end_of_word_suffix")):
+        raise ValueError("the tokenizer's decoder is not supported")

@@ -29,6 +29,11 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def by_key(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out by key for work that is costly per byte, which adaptive execution would give too few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def spare_name(purpose: str) -> str:
     """A name for a working column that no column of the caller has."""
     return f"{purpose}_{uuid4().int % 10**18}"

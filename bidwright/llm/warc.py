@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bidwright.llm.frames import store
+from bidwright.llm.frames import by_key, store
 from bidwright.llm.warc_format import RECORD_END, new_file, open_file, payload_of, read_block, read_head, record_bytes
 from bidwright.operators.joins import Lookup
 from bidwright.storage import files
 
 INDEX_SUFFIX = ".index.jsonl"
-INDEX_SCHEMA = "file string, offset long, length long, record_type string, record_id string, revisits string, url string"
+INDEX_SCHEMA = (
+    "file string, offset long, length long, record_type string, record_id string, revisits string, url string"
+)
 PAGE_SCHEMA = "page_id long, url string, record_type string, refers_to long, payload binary"
 
 # The standard's name for a revisit of an identical payload.
@@ -115,9 +117,7 @@ def read_pages(index: DataFrame) -> DataFrame:
     by_id = responses.groupBy(F.col("record_id").alias("revisits")).agg(F.min(place).alias("original"))
     revisits = index.where("record_type = 'revisit'").join(store(by_id), "revisits", "left")
     wanted = responses.unionByName(revisits, allowMissingColumns=True).select("path", "offset", "length", "original")
-    # An entry stands for far more bytes than it has, so the number of tasks is not left to adaptive execution.
-    n_tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    splits = wanted.repartition(n_tasks, "path", F.floor(F.col("offset") / _READ_SPLIT_BYTES))
+    splits = by_key(wanted, "path", F.floor(F.col("offset") / _READ_SPLIT_BYTES))
     schema = StructType.fromDDL(PAGE_SCHEMA)
     return splits.sortWithinPartitions("path", "offset").mapInArrow(partial(_read, to_arrow_schema(schema)), schema)
 

@@ -85,16 +85,3 @@ class Words:
         """The text and first word of each run of `n` words. With `or_whole`, a shorter text is one run."""
         n_windows = np.maximum(self.counts - n + 1, np.minimum(self.counts, int(or_whole)))
         return np.repeat(np.arange(len(n_windows)), n_windows), ranges(self.offsets[:-1], n_windows)
-
-    def joined(self) -> pa.Array:
-        """The words of each text, joined by single spaces, as bytes."""
-        gaps = np.delete(self.ends, self.offsets[1:][self.counts > 0] - 1)
-        data, kept = self.data.copy(), self.in_word.copy()
-        data[gaps], kept[gaps] = 0x20, True
-        return self.select_bytes(data, kept)
-
-    def select_bytes(self, data: np.ndarray, kept: np.ndarray) -> pa.Array:
-        """Per text, the bytes of `data` that are marked as kept."""
-        offsets = offsets_of(segment_sums(kept, self.byte_offsets))
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[kept])]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.counts), buffers)
