@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from bidwright.llm import warc
 from bidwright.llm.bpe import audit_encoding
 from bidwright.llm.byte_network import ByteNetwork
+from bidwright.llm.jaccard import JaccardJoin
+from bidwright.llm.language_model import score_documents
 from bidwright.llm.mixing import plan_mix
+from bidwright.llm.neighbours import NeighbourIndex
 from bidwright.llm.quality_model import score_quality, train_quality_model
 from bidwright.llm.quality_rules import apply_quality_rules
 from bidwright.llm.sharding import assign_shards
+from bidwright.llm.substrings import remove_repeated_passages
 from bidwright.storage.scratch import output_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -42,6 +46,12 @@ def fit_quality(spark: SparkSession, data: str) -> ByteNetwork:
     return train_quality_model(read_table(spark, data, "documents"), labels)
 
 
+def repeated_passages(spark: SparkSession, data: str) -> DataFrame:
+    """Per document: its words, how many are in runs of 20 that occurred before, and a digest of the others."""
+    cut = remove_repeated_passages(_texts(spark, data), keep_layout=False)
+    return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(coalesce(text, ''), 256) AS kept_sha256")
+
+
 def quality_scores(spark: SparkSession, data: str) -> DataFrame:
     """Per document: whether its label was held out from training, its quality score and the verdict."""
     scored = score_quality(_texts(spark, data), fit_quality(spark, data))
@@ -88,6 +98,20 @@ def bpe_round_trip(spark: SparkSession, data: str, tokenizer_file: str | None =
     return audit_encoding(_texts(spark, data), tokenizer_file or default_tokenizer()).drop("text")
 
 
+def nearest_embeddings(spark: SparkSession, data: str) -> DataFrame:
+    """The five nearest embeddings found, among all, for each whose id is divisible by 50."""
+    vectors = read_table(spark, data, "embeddings")
+    return NeighbourIndex(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Per document: its log10 probability under a bigram model and a unigram baseline, both learnt from nine tenths."""
+    scores = score_documents(_texts(spark, data), trains=~in_fold(0, 10))
+    return scores.selectExpr(
+        "doc_id", "NOT trains AS held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
+
+
 def quality_rule_verdicts(spark: SparkSession, data: str) -> DataFrame:
     """Per document: its counts, whether the rules keep it, and how it compresses."""
     judged = apply_quality_rules(_texts(spark, data)).drop("text")
@@ -95,5 +119,10 @@ def quality_rule_verdicts(spark: SparkSession, data: str) -> DataFrame:
     return judged.select(*first, *judged.drop(*first).columns)
 
 
+def near_duplicate_groups(spark: SparkSession, data: str) -> DataFrame:
+    """Per document: its number of five-word shingles, and the smallest id that similarities of 0.8 connect it to."""
+    return JaccardJoin(_texts(spark, data)).groups().drop("text")
+
+
 def _texts(spark: SparkSession, data: str) -> DataFrame:
     return read_table(spark, data, "documents").select("doc_id", "text")
