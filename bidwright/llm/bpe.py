@@ -99,7 +99,7 @@ class BpeCodec:
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary
         # Unprintable characters include other white space, and those so new that pattern engines disagree on them.
-        is_plain = np.array([word.isprintable() for word in distinct.to_pylist()], bool)
+        is_plain = np.array([word != "" and word.isprintable() for word in distinct.to_pylist()], bool)
         for special in self._special_ids:
             is_plain &= ~np.asarray(pc.match_substring(distinct, special))
         plain, others = distinct.filter(is_plain).to_pylist(), distinct.filter(~is_plain).to_pylist()
