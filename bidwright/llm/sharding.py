@@ -125,15 +125,19 @@ def _smallest_capacity(outline: _Outline, n_shards: int, largest: int) -> int:
 
 
 def _even_cuts(outline: _Outline, n_shards: int, capacity: int) -> list[int]:
-    """Each cut lies between greedy filling from the end and from the cut before, as near to an even share as it can."""
-    earliest = [outline.total]
+    """Each cut lies between greedy filling from the end and from the cut before, as near to an even share as it can.
+
+    It also leaves a group for each later shard, as far as there are groups.
+    """
+    earliest, latest = [outline.total], [outline.total]
     for _ in range(n_shards - 1):
         earliest.append(outline.around(earliest[-1] - capacity)[1])
+        latest.append(outline.around(latest[-1] - 1)[0])
     cuts, start = [], 0
     for n_later in range(n_shards - 1, 0, -1):
         even = start + (outline.total - start) // (n_later + 1)
         below, above = outline.around(even)
-        nearest = below if even - below <= above - even else above
+        nearest = min(below if even - below <= above - even else above, latest[n_later])
         start = min(max(nearest, earliest[n_later], outline.around(start + 1)[1]), outline.around(start + capacity)[0])
         if start == outline.total:
             break
