@@ -1,4 +1,4 @@
-"""What the tasks of the Pitman-Yor bigram model do with one block of text, one cell of bigrams or one slice of words."""
+"""What the tasks of the Pitman-Yor bigram model do with a block of text, a cell of bigrams or a slice of words."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass

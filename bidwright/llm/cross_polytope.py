@@ -21,7 +21,7 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 
 class CrossPolytopeHash:
-    """Hash tables of `2**bits` buckets each. A bucket is named by the nearest signed axis after each of a few rotations.
+    """Hash tables of `2**bits` buckets, each named by the nearest signed axis after each of a few rotations.
 
     The last rotation of a table uses only as many axes as it has bits left for. Buckets are numbered
     through all tables.

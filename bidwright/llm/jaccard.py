@@ -63,7 +63,7 @@ class JaccardJoin:
         self._entries = self._sets.select(F.explode("cells").alias("cell"), "node", "size", "shared")
 
     def groups(self) -> DataFrame:
-        """The documents with their `n_shingles` and `component_id`: the smallest id that links lead to, or their own."""
+        """The documents with `n_shingles` and `component_id`: the smallest id that links lead to, or their own."""
         classes = self._classes.select("digest", "n_shingles", F.col("leader.first_id").alias("component_id"))
         grouped = join_fields(self._docs, _digest(), classes, "inner")
         return grouped.withColumn("component_id", F.expr("if(n_shingles > 0, component_id, doc_id)"))

@@ -39,7 +39,7 @@ class NeighbourIndex:
         self._vectors, self._n_tables, self._seed = store(_usable(vectors)), n_tables, seed
 
     def search(self, queries: DataFrame, k: int = 5, recall: float = 0.97, sample_queries: int = 256) -> DataFrame:
-        """Each query's `k` nearest vectors found, its own id aside: `query_id`, `rank`, `vec_id` and the cosine `score`.
+        """Each query's `k` nearest found, its own id aside: `query_id`, `rank`, `vec_id` and the cosine `score`.
 
         Ties go to the smaller id. The number of probes is the smallest that reaches `recall` against brute
         force on at most `sample_queries` of the queries. A query whose probes find fewer than `k` vectors is

@@ -47,7 +47,7 @@ class TokenBlocks(NamedTuple):
 
 
 def number_tokens(docs: DataFrame) -> TokenBlocks:
-    """Turn `docs` (`doc_id`, `trains`, binary `text`) into blocks. Tokens are words with A to Z folded, then one end."""
+    """Turn `docs` (`doc_id`, `trains`, binary `text`) into blocks of words, A to Z folded, and an end per text."""
     spark = docs.sparkSession
     with scratch_scope(spark):
         read = store(docs.mapInArrow(_read_blocks, _READ).withColumn("block", F.monotonically_increasing_id()))
