@@ -44,18 +44,21 @@ def parse_compact(text: str, schema: Mapping[str, str]) -> Column:
 def parse_document(text: str) -> Column:
     """Parse text that starts like an object, in any layout, for `members`.
 
-    The text is put into an array in front of an end mark, which makes the parser read all of it.
+    The text is put into an array in front of an end mark, which makes the parser read all of it. The mark
+    is the text's own digest, which no text can hold.
     """
-    return F.expr(rf"""if({text} RLIKE r'\A\s*\{{', try_parse_json(concat('[', {text}, ',"$end"]')), NULL)""")
+    wrapped = f"""concat('[', {text}, ',"', sha2({text}, 256), '"]')"""
+    return F.expr(rf"if({text} RLIKE r'\A\s*\{{', try_parse_json({wrapped}), NULL)")
 
 
-def members(document: str, schema: Mapping[str, str]) -> Column:
+def members(text: str, document: str, schema: Mapping[str, str]) -> Column:
     """The members of a parsed document, each null unless it has its declared type; null if it is not one object."""
     fields = []
     for name, declared in schema.items():
         value = f"variant_get({document}, '$[0].{name}')"
         fields.append(f"if({_TYPES[declared][1].format(value)}, try_cast({value} AS {declared}), NULL) AS {name}")
-    return F.expr(f"if(try_variant_get({document}, '$[1]', 'string') = '$end', struct({', '.join(fields)}), NULL)")
+    is_whole = f"try_variant_get({document}, '$[1]', 'string') = sha2({text}, 256)"
+    return F.expr(f"if({is_whole}, struct({', '.join(fields)}), NULL)")
 
 
 def to_message(**members: Column | str) -> Column:

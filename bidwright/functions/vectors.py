@@ -36,7 +36,7 @@ def is_vector(vec: str) -> Column:
 
 def is_nonzero(vec: str = "vec") -> Column:
     """Whether the vector has a direction."""
-    return F.expr(_each(f"{vec}[{{i}}] != 0", " OR "))
+    return F.expr(_each(f"get({vec}, {{i}}) != 0", " OR "))
 
 
 def dot(left: str, right: str) -> Column:
@@ -57,8 +57,19 @@ def distance(left: str, right: str) -> Column:
 
 
 def cosine(left: str, right: str) -> Column:
-    """The cosine of the angle between two vectors; null if either is zero or null."""
-    return F.try_divide(dot(left, right), norm(left) * norm(right))
+    """The cosine of the angle between two vectors; null if either is zero or null.
+
+    Where products would overflow or vanish, both are first divided by their largest component.
+    """
+
+    def quotient(a: str, b: str) -> str:
+        ab, aa, bb = (_each(f"({x}) * ({y})", " + ") for x, y in ((a, b), (a, a), (b, b)))
+        return f"try_divide({ab}, sqrt({aa}) * sqrt({bb}))"
+
+    largest = {vec: f"greatest(array_max({vec}), -array_min({vec}))" for vec in (left, right)}
+    is_moderate = " AND ".join(f"{size} BETWEEN 1e-100 AND 1e100" for size in largest.values())
+    scaled = (f"try_divide({vec}[{{i}}], {largest[vec]})" for vec in (left, right))
+    return F.expr(f"if({is_moderate}, {quotient(left + '[{i}]', right + '[{i}]')}, {quotient(*scaled)})")
 
 
 def divided(vec: str, divisor: str) -> Column:

@@ -5,13 +5,15 @@ import math
 from datetime import date, datetime
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from bidwright.functions.ids import product_id, product_number
 from bidwright.functions.numbers import parse_int, parse_number
 from bidwright.functions.times import batch_end, format_time, is_fresh, nearest_time, parse_time, utc_date, utc_hour
+from bidwright.functions.vectors import cosine
 from bidwright.sources import decode, schemas
-from tests.tables import at, bid, event, message
+from tests.tables import at, bid, event, message, vec
 
 
 def assert_maps(spark, column_type, expression, cases):
@@ -65,6 +67,20 @@ def test_product_numbers(spark):
     assert_maps(spark, "string", product_number(F.col("x")), cases)
 
 
+def test_cosine_at_any_scale(spark):
+    sizes = [(1, 1), (1e200, 1e200), (1e-200, 1e-200), (1e-300, 4e307), (0, 1), (1e200, 0)]
+    pairs = [(vec(3 * a, -4 * a), vec(b)) for a, b in sizes] + [(None, vec(1))]
+    scores = spark.createDataFrame(pairs, "a array<double>, b array<double>").select(cosine("a", "b")).collect()
+    assert [score for (score,) in scores] == pytest.approx([0.6] * 4 + [None] * 3)
+
+
+def test_nothing_may_follow_the_object(spark):
+    tails = [',"$end"', ',"$end"]', ',"$end",null', ",", "]", " "]
+    rows = [(n, at(0), message(0, "u", []) + tail) for n, tail in enumerate(tails)]
+    decoded = decode.decode_messages(spark.createDataFrame(rows, schemas.TABLES["tweet_feed"])).collect()
+    assert [row.verdict for row in decoded] == ["not_json"] * 5 + ["ok"]
+
+
 def corrupted(payloads, n):
     rng = Random(0)
     pieces = [*'{}[],:"\\\' \t.-0e', "null", "true", "NaN", "1e999", "\\u00e9", '""', "", "", "/**/"]
