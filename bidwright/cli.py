@@ -71,9 +71,12 @@ def _add_mode(command: argparse.ArgumentParser) -> None:
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: Parameter) -> None:
     declared = (get_args(parameter.annotation) or [parameter.annotation])[0]
-    is_required = parameter.default is Parameter.empty
+    flag, is_required = f"--{parameter.name.replace('_', '-')}", parameter.default is Parameter.empty
+    if declared is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
     command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        flag,
         type=_PARSERS.get(declared, declared),
         required=is_required,
         default=None if is_required else parameter.default,

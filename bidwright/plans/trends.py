@@ -15,7 +15,7 @@ from bidwright.session import in_parallel
 from bidwright.sources import archive, decode
 from bidwright.sources.inputs import Inputs, Locations
 from bidwright.sources.models import CSV_CATALOGUE
-from bidwright.storage.scratch import output_folder, scratch_folder
+from bidwright.storage.scratch import materialize, output_folder, scratch_folder
 from bidwright.storage.tables import store
 
 
@@ -33,14 +33,20 @@ def regional_history_job(spark: SparkSession, data: Locations, out_dir: str | No
     no_envelope = {"msg_id": F.lit(None).cast("bigint"), "arrived": F.lit(None).cast("timestamp")}
     ticks = decode.decode_ticks(archive.read_archive(spark, path).withColumns(no_envelope))
 
+    # Invalid ticks pass through as groups of their own, so the archive is parsed once for both outputs.
+    task = F.when(F.col("verdict") != decode.OK, F.spark_partition_id())
+    keys = ["verdict", "payload", "task", "state", nearest_time("ts", TEN_MINUTES).alias("ts")]
+    located = with_state(ticks.withColumn("task", task), inputs.profiles())
+    means = located.groupBy(keys).agg(vector_mean().alias("vec"), F.count("*").alias("n"))
+    groups, catalogue = in_parallel(spark, lambda: materialize(means), lambda: inputs.catalogue(CSV_CATALOGUE))
+
     def write_history() -> DataFrame:
-        located = with_state(decode.accepted(ticks), inputs.profiles())
-        means = located.groupBy("state", nearest_time("ts", TEN_MINUTES).alias("ts")).agg(vector_mean().alias("vec"))
-        scores = inputs.catalogue(CSV_CATALOGUE).score_all(means)
+        scores = catalogue.score_all(decode.accepted(groups).drop("n"))
         return store(scores.select("pid", "state", "ts", "score"), f"{out}/history10m")
 
     def set_aside() -> None:
-        invalid = store(decode.refused(ticks).select("verdict", "payload"), f"{out}/quarantine")
+        copies = groups.where(F.col("verdict") != decode.OK).withColumn("copy", F.explode(F.sequence(F.lit(1), "n")))
+        invalid = store(copies.select("verdict", "payload"), f"{out}/quarantine")
         store(invalid.groupBy("verdict").agg(F.count("*").alias("n_rows")), f"{out}/quarantine_counts")
 
     return in_parallel(spark, write_history, set_aside)[0]

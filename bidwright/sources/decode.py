@@ -28,11 +28,6 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("verdict") == OK).drop("verdict", "payload")
 
 
-def refused(decoded: DataFrame) -> DataFrame:
-    """The other rows, as they are kept in a quarantine."""
-    return decoded.where(F.col("verdict") != OK).select("msg_id", "arrived", "verdict", "payload")
-
-
 def refuse(decoded: DataFrame, condition: Column, verdict: str) -> DataFrame:
     """Give `verdict` to the valid rows that meet a job's own reason for refusal."""
     current = F.col("verdict")
@@ -72,11 +67,11 @@ def is_valid_tick() -> Column:
     return _verdict(_tick_faults(parse_time(F.col("tick")))) == OK
 
 
-def decode_vectors(feed: DataFrame) -> DataFrame:
-    """The vectorizer's JSON messages, in the same form as `decode_ticks` gives."""
+def as_ticks(feed: DataFrame) -> DataFrame:
+    """The vectorizer's JSON messages, in the form that `decode_ticks` takes."""
     rows = evaluate_once(feed, message=F.from_json("payload", schemas.VECTOR))
     as_tick = ["message.timestamp AS tick", "message.uid", "message.topicVec AS topic"]
-    return decode_ticks(rows.selectExpr("msg_id", "arrived", "payload", *as_tick))
+    return rows.selectExpr("msg_id", "arrived", "payload", *as_tick)
 
 
 def decode_quotes(feed: DataFrame) -> DataFrame:
@@ -107,7 +102,7 @@ def _decode_json(
 ) -> DataFrame:
     rows = feed.withColumn("compact", parse_compact("payload", schema))
     rows = rows.withColumn("document", F.when(F.isnull("compact"), parse_document("payload")))
-    rows = evaluate_once(rows, json=F.coalesce("compact", members("document", schema)))
+    rows = evaluate_once(rows, json=F.coalesce("compact", members("payload", "document", schema)))
     rows = evaluate_once(rows.select("*", "json.*"), ts=parse_time(F.col("timeStamp")))
     common = {"not_json": F.isnull("json"), "bad_time": F.isnull("ts")}
     return _judge(rows, {**common, **faults}, {"ts": "ts", **typed}, F.col("payload"))

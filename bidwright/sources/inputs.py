@@ -37,6 +37,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data: Locations) -> None:
         self.spark = spark
         self.locations = locations_in(data)
+        self._columns: dict[str, set[str] | None] = {}
 
     def table(self, name: str) -> DataFrame:
         """The raw rows of an input, with its declared schema."""
@@ -46,8 +47,12 @@ class Inputs:
             return topics.from_kafka(self.spark.read.load(format="kafka", subscribe=topic, **options), schema)
         if name in ("word_model", "product_model") and location.endswith(_MODEL_FILES):
             return models.read_lines(self.spark, location)
-        if name in _KEYS and files.list_names(self.spark, location, "v*-full"):
-            return KeyedTable(self.spark, location, schema, _KEYS[name]).read()
+        if files.list_names(self.spark, location, "v*-full"):
+            schema = schemas.TYPED_MODELS.get(name, schema)
+            self._check_columns(location, schema)
+            stored = KeyedTable(self.spark, location, schema, _KEYS.get(name, [])).read()
+            return models.as_lines(stored) if name in schemas.TYPED_MODELS else stored
+        self._check_columns(location, schema)
         return self.spark.read.schema(schema).parquet(location, recursiveFileLookup=self._is_nested(location))
 
     def stream(self, name: str, batch_limit: int | None = None) -> DataFrame:
@@ -60,6 +65,7 @@ class Inputs:
                 reader = reader.option("maxOffsetsPerTrigger", batch_limit)
             records = reader.load(format="kafka", subscribe=topic, startingOffsets="earliest", **options)
             return topics.from_kafka(records, schema)
+        self._check_columns(location, schema)
         if batch_limit:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
         rows = reader.schema(schema).parquet(location, recursiveFileLookup=self._is_nested(location))
@@ -71,10 +77,10 @@ class Inputs:
         return self._on_all_cores(rows, rows)
 
     def tick_stream(self, batch_limit: int | None = None) -> DataFrame:
-        """Decoded interest vectors, from the vectorizer's topic if `vector_feed` names one."""
+        """Raw interest vectors, from the vectorizer's topic if `vector_feed` names one."""
         if "vector_feed" in self.locations:
-            return decode.decode_vectors(self.stream("vector_feed", batch_limit))
-        return decode.decode_ticks(self.stream("vector_ticks", batch_limit))
+            return decode.as_ticks(self.stream("vector_feed", batch_limit))
+        return self.stream("vector_ticks", batch_limit)
 
     def messages(self) -> DataFrame:
         """Valid text messages: `msg_id`, `arrived`, `ts`, `uid`, `state`, `words`."""
@@ -91,7 +97,7 @@ class Inputs:
     def ticks(self) -> DataFrame:
         """Valid interest vectors: `msg_id`, `arrived`, `ts`, `uid`, `vec`."""
         if "vector_feed" in self.locations:
-            return decode.accepted(decode.decode_vectors(self.feed("vector_feed")))
+            return decode.accepted(decode.decode_ticks(decode.as_ticks(self.feed("vector_feed"))))
         return decode.accepted(decode.decode_ticks(self.table("vector_ticks")))
 
     def wins(self) -> DataFrame:
@@ -124,6 +130,14 @@ class Inputs:
         """A product catalogue, ready to score vectors."""
         return Catalogue(self.products(file_name))
 
+    def _check_columns(self, location: str, schema: str) -> None:
+        """Spark would read a missing column as nulls, and the job would quietly find nothing."""
+        if location not in self._columns:
+            self._columns[location] = files.parquet_columns(self.spark, location)
+        declared = [field.split()[0] for field in schema.split(", ")]
+        if missing := [name for name in declared if name not in (self._columns[location] or declared)]:
+            raise ValueError(f"{location} lacks the columns {', '.join(missing)}")
+
     def _is_nested(self, location: str) -> bool:
         """Subfolders are plain parts of the table, unless they are named like partitions."""
         return not files.list_names(self.spark, location, "*=*")

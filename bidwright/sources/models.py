@@ -72,6 +72,15 @@ def spaced_line(name: str) -> Column:
     return F.concat_ws(" ", name, F.col("vec").cast("array<string>")).alias("line")
 
 
+def as_lines(typed: DataFrame) -> DataFrame:
+    """A stored vocabulary or table of catalogues as the lines that give it."""
+    if "word" in typed.columns:
+        return typed.select("line_no", spaced_line("word"))
+    with_commas = F.concat_ws(",", "pid", F.lit(""), F.col("vec").cast("array<string>"))
+    line = F.when(F.col("file_name") == CSV_CATALOGUE, with_commas).otherwise(spaced_line("pid"))
+    return typed.select("line_no", "file_name", line.alias("line"))
+
+
 def fits_a_line(name: str) -> Column:
     """Whether the column can be the first field of a space-separated line."""
     return F.col(name).rlike(r"\A[^ \t\r\n]+\z")

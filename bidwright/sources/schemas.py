@@ -21,6 +21,12 @@ TABLES = {
     "ad_texts": "ad_id bigint, pid string, ad_text string",
 }
 
+# The typed tables that the model loaders store, which serve as inputs too.
+TYPED_MODELS = {
+    "word_model": "line_no bigint, word string, vec array<double>",
+    "product_model": "line_no bigint, file_name string, pid string, vec array<double>",
+}
+
 ARCHIVED_TICK = "tick string, topic array<double>, uid string, weight string"
 
 # Members of the JSON payloads that come from outside.

@@ -1,5 +1,8 @@
 """Topics of keyed JSON messages: stored ones, which the jobs write exactly once, and Kafka's."""
 
+import time
+from collections import deque
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +28,7 @@ class StoredTopic(AppendTable):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, schemas.TOPIC)
+        self._published: deque[tuple[float, str]] = deque()
 
     def publish(self, rows: DataFrame, batch_id: int, payload: Column, arrived: Column) -> DataFrame:
         """Append one message per row and return them. A row's `msg_id` is passed on; without one it gets a hash."""
@@ -38,11 +42,20 @@ class StoredTopic(AppendTable):
         limit = {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
         return self.spark.readStream.load(self.path, "parquet", self.schema, recursiveFileLookup=True, **limit)
 
+    def retire(self, before: float) -> None:
+        """Remove the parts that this run published before that Unix time."""
+        while self._published and self._published[0][0] < before:
+            self._discard(self._published.popleft()[1])
+
+    def _commit(self, draft: str, name: str) -> None:
+        super()._commit(draft, name)
+        self._published.append((time.time(), name))
+
 
-def unpack(messages: DataFrame, schema: str) -> DataFrame:
-    """`msg_id`, `arrived` and the members of payloads that one of the jobs wrote."""
+def unpack(messages: DataFrame, schema: str, *also: str) -> DataFrame:
+    """`msg_id`, `arrived`, the members of payloads that one of the jobs wrote, and `also` those columns."""
     parsed = evaluate_once(messages, members=F.from_json("payload", schema, JSON_OPTIONS))
-    return parsed.select("msg_id", "arrived", "members.*")
+    return parsed.select("msg_id", "arrived", "members.*", *also)
 
 
 def kafka_address(location: str) -> tuple[dict[str, str], str]:

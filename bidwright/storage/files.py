@@ -1,5 +1,7 @@
 """The few file operations that tables need, on any file system that Hadoop knows."""
 
+import re
+from contextlib import closing
 from typing import Any
 from uuid import uuid4
 
@@ -41,14 +43,35 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.globStatus(location) or [])
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _open(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def parquet_columns(spark: SparkSession, pattern: str) -> set[str] | None:
+    """The columns of the first Parquet file at or under a path, partition columns included; else None."""
+    system, location = _open(spark, pattern)
+    for entry in system.globStatus(location) or []:
+        path = entry.getPath().toString()
+        if entry.isDirectory():
+            if found := parquet_columns(spark, re.sub(r"([][*?{}\\])", r"\\\1", path) + "/[!._]*"):
+                return found
+            continue
+        parquet = getattr(spark._jvm, "org.apache.parquet.hadoop")
+        source = parquet.util.HadoopInputFile.fromStatus(entry, spark._jsc.hadoopConfiguration())
+        with closing(parquet.ParquetFileReader.open(source)) as reader:
+            names = {field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()}
+        return names | set(re.findall(r"/([^/=]+)=", path))
+    return None
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file."""
     system, location = _open(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -66,9 +89,9 @@ class OwnFolders:
         self._spark = spark
         self._made: set[str] = set()
 
-    def temporary(self, parent: str) -> str:
+    def temporary(self, parent: str, prefix: str = "bidwright") -> str:
         """Create a new folder in `parent` that is removed when the application ends, if not before."""
-        path = f"{parent}/bidwright-{uuid4().hex}"
+        path = f"{parent}/{prefix}-{uuid4().hex}"
         system, location = _open(self._spark, path)
         system.mkdirs(location)
         system.deleteOnExit(location)
@@ -80,13 +103,15 @@ class OwnFolders:
         rename(self._spark, draft, path)
         self._made.add(path)
 
-    def discard(self, path: str) -> None:
-        """Remove `path` if this object made it. Folders of earlier runs stay."""
-        if path in self._made:
-            self._made.remove(path)
-            system, location = _open(self._spark, path)
-            system.delete(location, True)
-            system.cancelDeleteOnExit(location)
+    def discard(self, path: str) -> bool:
+        """Remove `path` if this object made it, and tell whether it did. Folders of earlier runs stay."""
+        if path not in self._made:
+            return False
+        self._made.remove(path)
+        system, location = _open(self._spark, path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+        return True
 
     def discard_all(self) -> None:
         """Remove every folder that this object made."""

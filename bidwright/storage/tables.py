@@ -41,13 +41,15 @@ class _Folder:
     def _write(self, rows: DataFrame, name: str) -> None:
         draft = files.draft_path(self.path)
         rows.select(*self.schema.names).write.save(draft, self._format, partitionBy=self._partition_by, **self._options)
+        self._commit(draft, name)
+
+    def _commit(self, draft: str, name: str) -> None:
         self._own.commit(draft, f"{self.path}/{name}")
         self._known = self._known or set(self._names())
         self._known.add(name)
 
     def _discard(self, name: str) -> None:
-        self._own.discard(f"{self.path}/{name}")
-        if self._known:
+        if self._own.discard(f"{self.path}/{name}") and self._known:
             self._known.discard(name)
 
     def _names(self) -> list[str]:
@@ -65,10 +67,13 @@ class AppendTable(_Folder):
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Store `rows` as part `number`, unless that part exists, and return the stored part."""
-        name = f"part{number:019d}"
-        if not files.exists(self.spark, f"{self.path}/{name}"):
-            self._write(rows, name)
-        return self._load([name])
+        if not self.has(number):
+            self._write(rows, _part_name(number))
+        return self._load([_part_name(number)])
+
+    def has(self, number: int) -> bool:
+        """Whether that part is stored."""
+        return files.exists(self.spark, f"{self.path}/{_part_name(number)}")
 
     def numbers(self) -> list[int]:
         """The numbers of the stored parts, ascending."""
@@ -80,13 +85,47 @@ class AppendTable(_Folder):
 
     def read_after(self, number: int) -> DataFrame:
         """The rows of the parts with a greater number. Other parts are not opened."""
-        return self._load([f"part{part:019d}" for part in self.numbers() if part > number])
+        return self._load([_part_name(part) for part in self.numbers() if part > number])
+
+
+class ExpiringTable(AppendTable):
+    """A table whose rows expire `ttl_seconds` after their `ts`. The present is the newest second that was added.
+
+    No part has a row later than its number, so expired parts are never opened, whichever run wrote them.
+    A run frees the space of its own. Those of earlier runs are listed by `expired_folders`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, ttl_seconds: int) -> None:
+        super().__init__(spark, path, schema)
+        self._ttl = ttl_seconds
+
+    def add(self, rows: DataFrame, present: int) -> None:
+        """Store rows that are newer than all stored ones, up to the second `present`, in one part per lifetime."""
+        draft = self._own.temporary(self.path, "_draft")
+        number = present - F.floor((present - F.unix_seconds("ts")) / self._ttl) * self._ttl
+        rows.select(*self.schema.names, number.alias("number")).write.parquet(f"{draft}/all", partitionBy="number")
+        for folder in files.list_names(self.spark, f"{draft}/all", "number=*"):
+            if not self.has(part := int(folder.removeprefix("number="))):
+                self._commit(f"{draft}/all/{folder}", _part_name(part))
+        self._own.discard(draft)
+        for name in self._expired():
+            self._discard(name)
+
+    def read(self) -> DataFrame:
+        """The rows that have not expired."""
+        horizon = self._horizon()
+        return self.read_after(horizon).where(F.col("ts") > F.timestamp_seconds(F.lit(horizon)))
+
+    def expired_folders(self) -> list[str]:
+        """The folders that hold only expired rows, for a retention policy to remove."""
+        return [f"{self.path}/{name}" for name in self._expired()]
 
-    def expire(self, number: int) -> None:
-        """Free the space of the parts up to `number` that this run wrote."""
-        for part in self.numbers():
-            if part <= number:
-                self._discard(f"part{part:019d}")
+    def _horizon(self) -> int:
+        return max(self.numbers(), default=0) - self._ttl
+
+    def _expired(self) -> list[str]:
+        horizon = self._horizon()
+        return [_part_name(part) for part in self.numbers() if part <= horizon]
 
 
 class SnapshotTable(_Folder):
@@ -184,6 +223,10 @@ class KeyedTable(SnapshotTable):
         return stored.join(keys, [F.col(name).eqNullSafe(F.col(f"new_{name}")) for name in self.key], how)
 
 
+def _part_name(number: int) -> str:
+    return f"part{number:019d}"
+
+
 def store(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None) -> DataFrame:
     """Replace the table at `path` by `rows` and return them as read back from it."""
     table = SnapshotTable(rows.sparkSession, path, rows.schema, file_format, partition_by)

@@ -1,6 +1,7 @@
 """Running counts over the tag topic, and the summary of the price quotes."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +11,18 @@ from bidwright.sources.decode import decode_quotes, decode_senders, explode_tags
 from bidwright.sources.inputs import Inputs, Locations
 from bidwright.storage.scratch import output_folder
 from bidwright.storage.tables import AppendTable, SnapshotTable
-from bidwright.streaming.replay import deliveries
-from bidwright.streaming.runner import FINAL, RunMode, StreamJob, per_batch
+from bidwright.streaming.runner import AUTO, RunMode, StreamJob
 
 
 def topic_counts_job(
-    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = FINAL
+    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = AUTO
 ) -> DataFrame:
     """Keep in the table `counts` how often each interest tag has been seen."""
     return _keep_counts(StreamJob(spark, out_dir, mode), Inputs(spark, data), "tag", explode_tags)
 
 
 def uid_char_counts_job(
-    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = FINAL
+    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = AUTO
 ) -> DataFrame:
     """Keep in the table `counts` how often each character occurs in user ids. Strange ones reveal malformed ids."""
 
@@ -33,7 +33,7 @@ def uid_char_counts_job(
 
 
 def count_user_messages(
-    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = FINAL, window_seconds: int = 30
+    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = AUTO, window_seconds: int = 30
 ) -> DataFrame:
     """Append to `user_counts` each user's number of tag ticks in a window that slides by one batch.
 
@@ -41,24 +41,24 @@ def count_user_messages(
     """
     job = StreamJob(spark, out_dir, mode)
     table = AppendTable(spark, job.path("user_counts"), "ts timestamp, uid string, cnt bigint")
-    senders = job.watermarked(decode_senders(Inputs(spark, data).stream("tag_ticks", mode.batch_limit)), "tag_ticks")
-    counts = per_batch(senders, window_seconds, ["uid"], F.count("*").alias("cnt"), slide=BATCH_SECONDS)
+    senders = job.watermarked(Inputs(spark, data).stream("tag_ticks", mode.batch_limit), decode_senders, "tag_ticks")
+    counts = job.per_batch(senders, window_seconds, ["uid"], F.count("*").alias("cnt"), slide=BATCH_SECONDS)
     job.writes(counts.withColumnRenamed("batch_end", "ts"), table.append).run()
     return table.read()
 
 
 def sliding_user_counts_job(
-    spark: SparkSession, data: Locations, out_dir: str | None = None, runs: int = 2
+    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = AUTO
 ) -> DataFrame:
-    """Replay the captured tag topic through `count_user_messages`, which stops with open windows between `runs`."""
-    out = output_folder(spark, out_dir)
-    for delivery in deliveries(Inputs(spark, data), "tag_ticks", out, runs):
-        counts = count_user_messages(spark, delivery.locations, out, delivery.mode)
-    return counts
+    """`count_user_messages` with a recovery drill: a final run stops with its last windows open, then resumes."""
+    mode, out = mode.writing_to(out_dir), output_folder(spark, out_dir)
+    if mode.final:
+        count_user_messages(spark, data, out, replace(mode, final=False))
+    return count_user_messages(spark, data, out, mode)
 
 
 def tick_summary_job(
-    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = FINAL, batch_seconds: int = 2
+    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = AUTO, batch_seconds: int = 2
 ) -> DataFrame:
     """Append to `summaries` each batch's number of quotes, mean price and total volume, ordered by source."""
     job = StreamJob(spark, out_dir, mode)
@@ -68,9 +68,9 @@ def tick_summary_job(
     def report(sources: DataFrame, batch_id: int) -> None:
         table.append(sources.withColumnRenamed("batch_end", "ts").orderBy("ts", "source"), batch_id)
 
-    quotes = job.watermarked(decode_quotes(Inputs(spark, data).stream("price_ticks", mode.batch_limit)), "price_ticks")
+    quotes = job.watermarked(Inputs(spark, data).stream("price_ticks", mode.batch_limit), decode_quotes, "price_ticks")
     summary = [F.count("*").alias("n_quotes"), F.avg("price").alias("avg_price"), F.sum("volume").alias("total_volume")]
-    job.writes(per_batch(quotes, batch_seconds, ["source"], *summary), report).run()
+    job.writes(job.per_batch(quotes, batch_seconds, ["source"], *summary), report).run()
     return table.read()
 
 

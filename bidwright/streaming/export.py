@@ -7,12 +7,10 @@ from bidwright.sources import archive, topics
 from bidwright.sources.decode import is_valid_tick
 from bidwright.sources.inputs import Inputs, Locations, locations_in
 from bidwright.storage import files
-from bidwright.storage.scratch import output_folder
-from bidwright.streaming.replay import deliveries
 from bidwright.streaming.runner import CATCH_UP, RunMode, StreamJob
 
 
-def archive_new_ticks(
+def archive_topic_job(
     spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = CATCH_UP
 ) -> DataFrame:
     """Copy the ticks that are not yet archived, valid or not, to `archive/vector_ticks`, and end.
@@ -37,14 +35,6 @@ def archive_new_ticks(
     )
 
 
-def archive_topic_job(spark: SparkSession, data: Locations, out_dir: str | None = None, runs: int = 3) -> DataFrame:
-    """Replay the captured vector topic into an archive, in `runs` separate runs of `archive_new_ticks`."""
-    out = output_folder(spark, out_dir)
-    for delivery in deliveries(Inputs(spark, data), "vector_ticks", out, runs):
-        folders = archive_new_ticks(spark, delivery.locations, out)
-    return folders
-
-
 def forward_to_kafka(spark: SparkSession, data: Locations, out_dir: str, mode: RunMode = CATCH_UP) -> None:
     """Send the stored topic at the location `topic` on to the `kafka://` location `target`, at least once.
 

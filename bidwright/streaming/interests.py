@@ -7,12 +7,13 @@ them into the stored table, which is their only state.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidwright.functions.times import HOUR, MINUTE, batch_end, seconds_between
+from bidwright.functions.times import HOUR, MINUTE, batch_end, seconds_between, shift_time
 from bidwright.functions.vectors import vector_mean
 from bidwright.operators.periods import bursts, join_sessions
+from bidwright.sources.decode import decode_ticks
 from bidwright.sources.inputs import Inputs, Locations
 from bidwright.storage.tables import KeyedTable
-from bidwright.streaming.runner import FINAL, RunMode, StreamJob, with_refusal
+from bidwright.streaming.runner import AUTO, RunMode, StreamJob, with_refusal
 
 SESSIONS = (
     "uid string, first_ts timestamp, last_ts timestamp, n_ticks bigint, pid string, score double, vec array<double>"
@@ -24,7 +25,7 @@ _HALF_LIVES_PER_STRETCH = 24
 
 
 def user_sessions_stream(
-    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = FINAL, gap_seconds: int = MINUTE
+    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = AUTO, gap_seconds: int = MINUTE
 ) -> DataFrame:
     """Keep in `sessions` each user's bursts of activity and the product that fits each best.
 
@@ -33,15 +34,23 @@ def user_sessions_stream(
     inputs, job = Inputs(spark, data), StreamJob(spark, out_dir, mode)
     catalogue, table = inputs.catalogue(), KeyedTable(spark, job.path("sessions"), SESSIONS, ["uid"])
 
-    def combine(pieces: DataFrame) -> DataFrame:
-        sessions = join_sessions(pieces, gap_seconds).withColumn("sum", F.col("vec"))
-        named = catalogue.best_items(sessions, ["uid", "first_ts"], 1, keep_unmatched=True)
-        return named.withColumnRenamed("sum", "vec")
-
     def merge(ticks: DataFrame, batch_id: int) -> None:
-        table.merge(bursts(ticks, gap_seconds), combine, batch_id)
-
-    job.writes(with_refusal(inputs.tick_stream(mode.batch_limit), "vector_ticks"), merge).run()
+        pieces = bursts(ticks, gap_seconds)
+        since, until = shift_time(F.min("first_ts"), -gap_seconds), shift_time(F.max("last_ts"), gap_seconds)
+        reach = pieces.groupBy("uid").agg(since.alias("since"), until.alias("until"))
+
+        def combine(rows: DataFrame) -> DataFrame:
+            """Only the sessions within reach of a user's new ticks are sorted and scored again."""
+            is_near = F.expr("(last_ts >= since AND first_ts <= until) IS TRUE")
+            placed = rows.join(reach, "uid", "left")
+            sessions = join_sessions(placed.where(is_near), gap_seconds).withColumn("sum", F.col("vec"))
+            named = catalogue.best_items(sessions, ["uid", "first_ts"], 1, keep_unmatched=True)
+            columns = table.schema.names
+            return named.withColumnRenamed("sum", "vec").select(columns).union(placed.where(~is_near).select(columns))
+
+        table.merge(pieces, combine, batch_id)
+
+    job.writes(_ticks(inputs, mode), merge).run()
     return table.read().drop("vec")
 
 
@@ -49,7 +58,7 @@ def decayed_interest_stream(
     spark: SparkSession,
     data: Locations,
     out_dir: str | None = None,
-    mode: RunMode = FINAL,
+    mode: RunMode = AUTO,
     half_life_seconds: int = HOUR,
 ) -> DataFrame:
     """Keep in `interests` each user's mean vector, in which a tick's weight halves every `half_life_seconds`.
@@ -75,10 +84,14 @@ def decayed_interest_stream(
         pieces = stretches.withColumn("weight", F.col("weight") / faded("last_ts", "stretch_end"))
         table.merge(pieces.drop("stretch_end"), combine, batch_id)
 
-    job.writes(with_refusal(Inputs(spark, data).tick_stream(mode.batch_limit), "vector_ticks"), merge).run()
+    job.writes(_ticks(Inputs(spark, data), mode), merge).run()
     return table.read().drop("weight")
 
 
+def _ticks(inputs: Inputs, mode: RunMode) -> DataFrame:
+    return with_refusal(decode_ticks(inputs.tick_stream(mode.batch_limit)), "vector_ticks")
+
+
 def _pool(pieces: DataFrame, *keys: str) -> DataFrame:
     """Combine pieces whose weights refer to the same moment."""
     return pieces.groupBy(*keys).agg(

@@ -13,7 +13,7 @@ from bidwright.sources.topics import unpack
 from bidwright.storage.scratch import output_folder
 from bidwright.storage.tables import AppendTable, KeyedTable
 from bidwright.streaming.bidding import auction_at_fixed_prices
-from bidwright.streaming.runner import FINAL, RunMode, StreamJob, run_in_order
+from bidwright.streaming.runner import AUTO, RunMode, StreamJob, run_in_order
 
 
 class Books:
@@ -27,12 +27,15 @@ class Books:
         self._refresh_balances()
 
     def land(self, winners: DataFrame) -> None:
-        """Append the winners that the ledger lacks. A winner is known by its event's `msg_id` and its time."""
-        first, last = winners.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).collect()[0]
-        same_time = F.col("ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        identity = ["msg_id", "ts"]
-        new = winners.dropDuplicates(identity).join(self.ledger.read_after(0).where(same_time), identity, "anti")
-        self.ledger.append(new, self.ledger.numbers()[-1] + 1)
+        """Append the winners that the ledger lacks. A winner is known by its event's `msg_id` and its time.
+
+        A part's number is at least its newest second, so only the parts that can hold a winner are opened.
+        """
+        second = F.unix_seconds("ts")
+        first, last = winners.agg(F.min(second), F.max(second)).collect()[0]
+        identity, recent = ["msg_id", "ts"], self.ledger.read_after(max(first - 1, 0))
+        new = winners.dropDuplicates(identity).join(recent.where(second.between(first, last)), identity, "anti")
+        self.ledger.append(new, max(self.ledger.numbers()[-1] + 1, last))
         self._refresh_balances()
 
     def _refresh_balances(self) -> None:
@@ -48,24 +51,24 @@ class Books:
 
 
 def land_winning_bids_job(
-    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = FINAL
+    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = AUTO
 ) -> DataFrame:
     """Auction the events and land each winner in a copy of the ledger once, however often it is published.
 
     The stage `auction` publishes; the stage `landing` reads that topic and keeps `ledger` and `balances`.
     Returns, per product, the ledger rows it started with, the rows added, and the cost of both.
     """
-    inputs, out = Inputs(spark, data), output_folder(spark, out_dir)
+    inputs, out, mode = Inputs(spark, data), output_folder(spark, out_dir), mode.writing_to(out_dir)
     auctioneer, lander = StreamJob(spark, f"{out}/auction", mode), StreamJob(spark, f"{out}/landing", mode)
     topic, books = auction_at_fixed_prices(auctioneer, inputs).topic, Books(lander, inputs.wins())
     published = unpack(topic.stream(mode.batch_limit), schemas.WINNER).withColumnRenamed("arrived", "landed")
-    lander.writes(published, lambda winners, _: books.land(winners))
+    lander.writes(published, lambda winners, _: books.land(winners)).takes_over(topic)
     run_in_order([auctioneer], [lander])
     return books.balances.read()
 
 
 def revenue_hourly_stream(
-    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = FINAL
+    spark: SparkSession, data: Locations, out_dir: str | None = None, mode: RunMode = AUTO
 ) -> DataFrame:
     """Keep wins and revenue per state and nearest hour live in `revenue`. Late wins correct their hour.
 

@@ -2,13 +2,15 @@
 
 A job's *batches* are clock-aligned intervals of the broker's `arrived` stamp, not Spark's micro-batches.
 They are event-time windows that a watermark closes, so the result is the same however the stream
-happens to be cut into micro-batches, stopped or resumed.
+happens to be cut into micro-batches, stopped or resumed. A row that is delivered after one of its batches
+was closed is kept in the quarantine as `late`.
 """
 
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 from itertools import chain
 
@@ -16,8 +18,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bidwright.functions.json import to_message
+from bidwright.functions.times import batch_end, floor_time
 from bidwright.session import cached, in_parallel, settings
 from bidwright.sources.decode import OK
+from bidwright.sources.topics import StoredTopic
 from bidwright.storage import files
 from bidwright.storage.scratch import output_folder, scratch_scope
 from bidwright.storage.tables import AppendTable
@@ -26,8 +31,8 @@ log = logging.getLogger(__name__)
 
 QUARANTINE = "feed string, msg_id bigint, arrived timestamp, verdict string, payload string"
 
-# Used unless the session says otherwise. State on disk can grow beyond the executors' memory, and a
-# micro-batch is cached too briefly for compression to pay.
+# Used unless the session says otherwise. State on disk can grow beyond the executors' memory, a micro-batch
+# is cached too briefly for compression to pay, and a topic's small folders are listed faster without a job.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,14 +40,21 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
 }
 
+LATE = "late"
+
+_TIME_MARK = "time_mark"
 _END_OF_INPUT = "end_of_input"
 _END_OF_TIME = "9999-01-01T00:00:00Z"
+_FAR_FUTURE_MILLIS = 7000 * 365 * 86_400_000
 _CLUSTER_PARTITIONS = 200
 
-# Running queries are checked this often, well before Spark's record of their last 100 micro-batches rolls over.
-_CHECK_SECONDS = 15
+# Between stages that keep running, a message stays this long after all its readers have passed it.
+RETENTION_SECONDS = 120
+
+_CHECK_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -50,12 +62,13 @@ class RunMode:
     """How a streaming job runs.
 
     final: the input is complete, so the last open batches are closed too. No run can add to it later.
+        Unless it is given, a run is final only if it has no `out_dir`, and so could never be resumed.
     every: keep running, looking for new input at this interval. By default a run takes what is there and ends.
     batch_limit: the most files, or Kafka records, to take in one micro-batch.
     disorder: how far a topic may deliver its rows out of arrival order. Results wait this long.
     """
 
-    final: bool = True
+    final: bool | None = None
     every: str | None = None
     batch_limit: int | None = None
     disorder: str = "2 seconds"
@@ -64,13 +77,18 @@ class RunMode:
         if self.final and self.every:
             raise ValueError("a job that keeps running cannot be final")
 
+    def writing_to(self, out_dir: str | None) -> "RunMode":
+        """This mode with `final` decided."""
+        return self if self.final is not None else replace(self, final=not (out_dir or self.every))
 
-FINAL = RunMode()
+
+AUTO = RunMode()
+FINAL = RunMode(final=True)
 CATCH_UP = RunMode(final=False)
 
 
-class OutOfOrderInput(RuntimeError):
-    """Rows were delivered after their batch had been closed, so the output lacks them."""
+class ClosedOutput(RuntimeError):
+    """There is new input for a folder that a final run has closed."""
 
 
 class StreamJob:
@@ -82,58 +100,108 @@ class StreamJob:
 
     def __init__(self, spark: SparkSession, out_dir: str | None, mode: RunMode) -> None:
         self.spark = spark
-        self.mode = mode
+        self.mode = mode.writing_to(out_dir)
         self.folder = output_folder(spark, out_dir)
         self._quarantine = AppendTable(spark, self.path("quarantine"), QUARANTINE)
         self._writer: DataStreamWriter | None = None
-        self._has_watermark = False
+        # A first run that takes all its input in one micro-batch can meet neither late rows nor silence.
+        is_resumed = files.exists(spark, self.path("checkpoint"))
+        self._is_one_go = self.mode.final and not self.mode.batch_limit and not is_resumed
+        self._feeds: dict[str, DataFrame] = {}
+        self._first_closing: Column | None = None
+        self.handed_over: list[StoredTopic] = []
 
     def path(self, name: str) -> str:
         """The location of one of the job's outputs."""
         return f"{self.folder}/{name}"
 
-    def watermarked(self, decoded: DataFrame, feed: str) -> DataFrame:
-        """`with_refusal`, plus a watermark on `arrived`.
+    def takes_over(self, topic: StoredTopic) -> None:
+        """Declare that the job reads another stage's topic, which need not keep what all such jobs have read."""
+        self.handed_over.append(topic)
+
+    def watermarked(
+        self, raw: DataFrame, decode: Callable[[DataFrame], DataFrame], feed: str, clock: DataFrame | None = None
+    ) -> DataFrame:
+        """The decoded rows `with_refusal`, and with a watermark on `arrived`.
 
         A watermark only moves with the data. So that a final run can close the last batches, a second
         source is read alongside, which is given one row at the end of time once the input is complete.
+        The `arrived` stamps of the stream `clock` move the watermark too, for a feed that may fall silent.
         """
-        self._has_watermark = True
+        self._feeds[feed] = raw
         files.make_folder(self.spark, self.path(_END_OF_INPUT))
-        end = self.spark.readStream.text(self.path(_END_OF_INPUT)).select(
-            F.col("value").cast("timestamp").alias("arrived"), F.lit(_END_OF_INPUT).alias("verdict")
-        )
-        rows = with_refusal(decoded.unionByName(end, allowMissingColumns=True), feed)
-        return rows.withWatermark("arrived", self.mode.disorder)
+        marks = self.spark.readStream.text(self.path(_END_OF_INPUT)).selectExpr("timestamp(value) AS arrived")
+        if clock is not None and not self._is_one_go:
+            marks = marks.union(clock.select(floor_time("arrived", 1)))
+        rows = decode(raw).unionByName(marks.withColumn("verdict", F.lit(_TIME_MARK)), allowMissingColumns=True)
+        return with_refusal(rows, feed).withWatermark("arrived", self.mode.disorder)
+
+    def per_batch(
+        self, rows: DataFrame, seconds: int, keys: Sequence[Column | str], *aggregates: Column, slide: int | None = None
+    ) -> DataFrame:
+        """Aggregate watermarked rows by `keys` within batches of `seconds`, each named by its `batch_end`.
+
+        With `slide`, a batch ends every so many seconds and batches overlap. Refused rows pass through as
+        groups of their own, so one query, which parses the input once, fills both output and quarantine.
+        """
+        slide = slide or seconds
+        self.closes_at(batch_end("arrived", slide))
+        window = F.window("arrived", f"{seconds} seconds", f"{slide} seconds")
+        grouped = rows.groupBy(window, "refusal", *keys).agg(*aggregates)
+        if slide != seconds:
+            grouped = grouped.where(f"refusal IS NULL OR window.end <= refusal.arrived + INTERVAL {slide} SECONDS")
+        return grouped.selectExpr("* EXCEPT (window)", "window.end AS batch_end")
+
+    def closes_at(self, time: Column) -> None:
+        """Say, in terms of a raw row, at which watermark the first of its groups closes."""
+        self._first_closing = time
 
     def writes(
-        self, rows: DataFrame, write: Callable[[DataFrame, int], object], output_mode: str = "append"
+        self,
+        rows: DataFrame,
+        write: Callable[[DataFrame, int], object],
+        output_mode: str = "append",
+        salvage: Callable[[DataFrame], DataFrame] | None = None,
     ) -> "StreamJob":
-        """Have `write` called with each micro-batch that has valid rows, and its id. It must bear repeating."""
+        """Have `write` called with each micro-batch that has valid rows, and its id. It must bear repeating.
+
+        `salvage` turns late rows, as the quarantine has them, into further rows for `write`.
+        """
+        echoes = [] if self._is_one_go else [self._echo(feed, raw) for feed, raw in self._feeds.items()]
 
-        def write_valid(batch: DataFrame, batch_id: int) -> None:
+        def write_valid(batch: DataFrame, batch_id: int, salvages: bool) -> None:
+            valid = batch.where("refusal IS NULL").drop("refusal")
+            if salvages:
+                late = batch.select("refusal.*").where(F.col("verdict") == LATE).drop("verdict")
+                valid = valid.unionByName(salvage(late), allowMissingColumns=True)
             with scratch_scope(self.spark):
-                write(batch.where("refusal IS NULL").drop("refusal"), batch_id)
+                write(valid, batch_id)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            if echoes:
+                is_late = F.unix_millis("closes") <= self._closed_through(batch_id)
+                batch = batch.where(F.isnull("closes") | is_late).drop("closes")
             with cached(batch):
                 tally = batch.selectExpr("refusal.feed", "refusal.verdict").groupBy("feed", "verdict").count().collect()
                 actions = []
-                if refusals := [row for row in tally if row.verdict not in (None, _END_OF_INPUT)]:
+                if refusals := [row for row in tally if row.verdict not in (None, _TIME_MARK)]:
                     actions.append(partial(self._set_aside, batch, batch_id, refusals))
-                if any(row.verdict is None for row in tally):
-                    actions.append(partial(write_valid, batch, batch_id))
+                salvages = salvage is not None and any(row.verdict == LATE for row in tally)
+                if salvages or any(row.verdict is None for row in tally):
+                    actions.append(partial(write_valid, batch, batch_id, salvages))
                 # Streams run without adaptive execution. What follows is batch work, which needs it for skew.
                 with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                     in_parallel(batch.sparkSession, *actions)
 
         if "refusal" not in rows.columns:
             rows = rows.withColumn("refusal", F.lit(None).cast(f"struct<{QUARANTINE}>"))
+        for echo in echoes:
+            rows = rows.unionByName(echo, allowMissingColumns=True)
         return self.writes_to(rows.writeStream.outputMode(output_mode).foreachBatch(handle))
 
     def writes_to(self, sink: DataStreamWriter) -> "StreamJob":
         """Use one of Spark's own sinks."""
-        self._writer = sink.option("checkpointLocation", self.path("checkpoint"))
+        self._writer = sink.queryName(self.folder).option("checkpointLocation", self.path("checkpoint"))
         return self
 
     def run(self) -> None:
@@ -153,11 +221,28 @@ class StreamJob:
 
     def end_input(self) -> None:
         """Declare the input complete. The next micro-batch closes all open batches."""
-        if self._has_watermark:
+        if self._feeds:
             files.publish_text(self.spark, self.path(_END_OF_INPUT), "mark.txt", _END_OF_TIME)
 
+    def _echo(self, feed: str, raw: DataFrame) -> DataFrame:
+        """Spark drops late rows without a trace. So each raw row also bypasses the state, to be kept if it was late."""
+        body = raw.drop("msg_id", "arrived").columns
+        text = next((F.col(name) for name in ("payload", "line") if name in body), None)
+        payload = to_message(**{name: name for name in body}) if text is None else text
+        rows = raw.withColumns({"closes": self._first_closing, "verdict": F.lit(LATE), "payload": payload})
+        return with_refusal(rows, feed).select("refusal", "closes")
+
+    def _closed_through(self, batch_id: int) -> int:
+        """The watermark, in milliseconds, up to which the micro-batch before this one closed all batches."""
+        if not batch_id:
+            return 0
+        entry = files.read_text(self.spark, self.path(f"checkpoint/offsets/{batch_id - 1}"))
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"]
+
     def _set_aside(self, batch: DataFrame, batch_id: int, counts: Sequence[Row]) -> None:
-        refused = batch.select("refusal.*").where(F.col("verdict") != _END_OF_INPUT)
+        if self._feeds and self._closed_through(batch_id) > _FAR_FUTURE_MILLIS:
+            raise ClosedOutput(f"a final run has closed {self.folder}; the new input was not taken")
+        refused = batch.select("refusal.*").where(F.col("verdict") != _TIME_MARK)
         self._quarantine.append(refused, batch_id)
         lines = [json.dumps({"batch_id": batch_id, **row.asDict()}) for row in counts]
         files.publish_text(self.spark, self.path("quarantine_counts"), f"batch{batch_id}.json", "\n".join(lines))
@@ -170,22 +255,6 @@ def with_refusal(decoded: DataFrame, feed: str) -> DataFrame:
     return decoded.selectExpr("* EXCEPT (verdict, payload)", refusal)
 
 
-def per_batch(
-    rows: DataFrame, seconds: int, keys: Sequence[Column | str], *aggregates: Column, slide: int | None = None
-) -> DataFrame:
-    """Aggregate watermarked rows by `keys` within batches of `seconds`, each named by its `batch_end`.
-
-    With `slide`, a batch ends every so many seconds and batches overlap. Refused rows pass through as
-    groups of their own, so one query, which parses the input once, fills both output and quarantine.
-    """
-    slide = slide or seconds
-    window = F.window("arrived", f"{seconds} seconds", f"{slide} seconds")
-    grouped = rows.groupBy(window, "refusal", *keys).agg(*aggregates)
-    if slide != seconds:
-        grouped = grouped.where(f"refusal IS NULL OR window.end <= refusal.arrived + INTERVAL {slide} SECONDS")
-    return grouped.selectExpr("* EXCEPT (window)", "window.end AS batch_end")
-
-
 def run_in_order(*waves: Sequence[StreamJob]) -> None:
     """Run jobs of one mode in which each wave feeds the next. If one job fails, the others are stopped.
 
@@ -203,24 +272,27 @@ def run_in_order(*waves: Sequence[StreamJob]) -> None:
 
 
 def _await_all(jobs: Sequence[StreamJob]) -> None:
-    running: list[StreamingQuery] = []
+    queries: list[StreamingQuery] = []
     try:
         for job in jobs:
-            running.append(job.start())
-        while running:
-            for query in list(running):
-                if query.awaitTermination(_CHECK_SECONDS / len(running)):
-                    running.remove(query)
-                _check_nothing_dropped(query)
+            queries.append(job.start())
+        running = queries
+        while running := [query for query in running if not query.awaitTermination(_CHECK_SECONDS / len(running))]:
+            if jobs[0].mode.every and not jobs[0].mode.batch_limit:
+                _retire_read_messages(jobs, queries)
     finally:
-        for query in running:
+        for query in queries:
             query.stop()
 
 
-def _check_nothing_dropped(query: StreamingQuery) -> None:
-    for progress in query.recentProgress:
-        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            raise OutOfOrderInput(
-                f"micro-batch {progress.batchId} held rows of batches that were already closed; "
-                "run again into a new folder, with a greater `disorder` or without an early final run"
-            )
+def _retire_read_messages(jobs: Sequence[StreamJob], queries: Sequence[StreamingQuery]) -> None:
+    """A reader lists its whole topic for each micro-batch, which would take ever longer if nothing left the topic."""
+    for topic in {topic for job in jobs for topic in job.handed_over}:
+        readers = [query for job, query in zip(jobs, queries) if topic in job.handed_over]
+        topic.retire(min(map(_read_through, readers)) - RETENTION_SECONDS)
+
+
+def _read_through(query: StreamingQuery) -> float:
+    """When the last finished micro-batch looked for input. The first of a run may be a repeat, which does not look."""
+    progress = query.recentProgress
+    return datetime.fromisoformat(progress[-1].timestamp).timestamp() if len(progress) > 1 else 0.0

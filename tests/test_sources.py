@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from bidwright.plans.accounting import accounting_job, incremental_accounting_merge, ledger_price_audit
 from bidwright.plans.feeds import archive_hour_scan, tweet_decode
-from bidwright.plans.model_files import load_word_model
+from bidwright.plans.model_files import load_product_models, load_word_model
 from bidwright.plans.profiles import profile_upsert
-from bidwright.plans.serving import revenue_series
+from bidwright.plans.serving import product_score_series, product_state_map, revenue_series
 from bidwright.plans.texts import ad_text_vectors
 from bidwright.plans.trends import regional_history_job
 from bidwright.session import settings, small_table
@@ -22,7 +22,7 @@ from bidwright.sources.models import CSV_CATALOGUE
 from bidwright.storage import files
 from bidwright.storage.scratch import materialize, scratch_scope
 from bidwright.storage.tables import AppendTable, KeyedTable, SnapshotTable
-from bidwright.streaming.export import archive_new_ticks
+from bidwright.streaming.export import archive_topic_job
 from tests.compare import assert_matches_statement, assert_same_rows, query
 from tests.tables import at, line, vec
 
@@ -141,8 +141,8 @@ def test_one_hour_is_read_without_the_others(spark, awkward, tmp_path):
 
 
 def test_streamed_archive_feeds_the_batch_jobs(spark, awkward, tmp_path):
-    archive_new_ticks(spark, awkward, str(tmp_path))
-    assert_matches_statement(archive_new_ticks(spark, awkward, str(tmp_path)), "archive_topic_job", awkward)
+    archive_topic_job(spark, awkward, str(tmp_path))
+    assert_matches_statement(archive_topic_job(spark, awkward, str(tmp_path)), "archive_topic_job", awkward)
     locations = {**locations_in(awkward), "vector_archive": f"{tmp_path}/archive/vector_ticks"}
     del locations["vector_ticks"]
     assert_matches_statement(archive_hour_scan(spark, locations), "archive_hour_scan", awkward)
@@ -188,3 +188,32 @@ def test_chart_points_are_json_oldest_first(spark, awkward, tmp_path):
     series = sorted(revenue_series(spark, awkward, str(tmp_path)).collect())
     text = "".join(path.read_text() for path in sorted(tmp_path.glob("revenue_points/*/*.json")))
     assert [json.loads(point) for point in text.splitlines()] == [{"time": t, "revenue": r} for t, r in series]
+
+
+def test_a_products_map_and_score_points(spark, awkward, tmp_path):
+    def points(name):
+        return [json.loads(text) for path in sorted(tmp_path.glob(f"{name}/*/*.json")) for text in path.open()]
+
+    counts = product_state_map(spark, awkward, str(tmp_path), product_no=1).where("product_no = 1").collect()
+    assert counts
+    assert_same_rows([(p["code"], p["value"]) for p in points("map_points")], [row[1:] for row in counts])
+    series = sorted(product_score_series(spark, awkward, str(tmp_path)).collect())
+    assert series and points("score_points") == [{"time": time, "score": score} for _, time, score in series]
+
+
+def test_typed_models_serve_as_inputs(spark, awkward, tmp_path):
+    for _ in range(2):
+        load_word_model(spark, awkward, str(tmp_path))
+    load_product_models(spark, awkward, str(tmp_path))
+    typed = Inputs(spark, {"word_model": f"{tmp_path}/vocabulary", "product_model": f"{tmp_path}/catalogues"})
+    for read in (Inputs.vocabulary, Inputs.products, lambda inputs: inputs.products(CSV_CATALOGUE)):
+        assert dict(read(typed).collect()) == dict(read(Inputs(spark, awkward)).collect()) != {}
+
+
+def test_a_table_without_the_declared_columns_is_refused(spark, awkward, tmp_path):
+    wrong = Inputs(spark, {"tweet_feed": f"{awkward}/price_ticks.parquet"})
+    for read in (wrong.table, wrong.stream):
+        with pytest.raises(ValueError, match="lacks the columns payload"):
+            read("tweet_feed")
+    small_table(spark, [("u", "qa")], "uid string, state string").write.parquet(f"{tmp_path}/p", partitionBy="state")
+    assert Inputs(spark, {"user_profiles": f"{tmp_path}/p"}).profiles().collect() == [("u", "qa")]

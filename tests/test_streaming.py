@@ -23,7 +23,7 @@ from bidwright.streaming.ledger import land_winning_bids_job, revenue_hourly_str
 from bidwright.streaming.messages import approx_frequent_words, vectorize_messages_job
 from bidwright.streaming.product_index import product_index_job
 from bidwright.streaming.releases import Releases
-from bidwright.streaming.runner import CATCH_UP, FINAL, OutOfOrderInput, RunMode
+from bidwright.streaming.runner import CATCH_UP, FINAL, RunMode
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_statement, assert_same_rows, query
 from tests.tables import add_rows, at, bid, line, message, vec, write_tables
@@ -121,14 +121,17 @@ def test_winners_published_again_are_not_landed_again(spark, awkward, tmp_path):
     assert_matches_statement(land_winning_bids_job(spark, awkward, str(tmp_path)), "land_winning_bids_job", awkward)
 
 
-def test_disorder_is_borne_or_reported(spark, awkward, tmp_path):
+def test_disorder_is_borne_or_set_aside(spark, awkward, tmp_path):
     folder, shuffled = write_tables(tmp_path / "in"), awkward_tables()["price_ticks"]
     for part in range(3):
         add_rows(folder, "price_ticks", shuffled[part::3])
     patient = RunMode(batch_limit=1, disorder="1 day")
     assert_matches_statement(tick_summary_job(spark, folder, mode=patient), "tick_summary_job", awkward)
-    with pytest.raises(OutOfOrderInput):
-        tick_summary_job(spark, folder, mode=RunMode(batch_limit=1))
+
+    summaries = tick_summary_job(spark, folder, str(tmp_path / "out"), RunMode(final=True, batch_limit=1))
+    quarantine = stored(spark, tmp_path / "out/quarantine")
+    assert not quarantine.where("verdict = 'late'").isEmpty()
+    assert sum(row.n_quotes for row in summaries.collect()) + quarantine.count() == len(shuffled)
 
 
 def test_refused_rows_are_set_aside_and_counted_once(spark, awkward, tmp_path):
@@ -161,14 +164,14 @@ def test_detector_reads_the_vectorizers_topic_and_reports_each_batch(spark, awkw
 
 def test_expired_index_rows_are_removed(spark, awkward, tmp_path):
     list(deliver_in_parts(tmp_path / "in", 3))
-    index = product_index_job(spark, str(tmp_path / "in"), str(tmp_path / "out"), RunMode(batch_limit=1))
+    index = product_index_job(spark, str(tmp_path / "in"), str(tmp_path / "out"), RunMode(final=True, batch_limit=1))
     assert_matches_statement(index, "product_index_job", awkward)
     assert stored(spark, tmp_path / "out/product_index").count() == index.count()
 
 
 def test_swap_never_mixes_models(spark, folder_of, tmp_path):
     folder = folder_of("sf0.001")
-    won = retrain_and_swap_model(spark, folder, str(tmp_path / "out")).collect()
+    won = retrain_and_swap_model(spark, folder, str(tmp_path / "out"), FINAL).collect()
     [release] = (tmp_path / "out/model_releases").glob("from*")
     swap = int(release.name.removeprefix("from"))
 
