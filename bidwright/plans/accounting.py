@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidwright.functions.numbers import total
@@ -114,38 +114,47 @@ def incremental_accounting_merge(
 ) -> DataFrame:
     """Keep `history1h` current by merging in the wins of each UTC landing date, oldest date first.
 
-    Late wins correct hours that are already stored. A date is the table's version, so a date that was
-    merged is never merged again and a stopped job goes on with the next one. While wins are still landing,
-    pass the last complete date as `through`.
+    Late wins correct hours that are already stored. The newest merged date may have been unfinished, so a
+    run starts by replacing that date's share. If the ledger has changed before that date, the history is
+    built anew. Dates after `through` are left for a later run.
     """
     inputs, out = Inputs(spark, data), output_folder(spark, out_dir)
-    key = ["pid", "state", "ts"]
-    history = KeyedTable(spark, f"{out}/history1h", f"{HISTORY}, n_runs int, last_run date", key)
-
-    def combine(rows: DataFrame) -> DataFrame:
-        sums = [F.sum("cnt").alias("cnt"), F.sum("cost").alias("cost"), F.sum("n_runs").cast("int").alias("n_runs")]
-        return rows.groupBy(*key).agg(*sums, F.max("last_run").alias("last_run"))
-
-    first_open_day = history.version() + 1 - date(1970, 1, 1).toordinal()
-    unmerged = inputs.wins().where(F.col("landed") >= F.timestamp_seconds(F.lit(first_open_day * DAY)))
+    schema = f"{HISTORY}, n_runs int, last_run date, settled_cnt bigint, settled_cost double"
+    history = KeyedTable(spark, f"{out}/history1h", schema, ["pid", "state", "ts"])
+    unmerged = inputs.wins()
+
+    open_day = history.read().agg(F.max("last_run")).first()[0]
+    if open_day:
+        is_settled = F.col("landed") < F.timestamp_seconds(F.unix_date(F.lit(open_day)).cast("long") * DAY)
+        if history.read().agg(F.sum(_before(open_day, "cnt"))).first()[0] == unmerged.where(is_settled).count():
+            unmerged = unmerged.where(~is_settled)
+        else:
+            history.replace(history.read().limit(0))
     if through:
         unmerged = unmerged.where(utc_date("landed") <= through)
     wins = with_state(unmerged, inputs.profiles())
     runs = materialize(charges(wins, "pid", "state", billing_hour(), utc_date("landed").alias("last_run")), "last_run")
     for (day,) in sorted(runs.select("last_run").distinct().collect()):
-        history.merge(runs.where(F.col("last_run") == day).withColumn("n_runs", F.lit(1)), combine, day.toordinal())
-    return history.read()
+        of_day = runs.where(F.col("last_run") == day).withColumnsRenamed({"cnt": "new_cnt", "cost": "new_cost"})
+        history.merge(of_day, partial(_with_day, day), history.version() + 1)
+    return history.read().drop("settled_cnt", "settled_cost")
 
 
 def replay_revenue_backfill(spark: SparkSession, data: Locations, out_dir: str | None = None) -> DataFrame:
     """Recompute the hourly history from raw messages and bids, placing both by their own time stamps.
 
-    This is the accurate check on the live system, which goes by arrival. Each hour with recomputed wins
-    replaces that hour in `history1h`; other hours stay.
+    This is the accurate check on the live system, which goes by arrival. Every hour that the messages cover
+    is replaced in `history1h`, even if it now has no wins; other hours stay.
     """
     inputs = Inputs(spark, data)
     history = KeyedTable(spark, f"{output_folder(spark, out_dir)}/history1h", HISTORY, ["ts"])
-    history.upsert(materialize(hourly_history(_replayed_wins(inputs, "ts"), inputs.profiles())))
+    recomputed = materialize(hourly_history(_replayed_wins(inputs, "ts"), inputs.profiles()))
+    if history.version() >= 0:
+        covered = inputs.messages().withColumn("ts", batch_end("ts")).select(billing_hour()).distinct()
+        unsold = materialize(covered.join(recomputed, "ts", "anti").join(history.read(), "ts", "semi"))
+        if not unsold.isEmpty():
+            history.replace(Lookup(unsold, "ts").join(history.read(), "anti"))
+    history.upsert(recomputed)
     return history.read()
 
 
@@ -166,6 +175,23 @@ def lateness_cost_report(spark: SparkSession, data: Locations) -> DataFrame:
     )
 
 
+def _before(day: date, amount: str) -> Column:
+    """What a stored row holds from the dates before `day`. It keeps apart, as settled, what preceded its last run."""
+    return F.when(F.col("last_run") == day, F.col(f"settled_{amount}")).otherwise(F.col(amount))
+
+
+def _with_day(day: date, rows: DataFrame) -> DataFrame:
+    """Stored rows with the new amounts of `day` in place of any that they had from that date."""
+    earlier_runs = F.col("n_runs") - (F.col("last_run") == day).cast("int")
+    return rows.groupBy("pid", "state", "ts").agg(
+        F.sum(F.coalesce("new_cnt", _before(day, "cnt"))).alias("cnt"),
+        F.sum(F.coalesce("new_cost", _before(day, "cost"))).alias("cost"),
+        F.sum(F.coalesce(earlier_runs, F.lit(1))).cast("int").alias("n_runs"),
+        F.max("last_run").alias("last_run"),
+        *(F.coalesce(F.sum(_before(day, name)), F.lit(0)).alias(f"settled_{name}") for name in ("cnt", "cost")),
+    )
+
+
 def _replayed_wins(inputs: Inputs, clock: str) -> DataFrame:
     """The wins that raw messages and bids lead to if both are put into batches by the column `clock`."""
 

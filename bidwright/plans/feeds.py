@@ -20,9 +20,9 @@ from bidwright.functions.times import (
     parse_time,
     seconds_between,
 )
-from bidwright.sources import archive, decode
+from bidwright.sources import archive, decode, schemas
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.sources.topics import message_key
+from bidwright.sources.topics import StoredTopic, unpack
 from bidwright.storage.scratch import output_folder, scratch_folder
 from bidwright.storage.tables import store
 
@@ -103,9 +103,14 @@ def archive_hour_scan(spark: SparkSession, data: Locations, hour: datetime | Non
 
 
 def winning_bids_publish(spark: SparkSession, data: Locations, out_dir: str | None = None) -> DataFrame:
-    """Replay the ledger to the stored topic `winning_bids` as keyed JSON. Returns each win with its message."""
-    wins = Inputs(spark, data).wins()
-    payload = to_message(pid="pid", uid="uid", price="price", ts="ts")
-    messages = wins.withColumn("payload", payload).withColumn("msg_key", message_key())
-    topic = store(messages.withColumnRenamed("landed", "arrived"), f"{output_folder(spark, out_dir)}/winning_bids")
-    return topic.select("pid", "uid", "price", "ts", "msg_key", "payload")
+    """Replay the ledger to the stored topic `winning_bids` as keyed JSON. Returns each win with its message.
+
+    A later run publishes only the wins that the topic does not have yet.
+    """
+    topic = StoredTopic(spark, f"{output_folder(spark, out_dir)}/winning_bids")
+    payload = to_message(pid="pid", uid="uid", price="price", ts="ts").alias("payload")
+    messages, parts = Inputs(spark, data).wins().select(payload, F.col("landed").alias("arrived")), topic.numbers()
+    if parts:
+        messages = messages.exceptAll(topic.read().select("payload", "arrived"))
+    topic.publish(messages, max(parts, default=-1) + 1, F.col("payload"), F.col("arrived"))
+    return unpack(topic.read(), schemas.WINNER, "msg_key", "payload").drop("msg_id", "arrived")
