@@ -62,9 +62,9 @@ class Catalogue:
         rule = PairRule(best=k, decimals=SCORE_DECIMALS, **options)
         if self._is_empty and rule.keep_unmatched:
             return rows.withColumn("place", F.lit(1)).to(pair_schema(rows, self._items, rule))
-        pairs = self._pairs(rows, rule)
         if self._shared:
-            return pairs
+            return self._pairs(rows, rule)
+        pairs = self.above(rows, rule.above) if options.keys() == {"above"} else self._pairs(rows, rule)
         return top_per_group(pairs, keys, [by_score(), self._id], k).where("score IS NOT NULL OR place = 1")
 
     def best_rows(self, rows: DataFrame, k: int) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from bidwright.functions.vectors import DIMENSIONS, vector_sum
+from bidwright.functions.vectors import DIMENSIONS, divided, is_nonzero, norm, vector_sum
 from bidwright.operators.joins import Lookup
 from bidwright.operators.kernels import as_matrix, as_vectors, gather, word_sums
+from bidwright.storage.scratch import materialize
 
 
 class Vocabulary:
@@ -29,14 +30,16 @@ class Vocabulary:
     def embed_each(self, texts: DataFrame) -> DataFrame:
         """Replace each row's `words` by the sum `vec` of the known ones, maybe zero, and their number `n_words`.
 
-        With a vocabulary that can be broadcast, this needs no shuffle. With a larger one it is a join, after
-        which rows that are equal in all other columns come out as one, with their sums added.
+        With a vocabulary that can be broadcast, this needs no shuffle. With a larger one it is a join, for
+        which the rows are first stored with a number, so that equal ones stay apart.
         """
         others = texts.drop("words")
         if not self._lookup.is_small:
-            occurrences = self._lookup.join(texts.withColumn("word", F.explode_outer("words")), "left")
+            numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+            occurrences = self._lookup.join(numbered.withColumn("word", F.explode_outer("words")), "left")
             vec = F.when(F.count("vec") > 0, vector_sum()).otherwise(F.array_repeat(F.lit(0.0), DIMENSIONS))
-            return occurrences.groupBy(*others.columns).agg(vec.alias("vec"), F.count("vec").alias("n_words"))
+            by_row = occurrences.groupBy("row", *others.columns)
+            return by_row.agg(vec.alias("vec"), F.count("vec").alias("n_words")).drop("row")
         shared = self._shared
 
         def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,3 +71,9 @@ def describe_products(ads: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def sum_per(ticks: DataFrame, *keys: Column | str) -> DataFrame:
     """The sum `vec` of the vectors in each group of `keys`."""
     return ticks.groupBy(*keys).agg(vector_sum().alias("vec"))
+
+
+def directions(rows: DataFrame) -> DataFrame:
+    """The rows whose `vec` is not zero, with it scaled to length 1."""
+    measured = rows.where(is_nonzero()).withColumn("length", norm())
+    return measured.withColumn("vec", divided("vec", "length")).drop("length")

@@ -1,15 +1,14 @@
 """Auctions under a frequency cap: a product that won for a user sits out that user's next auctions for a while."""
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidwright.functions.times import MICROS, floor_time, shift_time
-from bidwright.operators.auction import auction_order
-from bidwright.operators.joins import Lookup, hot_keys
+from bidwright.operators.joins import Lookup, hot_keys, with_shards
+from bidwright.operators.kernels import first_unblocked
 from bidwright.operators.ranking import top_per_group
 from bidwright.storage.scratch import materialize
 
@@ -19,39 +18,45 @@ COLUMNS = ["msg_id", "uid", "arrived", "pid", "bid_price"]
 def capped_winners(entrants: DataFrame, earlier_wins: DataFrame, cap_seconds: int) -> DataFrame:
     """The winners among `entrants`, given the wins of the `cap_seconds` before them.
 
-    Each auction depends on the user's earlier ones, so a user's entrants are replayed in order, in one
-    streaming pass that remembers one time per product. Users with too many entrants for one task
+    Each auction depends on the user's earlier ones, so those that a block can touch are replayed in order,
+    in one streaming pass that remembers one time per product. Users with too many entrants for one task
     are first thinned, in parallel, to the entrants that can still win.
     """
     hot = hot_keys(entrants, ["uid"])
-    if not hot:
+    if hot is None:
         return _replay(entrants, earlier_wins, cap_seconds)
-    is_hot = F.xxhash64("uid").isin(list(hot))
+    entrants, earlier_wins = (with_shards(rows, ["uid"], hot) for rows in (entrants, earlier_wins))
+    is_hot = F.col("n_shards") > 1
     ordinary = _replay(entrants.where(~is_hot), earlier_wins.where(~is_hot), cap_seconds)
-    periods = _replay_thinned(entrants.where(is_hot), earlier_wins.where(is_hot), cap_seconds)
+    periods = _replay_thinned(entrants.where(is_hot), earlier_wins.where(is_hot).select(COLUMNS), cap_seconds)
     return reduce(DataFrame.union, periods, ordinary)
 
 
 def _replay(entrants: DataFrame, earlier_wins: DataFrame, cap_seconds: int) -> DataFrame:
-    """Earlier wins take part as auctions with a single entrant, which restores their blocks."""
-    cap = cap_seconds * MICROS
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        user, decided, free_at = None, None, {}
-        for batch in batches:
-            wins = []
-            columns = (batch["uid"], batch["msg_id"], batch["arrived"].cast(pa.int64()), batch["pid"])
-            for uid, msg_id, now, pid in zip(*(column.to_pylist() for column in columns)):
-                if uid != user:
-                    user, decided, free_at = uid, None, {}
-                wins.append(msg_id != decided and free_at.get(pid, now) <= now)
-                if wins[-1]:
-                    decided, free_at[pid] = msg_id, now + cap
-            yield batch.filter(pa.array(wins))
+    """Earlier wins take part as auctions with a single entrant, which restores their blocks.
 
+    An entrant can be blocked only if its product entered for the same user within the cap before. So the
+    first one that did not is an auction's last resort, and an auction is settled without a replay if its best
+    entrant has no such neighbour on either side.
+    """
+    cap = cap_seconds * MICROS
     rows = entrants.select(*COLUMNS, "rank_value").unionByName(earlier_wins.select(*COLUMNS), allowMissingColumns=True)
-    in_order = rows.repartition("uid").sortWithinPartitions("uid", "arrived", "msg_id", *auction_order())
-    return in_order.mapInArrow(decide, rows.schema).where(F.isnotnull("rank_value")).select(*COLUMNS)
+    now, same_product = F.unix_micros("arrived"), Window.partitionBy("uid", "pid").orderBy("arrived", "msg_id")
+    entrant = F.struct(
+        (-F.col("rank_value")).alias("order"),
+        "pid",
+        "bid_price",
+        F.coalesce(now - F.lag(now).over(same_product) >= cap, F.lit(True)).alias("is_free"),
+        F.coalesce(F.lead(now).over(same_product) - now < cap, F.lit(False)).alias("may_block"),
+    )
+    by_auction = rows.repartition("uid").withColumn("entrant", entrant).groupBy("uid", "arrived", "msg_id")
+    auctions = by_auction.agg(F.sort_array(F.collect_list("entrant")).alias("ranking"))
+    is_settled = F.expr("ranking[0].is_free AND NOT ranking[0].may_block")
+    hopeful = F.expr("slice(ranking, 1, int(array_position(array_append(ranking.is_free, true), true)))")
+    contested = auctions.where(~is_settled).withColumn("ranking", hopeful).sortWithinPartitions(auctions.columns[:3])
+    decided = contested.mapInArrow(partial(first_unblocked, cap), contested.schema).union(auctions.where(is_settled))
+    won = decided.withColumn("winner", F.col("ranking")[0]).where("winner.order IS NOT NULL")
+    return won.select("msg_id", "uid", "arrived", "winner.pid", "winner.bid_price")
 
 
 def _replay_thinned(entrants: DataFrame, earlier_wins: DataFrame, cap_seconds: int) -> Iterator[DataFrame]:

@@ -1,19 +1,18 @@
 """Joins that hold up when one key has a large share of all rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from bidwright.storage.scratch import materialize
+
 BROADCAST_BYTES = 64 << 20
 
-# A key is split once it has more rows than this. Only the hottest keys are tracked: any other one
-# holds less than 1/256 of the rows, which adaptive execution handles.
+# A key is split once it has more rows than this.
 ROWS_PER_SHARD = 2_000_000
-_TRACKED_KEYS = 256
 _SAMPLED_ROWS_PER_SHARD = 1000
 
 
@@ -52,29 +51,39 @@ def may_broadcast(n_bytes: int) -> bool:
     return n_bytes <= BROADCAST_BYTES
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """How many shards each overfull key needs, by the key's hash. A sample is enough to tell."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The `n_shards` that each overfull key needs, by its `key_hash`; None if no key is. A sample is enough to tell.
+
+    The table has at most one row per `ROWS_PER_SHARD` rows, and is marked for broadcast if its size allows.
+    """
     fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / ROWS_PER_SHARD)
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    shard = ROWS_PER_SHARD * fraction
-    hottest = sampled.where(F.col("count") > shard).orderBy(F.desc("count")).limit(_TRACKED_KEYS)
-    return {key_hash: ceil(count / shard) for key_hash, count in hottest.collect()}
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    n_shards = F.ceil(F.col("count") / (ROWS_PER_SHARD * fraction)).cast("int").alias("n_shards")
+    hot = materialize(sampled.select("key_hash", n_shards).where("n_shards > 1"))
+    if not (n_bytes := measured_bytes(hot)):
+        return None
+    return F.broadcast(hot) if may_broadcast(n_bytes) else hot
+
+
+def with_shards(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add the `n_shards` of each row's key, which is 1 unless `hot` lists it."""
+    listed = rows.withColumn("key_hash", F.xxhash64(*keys)).join(hot, "key_hash", "left")
+    return listed.select(*rows.columns, F.coalesce("n_shards", F.lit(1)).alias("n_shards"))
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], shards: Mapping[int, int], how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str = "inner"
 ) -> DataFrame:
-    """Join with the rows of each hot key dealt over its `shards`, and its table row copied to each.
+    """Join with the rows of each `hot` key dealt over its shards, and its table row copied to each.
 
     The salt is the row's input partition: it separates identical rows and is the same when a task is retried.
     """
-    if not shards:
+    if hot is None:
         return rows.join(table, list(keys), how)
-    by_hash = F.map_from_arrays(F.lit(list(shards)).cast("array<bigint>"), F.lit(list(shards.values())))
-    n_shards = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
-    dealt = rows.withColumn("salt", F.spark_partition_id() % n_shards)
-    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+    dealt = with_shards(rows.withColumn("salt", F.spark_partition_id()), keys, hot)
+    dealt = dealt.withColumn("salt", F.col("salt") % F.col("n_shards")).drop("n_shards")
+    copied = with_shards(table, keys, hot).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+    return dealt.join(copied.drop("n_shards"), [*keys, "salt"], how).drop("salt")
 
 
 def _bytes_of(field: StructField) -> str:

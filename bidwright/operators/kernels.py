@@ -142,23 +142,29 @@ def word_sums(texts: pa.Array, words: pa.Array, vectors: np.ndarray) -> tuple[np
     return np.stack(sums, axis=1, dtype=float), np.bincount(text, minlength=len(texts))
 
 
-def shared_counts(left: pa.Array, right: pa.Array, chunk: int = 4096) -> np.ndarray:
-    """How many values each list of distinct values in `left` has in common with each in `right`."""
-    shared = np.zeros((len(left), len(right)), np.float32)
-    common = pa.array(np.intersect1d(pc.list_flatten(left), pc.list_flatten(right)))
-    sides = []
-    for lists in (left, right):
-        owner, value = _listed(lists, common)
-        order = np.argsort(value)
-        sides.append((len(lists), owner[order], value[order]))
-    for start in range(0, len(common), chunk):
-        marks = []
-        for n_lists, owner, value in sides:
-            within = slice(*np.searchsorted(value, [start, start + chunk]))
-            marks.append(np.zeros((n_lists, chunk), np.float32))
-            marks[-1][owner[within], value[within] - start] = 1
-        shared += marks[0] @ marks[1].T
-    return shared.astype(np.int64)
+def first_unblocked(cap: int, auctions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each `ranking` down to its first product that has not won for the user within `cap` microseconds.
+
+    The auctions come by `uid` and in order. Those in which every product is blocked are dropped.
+    """
+    user, free_at = None, {}
+    for batch in auctions:
+        entrants, places = batch["ranking"].values, batch["ranking"].offsets.to_numpy().tolist()
+        users, times, products = batch["uid"], batch["arrived"].cast(pa.int64()), entrants.field("pid")
+        users, times, products = (np.asarray(column).tolist() for column in (users, times, products))
+        chosen = []
+        for uid, now, start, end in zip(users, times, places, places[1:]):
+            if uid != user:
+                user, free_at = uid, {}
+            for place in range(start, end):
+                if free_at.get(products[place], now) <= now:
+                    free_at[products[place]] = now + cap
+                    chosen.append(place)
+                    break
+        if chosen:
+            winners = pa.ListArray.from_arrays(np.arange(len(chosen) + 1, dtype=np.int32), entrants.take(chosen))
+            sold = batch.drop_columns("ranking").take(np.searchsorted(places, chosen, "right") - 1)
+            yield sold.append_column("ranking", winners)
 
 
 def component_minima(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:

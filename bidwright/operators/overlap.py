@@ -1,49 +1,56 @@
 """Estimating how much large sets overlap, from their smallest hashes (Beyer et al., 2007)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from bidwright.operators.kernels import shared_counts
+from bidwright.operators.joins import Lookup
 from bidwright.operators.ranking import GROUP_LIMIT_SETTING, top_per_group
-from bidwright.operators.tiles import compare_in_tiles
 from bidwright.session import settings
 from bidwright.storage.scratch import materialize
 
 # A sketch is a set's 4096 smallest hashes. Near a share of 0.1 its standard error is below 0.005.
 SKETCH_SIZE = 4096
-SKETCHES_PER_TILE = 512
 
 _GREATEST_HASH = 2**63 - 1
 
+# Keeps rounding from ruling out a pair that lies exactly at the bound.
+_SLACK = 1e-9
+
 
 def overlapping_sets(memberships: DataFrame, min_share: float) -> DataFrame:
     """Pairs `name_a` < `name_b` of sets whose intersection is at least `min_share` of their union, and that `share`.
 
     `memberships` has `name` and `member` and may repeat. Sets that fit into a sketch are compared exactly.
-    Once the sketches are made, the work no longer depends on the number of members, and a member of
-    many sets never turns into pairs of rows.
+    Once the sketches are made, the work no longer depends on the number of members.
     """
     hashes = memberships.select("name", F.xxhash64("member").alias("hash")).distinct()
     # A sketch holds every hash of its set up to its `horizon`.
     horizon = F.when(F.count("*") == SKETCH_SIZE, F.max("hash")).otherwise(_GREATEST_HASH)
-    sketch = [F.sort_array(F.collect_list("hash")).alias("hashes"), horizon.alias("horizon"), F.lit(0).alias("cell")]
+    sketch = [F.sort_array(F.collect_list("hash")).alias("hashes"), horizon.alias("horizon")]
     with settings(memberships.sparkSession, {GROUP_LIMIT_SETTING: str(SKETCH_SIZE)}):
         sketches = materialize(top_per_group(hashes, ["name"], ["hash"], SKETCH_SIZE).groupBy("name").agg(*sketch))
+    pairs = candidate_pairs(sketches, min_share)
+    for side in "ab":
+        pairs = Lookup(sketches.toDF(*(f"{name}_{side}" for name in sketches.columns)), f"name_{side}").join(pairs)
+    shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
+    both_see = F.filter(F.array_union("hashes_a", "hashes_b"), lambda value: value <= F.least("horizon_a", "horizon_b"))
+    shares = pairs.select("name_a", "name_b", (shared / F.size(both_see)).alias("share"))
+    return shares.where(F.col("share") >= min_share)
 
-    def visible(these: pa.RecordBatch, those: pa.RecordBatch) -> np.ndarray:
-        horizons = those["horizon"].to_numpy()
-        return np.array([np.searchsorted(sketch.values.to_numpy(), horizons, "right") for sketch in these["hashes"]])
 
-    def compare(left: pa.RecordBatch, right: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        shared = shared_counts(left["hashes"], right["hashes"])
-        shares = shared / (visible(left, right) + visible(right, left).T - shared)
-        i, j = np.nonzero(shares >= min_share)
-        yield pa.record_batch({"name_a": left["name"].take(i), "name_b": right["name"].take(j), "share": shares[i, j]})
+def candidate_pairs(sketches: DataFrame, min_share: float) -> DataFrame:
+    """The pairs `name_a` < `name_b` whose sketches may reach `min_share`. Sets with no common member never meet.
 
-    schema = StructType.fromDDL("name_a string, name_b string, share double")
-    return compare_in_tiles(sketches, sketches, compare, schema, SKETCHES_PER_TILE).where("name_a < name_b")
+    Such a pair shares that part of either sketch. So each sketch can leave out its commonest hashes, up to
+    half that part, and still be found: a member of nearly all sets does not pair them all up.
+    """
+    entries = sketches.select("name", F.size("hashes").alias("size"), F.explode("hashes").alias("hash"))
+    shared = Lookup(materialize(entries.groupBy("hash").count().where("count > 1")), "hash").join(entries)
+    commonness = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "hash"))
+    spare = F.floor(F.ceil(F.col("size") * min_share - _SLACK) / 2)
+    ranked = shared.withColumns({"place": commonness, "spare": spare})
+    kept = materialize(ranked.where("place > spare").select("hash", F.struct("name", "size", "spare").alias("set")))
+    meetings = kept.toDF("hash", "a").join(kept.toDF("hash", "b"), "hash").where("a.name < b.name")
+    at_most = F.col("count") + F.greatest("a.spare", "b.spare")
+    hopeful = meetings.groupBy("a", "b").count().where(at_most >= F.greatest("a.size", "b.size") * min_share - _SLACK)
+    return hopeful.selectExpr("a.name AS name_a", "b.name AS name_b")

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.functions.vectors import is_nonzero
-from bidwright.operators.cells import Cells
-from bidwright.operators.communities import MAX_GROUPS, find_communities
+from bidwright.operators.communities import find_communities
 from bidwright.operators.embedding import sum_per
 from bidwright.operators.graph import DAMPING, Arcs, both_ways, connected_components, iterate
 from bidwright.operators.joins import Lookup
-from bidwright.operators.neighbours import nearest_neighbours, similar_pairs, with_taste
+from bidwright.operators.neighbours import close_neighbours, nearest_neighbours, similar_pairs, with_taste
 from bidwright.sources.inputs import Inputs, Locations
 from bidwright.storage.scratch import materialize, output_folder
 from bidwright.storage.tables import store
@@ -65,10 +64,8 @@ def consumer_influence_rank(
 def consumer_communities(spark: SparkSession, data: Locations, k: int = 10) -> DataFrame:
     """Broad communities in the network that links each user to their `k` closest neighbours in taste."""
     users = preferences(Inputs(spark, data))
-    links = nearest_neighbours(users, k).select("uid", "other_uid")
-    arcs = materialize(both_ways(links, "uid", "other_uid").distinct())
-    regions = Cells(users, MAX_GROUPS).assign(users)
-    labels = find_communities(arcs, regions.selectExpr("uid AS node", "cell AS label"))
+    arcs = materialize(both_ways(close_neighbours(users, k), "uid", "other_uid").distinct())
+    labels = find_communities(arcs, users.selectExpr("uid AS node"))
     return _name_groups(labels.withColumnRenamed("node", "uid"), "community")
 
 

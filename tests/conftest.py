@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from bidwright.operators import catalogue, graph, joins, overlap, tiles
+from bidwright.operators import catalogue, graph, joins, tiles
 from bidwright.session import get_session
 from bidwright.storage.tables import KeyedTable
 from tests.awkward import awkward_tables
@@ -52,7 +52,6 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 25)
     monkeypatch.setattr(catalogue, "BROADCAST_ITEMS", 0)
     monkeypatch.setattr(tiles, "TILE_ROWS", 8)
-    monkeypatch.setattr(overlap, "SKETCHES_PER_TILE", 4)
     monkeypatch.setattr(graph, "LINKS_PER_CONTRACTION", 1)
     monkeypatch.setattr(KeyedTable, "REWRITE_BYTES", 0)
     monkeypatch.setattr(KeyedTable, "MAX_CHANGE_SETS", 2)

@@ -1,20 +1,21 @@
 """The shared operators against brute force, on both their broadcast and their shuffle paths."""
 
-from itertools import groupby
+from itertools import groupby, permutations
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bidwright.operators import joins, overlap
+from bidwright.operators import joins, neighbours, overlap
 from bidwright.operators.as_of import as_of_join
 from bidwright.operators.auction import winners
 from bidwright.operators.catalogue import Catalogue
+from bidwright.operators.communities import find_communities
 from bidwright.operators.embedding import Vocabulary
 from bidwright.operators.graph import Arcs, connected_components
 from bidwright.operators.joins import Lookup
-from bidwright.operators.neighbours import nearest_neighbours, similar_pairs
+from bidwright.operators.neighbours import close_neighbours, nearest_neighbours, nested_candidates, similar_pairs
 from bidwright.operators.periods import price_periods
 from bidwright.operators.ranking import number_rows, top_per_group
 from bidwright.session import settings, small_table
@@ -59,6 +60,7 @@ def test_catalogue(spark, crowd, either_size):
     per_user = [(uid, *best) for uid in users for best in ranked({pid: score[uid, pid] for pid in products}, 3)]
     best_items = catalogue.best_items(rows, ["uid"], 3, keep_unmatched=True)
     assert_same_rows(best_items.collect(), [*per_user, ("nobody", None, None, 1)])
+    assert_same_rows(catalogue.best_items(rows, ["uid"], 3, above=0.9).collect(), [r for r in per_user if r[2] > 0.9])
     per_product = [(pid, *best) for pid in products for best in ranked({uid: score[uid, pid] for uid in users}, 5)]
     assert_same_rows(catalogue.best_rows(rows, 5).collect(), per_product)
 
@@ -81,6 +83,27 @@ def test_nearest_neighbours_are_exact(spark, crowd, either_size):
     assert_same_rows(nearest_neighbours(vectors(spark, "uid", crowd), 10).collect(), expected)
 
 
+def test_nested_cells_bound_the_search_and_find_most_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_RESIDENTS", 40)
+    rng = np.random.default_rng(0)
+    points = rng.normal(size=(12, 10))[rng.integers(12, size=1500)] + rng.normal(scale=0.2, size=(1500, 10))
+    points[:500] = points[0]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    users = vectors(spark, "uid", {f"{n:04d}": point.tolist() for n, point in enumerate(points)})
+    assert nested_candidates(users, 5, 6).groupBy("uid").count().agg(F.max("count")).first()[0] <= 7 * 40
+    cosines = points @ points.T
+    fifth = np.sort(cosines)[:, -6]
+    found = [(int(a), int(b)) for a, b in close_neighbours(users, 5).collect()]
+    assert len(set(found)) == 5 * 1500 and np.mean([cosines[pair] > fifth[pair[0]] - 1e-9 for pair in found]) > 0.9
+
+
+def test_any_number_of_communities_is_found(spark):
+    rows = [(f"{clique}:{a}", f"{clique}:{b}") for clique in range(300) for a, b in permutations(range(5), 2)]
+    arcs = small_table(spark, rows, "src string, dst string")
+    labels = find_communities(arcs, arcs.selectExpr("src AS node").distinct()).collect()
+    assert len({label for _, label in labels}) == len({(node.split(":")[0], label) for node, label in labels}) == 300
+
+
 def test_components_follow_long_chains(spark, either_size):
     chain = [(f"a{n:03d}", f"a{n + 1:03d}") for n in range(60)]
     star = [(f"b{n:03d}", "b999") for n in range(40)]
@@ -104,6 +127,7 @@ def test_every_known_word_counts(spark, either_size):
     known = [(1, vec(2, 2), 3), (3, vec(1), 1)]
     assert_same_rows(vocabulary.embed(texts, ["id"]).collect(), known)
     assert_same_rows(vocabulary.embed_each(texts).collect(), known + [(n, vec(), 0) for n in (2, 4, 5)])
+    assert vocabulary.embed_each(texts.withColumn("id", F.lit(0))).count() == len(rows)
 
 
 def test_auction_rule(spark):
@@ -151,6 +175,12 @@ def test_unbroadcast_lookup_spreads_a_hot_key(spark, monkeypatch, how):
     assert max(sizes) < 30_000
 
 
+def test_every_overfull_key_is_split(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 10)
+    hot = joins.hot_keys(spark.range(30_000).selectExpr("if(id < 25000, id % 1000, id) AS key"), ["key"])
+    assert hot.groupBy("n_shards").count().collect() == [(3, 1000)]
+
+
 def test_numbering_spans_partitions_and_copies(spark):
     rows = spark.range(0, 9000, 1, 6).selectExpr("if(id % 3 = 0, 4000, id) AS value")
     with settings(spark, NO_REPLANNING):
@@ -171,3 +201,9 @@ def test_overlap_of_sets_larger_than_a_sketch(spark):
     found = overlap.overlapping_sets(sets.selectExpr("name", "explode(sequence(low, high - 1)) AS member"), 0.07)
     shares = {row[:2]: row.share for row in found.collect()}
     assert shares == pytest.approx({("a", "b"): 0.2, ("a", "d"): 0.15}, abs=0.02)
+
+
+def test_sets_that_share_only_a_ubiquitous_member_are_never_compared(spark):
+    sets = [(f"s{n:03d}", [-1, *range(100 * n, 100 * n + 50)]) for n in range(200)] + [("twin", [-1, *range(40, 90)])]
+    sketches = small_table(spark, sets, "name string, hashes array<bigint>")
+    assert overlap.candidate_pairs(sketches, 0.07).collect() == [("s000", "twin")]
