@@ -1,6 +1,6 @@
 """Replays of the recorded ad events at the stored prices: who lost and why, and what other rules would change."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bidwright.functions.numbers import total
@@ -103,6 +103,44 @@ def reserve_price_sweep(spark: SparkSession, data: Locations, step: float = 1.0,
     )
 
 
+def bid_landscape(spark: SparkSession, data: Locations, highest_bid: int = 64) -> DataFrame:
+    """The ads, users and cost that each whole bid up to `highest_bid` would bring a product, if its rivals' stay.
+
+    One pass covers all trial bids: it finds the lowest that wins each auction, and every higher one wins too.
+    """
+    offer = F.when(rank_value() > 0, F.struct(rank_value().alias("value"), "pid"))
+    whole = _in_auction().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    best, second = (F.nth_value(offer, place).over(whole) for place in (1, 2))
+    candidates = priced_candidates(Inputs(spark, data)).withColumn("rank_value", offer["value"])
+    rival = F.when(best["pid"] == F.col("pid"), second).otherwise(best)
+    searched = candidates.select("pid", "uid", "score", rival.alias("rival"), F.lit(1).alias("trial_bid"))
+    # A bisection on the products themselves, since a quotient could round to the other side of a tie.
+    for bit in reversed(range(highest_bid.bit_length())):
+        value = f"score * (trial_bid + {(1 << bit) - 1})"
+        wins = f"{value} > coalesce(rival.value, 0) OR {value} = rival.value AND pid < rival.pid"
+        searched = searched.withColumn("trial_bid", F.expr(f"trial_bid + if({wins}, 0, {1 << bit})"))
+
+    per_user = searched.groupBy("pid", "uid", "trial_bid").agg(F.count("*").alias("n"), F.sum("score").alias("scores"))
+    is_first = F.col("trial_bid") == F.min("trial_bid").over(Window.partitionBy("pid", "uid"))
+    gains = per_user.withColumn("is_first", is_first).groupBy("pid", "trial_bid")
+    gain = F.struct(F.sum("n").alias("n"), F.count_if("is_first").alias("users"), F.sum("scores").alias("scores"))
+    ladders = gains.agg(gain.alias("gain")).groupBy("pid")
+    ladders = ladders.agg(F.map_from_entries(F.collect_list(F.struct("trial_bid", "gain"))).alias("gains"))
+
+    def so_far(field: str) -> Column:
+        up_to_here = Window.partitionBy("pid").orderBy("trial_bid")
+        return F.coalesce(F.sum(F.try_element_at("gains", "trial_bid")[field]).over(up_to_here), F.lit(0))
+
+    return ladders.withColumn("trial_bid", F.explode(F.sequence(F.lit(1), F.lit(highest_bid)))).select(
+        "pid",
+        "trial_bid",
+        so_far("n").alias("n_won"),
+        so_far("users").alias("n_users"),
+        (so_far("n") * F.col("trial_bid")).cast("double").alias("cost"),
+        F.try_divide(so_far("scores"), so_far("n")).alias("avg_score"),
+    )
+
+
 def budget_capped_replay(spark: SparkSession, data: Locations, budget: float = 500.0) -> DataFrame:
     """Wins and spend per product and hour if advertisers sat out from the hour after their `budget` ran out.
 

@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidwright.functions.numbers import total
 from bidwright.functions.times import utc_date
+from bidwright.functions.vectors import cosine
+from bidwright.operators.catalogue import EVENT_THRESHOLD
+from bidwright.operators.embedding import sum_per
 from bidwright.operators.graph import DAMPING, Arcs, iterate
+from bidwright.operators.joins import Lookup
 from bidwright.operators.ledger import charges, impressions, links_with_degrees
 from bidwright.operators.overlap import overlapping_sets
 from bidwright.session import in_parallel
@@ -42,6 +47,34 @@ def ad_frequency_distribution(spark: SparkSession, data: Locations) -> DataFrame
     )
 
 
+def audience_delivery_audit(spark: SparkSession, data: Locations, threshold: float = EVENT_THRESHOLD) -> DataFrame:
+    """Demand against delivery per product and state: the interested users, those reached, and where the money went.
+
+    A user is interested if their summed interests score above `threshold` with the product. Spend on a user
+    or product without a vector is `cost_unknown`.
+    """
+    inputs = Inputs(spark, data)
+    users, profiles = materialize(sum_per(inputs.ticks(), "uid")), Lookup(inputs.profiles(), "uid")
+    demand = inputs.catalogue().above(profiles.join(users, "left").drop("uid"), threshold).selectExpr("pid", "state")
+
+    paid = materialize(charges(inputs.wins().where(F.col("pid") != ""), "pid", "uid"))
+    products = Lookup(inputs.products().toDF("pid", "offered"), "pid")
+    delivered = products.join(Lookup(users, "uid").join(profiles.join(paid, "left"), "left"), "left")
+    judged = delivered.select("pid", "state", "cost", (cosine("vec", "offered") > threshold).alias("on_target"))
+    on_target, cost = F.col("on_target"), F.col("cost")
+    return (
+        judged.unionByName(demand, allowMissingColumns=True)
+        .groupBy("pid", "state")
+        .agg(
+            F.count_if(cost.isNull()).alias("n_interested"),
+            F.count_if(on_target).alias("n_reached"),
+            total(F.when(on_target, cost)).alias("cost_on_target"),
+            total(F.when(~on_target, cost)).alias("cost_off_target"),
+            total(F.when(on_target.isNull(), cost)).alias("cost_unknown"),
+        )
+    )
+
+
 def approx_audience_overlap(spark: SparkSession, data: Locations, min_share: float = 0.07) -> DataFrame:
     """Pairs of products that are shown to largely the same users, with the share of users they have in common.
 

@@ -12,6 +12,7 @@ from bidwright.learning.forecast import revenue_forecast
 from bidwright.learning.recommendations import product_recommendations
 from bidwright.learning.segments import consumer_segments
 from bidwright.learning.states import state_from_words
+from bidwright.learning.tags import interests_from_tags
 from bidwright.learning.themes import tag_topic_model
 from bidwright.learning.word_vectors import train_word_vectors
 from bidwright.plans.network import consumer_communities
@@ -165,3 +166,19 @@ def test_themes_explain_users_tags(spark, data):
         user_gain[uid] += n * gain[tag]
     if len(counts) > 50:
         assert sum(gains.max() for gains in user_gain.values()) / counts.total() >= 0.8
+
+
+@on_data("awkward", "sf0.01")
+def test_tags_tell_interests_better_than_the_average_user_does(spark, data):
+    sql = "SELECT DISTINCT uid FROM tag_ticks WHERE uid <> '' AND len(list_filter(topic, lambda tag: tag <> '')) > 0"
+    users, known = {uid for (uid,) in query(data, sql)}, dict(zip(*unit_vectors(data, "user_sums")))
+    training = {uid for uid in users & known.keys() if hashlib.md5(uid.encode()).hexdigest()[0] not in "012"}
+    rows = interests_from_tags(spark, data).collect()
+    assert sorted(row.uid for row in rows) == sorted(users - training)
+    assert all(np.linalg.norm(row.predicted_vec) == pytest.approx(1) for row in rows)
+    held_out = [row for row in rows if row.uid in known]
+    assert all(row.known_vec == pytest.approx(known[row.uid]) for row in held_out)
+    if len(training) >= 200:
+        average = np.mean([known[uid] for uid in training], axis=0)
+        gains = [np.dot(row.known_vec, row.predicted_vec - average / np.linalg.norm(average)) for row in held_out]
+        assert np.mean(gains) >= 0.2
