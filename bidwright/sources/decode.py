@@ -55,7 +55,8 @@ def decode_events(feed: DataFrame) -> DataFrame:
 
 
 def decode_ticks(ticks: DataFrame) -> DataFrame:
-    """Interest vectors in the archive's schema as `ts`, `uid` and `vec`."""
+    """Interest vectors, in the archive's schema or as the vectorizer's messages, as `ts`, `uid` and `vec`."""
+    ticks = as_ticks(ticks)
     rows = evaluate_once(ticks, ts=parse_time(F.col("tick")))
     as_json = to_message(tick="tick", uid="uid", weight="weight", topic="topic")
     payload = F.col("payload") if "payload" in ticks.columns else as_json
@@ -68,7 +69,9 @@ def is_valid_tick() -> Column:
 
 
 def as_ticks(feed: DataFrame) -> DataFrame:
-    """The vectorizer's JSON messages, in the form that `decode_ticks` takes."""
+    """The vectorizer's JSON messages with the archive's columns. Rows that are no messages stay as they are."""
+    if "payload" not in feed.columns:
+        return feed
     rows = evaluate_once(feed, message=F.from_json("payload", schemas.VECTOR))
     as_tick = ["message.timestamp AS tick", "message.uid", "message.topicVec AS topic"]
     return rows.selectExpr("msg_id", "arrived", "payload", *as_tick)

@@ -1,6 +1,6 @@
 """Finding and reading a job's inputs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +43,7 @@ class Inputs:
         """The raw rows of an input, with its declared schema."""
         location, schema = self.locations[name], schemas.TABLES[name]
         if location.startswith(topics.KAFKA):
-            options, topic = topics.kafka_address(location)
-            return topics.from_kafka(self.spark.read.load(format="kafka", subscribe=topic, **options), schema)
+            return self.between_offsets(name)
         if name in ("word_model", "product_model") and location.endswith(_MODEL_FILES):
             return models.read_lines(self.spark, location)
         if files.list_names(self.spark, location, "v*-full"):
@@ -76,11 +75,21 @@ class Inputs:
         rows = self.table(name)
         return self._on_all_cores(rows, rows)
 
-    def tick_stream(self, batch_limit: int | None = None) -> DataFrame:
-        """Raw interest vectors, from the vectorizer's topic if `vector_feed` names one."""
-        if "vector_feed" in self.locations:
-            return decode.as_ticks(self.stream("vector_feed", batch_limit))
-        return self.stream("vector_ticks", batch_limit)
+    def between_offsets(self, name: str, start: str = "earliest", end: str = "latest") -> DataFrame:
+        """The raw rows of a stretch of a Kafka topic."""
+        options, topic = topics.kafka_address(self.locations[name])
+        reader = self.spark.read.options(startingOffsets=start, endingOffsets=end, **options)
+        return topics.from_kafka(reader.load(format="kafka", subscribe=topic), schemas.TABLES[name])
+
+    def in_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The raw rows in some of an input's files."""
+        root = {} if self._is_nested(self.locations[name]) else {"basePath": self.locations[name]}
+        return self.spark.read.load(list(map(files.literal, paths)), "parquet", schemas.TABLES[name], **root)
+
+    @property
+    def tick_feed(self) -> str:
+        """The input with the interest vectors: the vectorizer's topic, if `vector_feed` names one."""
+        return "vector_feed" if "vector_feed" in self.locations else "vector_ticks"
 
     def messages(self) -> DataFrame:
         """Valid text messages: `msg_id`, `arrived`, `ts`, `uid`, `state`, `words`."""
@@ -97,7 +106,7 @@ class Inputs:
     def ticks(self) -> DataFrame:
         """Valid interest vectors: `msg_id`, `arrived`, `ts`, `uid`, `vec`."""
         if "vector_feed" in self.locations:
-            return decode.accepted(decode.decode_ticks(decode.as_ticks(self.feed("vector_feed"))))
+            return decode.accepted(decode.decode_ticks(self.feed("vector_feed")))
         return decode.accepted(decode.decode_ticks(self.table("vector_ticks")))
 
     def wins(self) -> DataFrame:

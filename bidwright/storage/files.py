@@ -25,6 +25,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches just `path`."""
+    return re.sub(r"([][*?{}\\])", r"\\\1", path)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes stored under `path`."""
     system, location = _open(spark, path)
@@ -56,7 +61,7 @@ def parquet_columns(spark: SparkSession, pattern: str) -> set[str] | None:
     for entry in system.globStatus(location) or []:
         path = entry.getPath().toString()
         if entry.isDirectory():
-            if found := parquet_columns(spark, re.sub(r"([][*?{}\\])", r"\\\1", path) + "/[!._]*"):
+            if found := parquet_columns(spark, f"{literal(path)}/[!._]*"):
                 return found
             continue
         parquet = getattr(spark._jvm, "org.apache.parquet.hadoop")

@@ -41,7 +41,7 @@ def count_user_messages(
     """
     job = StreamJob(spark, out_dir, mode)
     table = AppendTable(spark, job.path("user_counts"), "ts timestamp, uid string, cnt bigint")
-    senders = job.watermarked(Inputs(spark, data).stream("tag_ticks", mode.batch_limit), decode_senders, "tag_ticks")
+    senders = job.watermarked(Inputs(spark, data), "tag_ticks", decode_senders)
     counts = job.per_batch(senders, window_seconds, ["uid"], F.count("*").alias("cnt"), slide=BATCH_SECONDS)
     job.writes(counts.withColumnRenamed("batch_end", "ts"), table.append).run()
     return table.read()
@@ -68,7 +68,7 @@ def tick_summary_job(
     def report(sources: DataFrame, batch_id: int) -> None:
         table.append(sources.withColumnRenamed("batch_end", "ts").orderBy("ts", "source"), batch_id)
 
-    quotes = job.watermarked(Inputs(spark, data).stream("price_ticks", mode.batch_limit), decode_quotes, "price_ticks")
+    quotes = job.watermarked(Inputs(spark, data), "price_ticks", decode_quotes)
     summary = [F.count("*").alias("n_quotes"), F.avg("price").alias("avg_price"), F.sum("volume").alias("total_volume")]
     job.writes(job.per_batch(quotes, batch_seconds, ["source"], *summary), report).run()
     return table.read()

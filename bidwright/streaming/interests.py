@@ -89,7 +89,7 @@ def decayed_interest_stream(
 
 
 def _ticks(inputs: Inputs, mode: RunMode) -> DataFrame:
-    return with_refusal(decode_ticks(inputs.tick_stream(mode.batch_limit)), "vector_ticks")
+    return with_refusal(decode_ticks(inputs.stream(inputs.tick_feed, mode.batch_limit)), inputs.tick_feed)
 
 
 def _pool(pieces: DataFrame, *keys: str) -> DataFrame:

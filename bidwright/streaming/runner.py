@@ -8,7 +8,7 @@ was closed is kept in the quarantine as `late`.
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -22,10 +22,12 @@ from bidwright.functions.json import to_message
 from bidwright.functions.times import batch_end, floor_time
 from bidwright.session import cached, in_parallel, settings
 from bidwright.sources.decode import OK
+from bidwright.sources.inputs import Inputs
 from bidwright.sources.topics import StoredTopic
 from bidwright.storage import files
 from bidwright.storage.scratch import output_folder, scratch_scope
 from bidwright.storage.tables import AppendTable
+from bidwright.streaming.checkpoint import Checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -104,11 +106,10 @@ class StreamJob:
         self.folder = output_folder(spark, out_dir)
         self._quarantine = AppendTable(spark, self.path("quarantine"), QUARANTINE)
         self._writer: DataStreamWriter | None = None
-        # A first run that takes all its input in one micro-batch can meet neither late rows nor silence.
-        is_resumed = files.exists(spark, self.path("checkpoint"))
-        self._is_one_go = self.mode.final and not self.mode.batch_limit and not is_resumed
-        self._feeds: dict[str, DataFrame] = {}
-        self._first_closing: Column | None = None
+        self.checkpoint = Checkpoint(spark, self.path("checkpoint"))
+        self._feeds: dict[int, tuple[Inputs, str]] = {}
+        self._n_sources = 0
+        self._with_closing: Callable[[DataFrame], DataFrame] | None = None
         self.handed_over: list[StoredTopic] = []
 
     def path(self, name: str) -> str:
@@ -120,20 +121,22 @@ class StreamJob:
         self.handed_over.append(topic)
 
     def watermarked(
-        self, raw: DataFrame, decode: Callable[[DataFrame], DataFrame], feed: str, clock: DataFrame | None = None
+        self, inputs: Inputs, feed: str, decode: Callable[[DataFrame], DataFrame], clock: DataFrame | None = None
     ) -> DataFrame:
-        """The decoded rows `with_refusal`, and with a watermark on `arrived`.
+        """A feed's decoded rows `with_refusal` and a watermark on `arrived`. Unite feeds in the order of these calls.
 
         A watermark only moves with the data. So that a final run can close the last batches, a second
         source is read alongside, which is given one row at the end of time once the input is complete.
         The `arrived` stamps of the stream `clock` move the watermark too, for a feed that may fall silent.
         """
-        self._feeds[feed] = raw
+        self._feeds[self._n_sources] = inputs, feed
+        self._n_sources += 2 if clock is None else 3
         files.make_folder(self.spark, self.path(_END_OF_INPUT))
         marks = self.spark.readStream.text(self.path(_END_OF_INPUT)).selectExpr("timestamp(value) AS arrived")
-        if clock is not None and not self._is_one_go:
+        if clock is not None:
             marks = marks.union(clock.select(floor_time("arrived", 1)))
-        rows = decode(raw).unionByName(marks.withColumn("verdict", F.lit(_TIME_MARK)), allowMissingColumns=True)
+        decoded = decode(inputs.stream(feed, self.mode.batch_limit))
+        rows = decoded.unionByName(marks.withColumn("verdict", F.lit(_TIME_MARK)), allowMissingColumns=True)
         return with_refusal(rows, feed).withWatermark("arrived", self.mode.disorder)
 
     def per_batch(
@@ -145,16 +148,16 @@ class StreamJob:
         groups of their own, so one query, which parses the input once, fills both output and quarantine.
         """
         slide = slide or seconds
-        self.closes_at(batch_end("arrived", slide))
+        self.closes_by(lambda raw: raw.withColumn("closes", batch_end("arrived", slide)))
         window = F.window("arrived", f"{seconds} seconds", f"{slide} seconds")
         grouped = rows.groupBy(window, "refusal", *keys).agg(*aggregates)
         if slide != seconds:
             grouped = grouped.where(f"refusal IS NULL OR window.end <= refusal.arrived + INTERVAL {slide} SECONDS")
         return grouped.selectExpr("* EXCEPT (window)", "window.end AS batch_end")
 
-    def closes_at(self, time: Column) -> None:
-        """Say, in terms of a raw row, at which watermark the first of its groups closes."""
-        self._first_closing = time
+    def closes_by(self, with_closing: Callable[[DataFrame], DataFrame]) -> None:
+        """Give the function that adds to raw rows, as `closes`, the watermark that closes the first group of each."""
+        self._with_closing = with_closing
 
     def writes(
         self,
@@ -167,7 +170,6 @@ class StreamJob:
 
         `salvage` turns late rows, as the quarantine has them, into further rows for `write`.
         """
-        echoes = [] if self._is_one_go else [self._echo(feed, raw) for feed, raw in self._feeds.items()]
 
         def write_valid(batch: DataFrame, batch_id: int, salvages: bool) -> None:
             valid = batch.where("refusal IS NULL").drop("refusal")
@@ -178,9 +180,8 @@ class StreamJob:
                 write(valid, batch_id)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if echoes:
-                is_late = F.unix_millis("closes") <= self._closed_through(batch_id)
-                batch = batch.where(F.isnull("closes") | is_late).drop("closes")
+            for late in self._late_rows(batch_id):
+                batch = batch.unionByName(late, allowMissingColumns=True)
             with cached(batch):
                 tally = batch.selectExpr("refusal.feed", "refusal.verdict").groupBy("feed", "verdict").count().collect()
                 actions = []
@@ -195,13 +196,11 @@ class StreamJob:
 
         if "refusal" not in rows.columns:
             rows = rows.withColumn("refusal", F.lit(None).cast(f"struct<{QUARANTINE}>"))
-        for echo in echoes:
-            rows = rows.unionByName(echo, allowMissingColumns=True)
         return self.writes_to(rows.writeStream.outputMode(output_mode).foreachBatch(handle))
 
     def writes_to(self, sink: DataStreamWriter) -> "StreamJob":
         """Use one of Spark's own sinks."""
-        self._writer = sink.queryName(self.folder).option("checkpointLocation", self.path("checkpoint"))
+        self._writer = sink.queryName(self.folder).option("checkpointLocation", self.checkpoint.path)
         return self
 
     def run(self) -> None:
@@ -224,23 +223,20 @@ class StreamJob:
         if self._feeds:
             files.publish_text(self.spark, self.path(_END_OF_INPUT), "mark.txt", _END_OF_TIME)
 
-    def _echo(self, feed: str, raw: DataFrame) -> DataFrame:
-        """Spark drops late rows without a trace. So each raw row also bypasses the state, to be kept if it was late."""
-        body = raw.drop("msg_id", "arrived").columns
-        text = next((F.col(name) for name in ("payload", "line") if name in body), None)
-        payload = to_message(**{name: name for name in body}) if text is None else text
-        rows = raw.withColumns({"closes": self._first_closing, "verdict": F.lit(LATE), "payload": payload})
-        return with_refusal(rows, feed).select("refusal", "closes")
-
-    def _closed_through(self, batch_id: int) -> int:
-        """The watermark, in milliseconds, up to which the micro-batch before this one closed all batches."""
-        if not batch_id:
-            return 0
-        entry = files.read_text(self.spark, self.path(f"checkpoint/offsets/{batch_id - 1}"))
-        return json.loads(entry.splitlines()[1])["batchWatermarkMs"]
+    def _late_rows(self, batch_id: int) -> Iterator[DataFrame]:
+        """Spark drops late rows without a trace, so they are picked from the micro-batch's input once more."""
+        if not (self._feeds and (closed := self.checkpoint.closed_through(batch_id))):
+            return
+        watermark = F.timestamp_millis(F.lit(closed))
+        for source, (inputs, feed) in self._feeds.items():
+            if (raw := self.checkpoint.rows_read(batch_id, source, inputs, feed)) is not None:
+                body = raw.drop("msg_id", "arrived").columns
+                payload = F.col(body[0]) if len(body) == 1 else to_message(**{name: name for name in body})
+                late = self._with_closing(raw.where(F.col("arrived") < watermark)).where(F.col("closes") <= watermark)
+                yield with_refusal(late.withColumns({"verdict": F.lit(LATE), "payload": payload}), feed)[["refusal"]]
 
     def _set_aside(self, batch: DataFrame, batch_id: int, counts: Sequence[Row]) -> None:
-        if self._feeds and self._closed_through(batch_id) > _FAR_FUTURE_MILLIS:
+        if self._feeds and self.checkpoint.closed_through(batch_id) > _FAR_FUTURE_MILLIS:
             raise ClosedOutput(f"a final run has closed {self.folder}; the new input was not taken")
         refused = batch.select("refusal.*").where(F.col("verdict") != _TIME_MARK)
         self._quarantine.append(refused, batch_id)
