@@ -33,6 +33,7 @@ _ROWS_PER_BATCH = 20_000
 _POSITION_BITS = np.uint64((1 << 32) - 1)
 _LAST_ID = (1 << 63) - 1
 
+_KEY = ["doc", "variant"]
 _SPAN = "doc long, variant long, start long, end long"
 _PASSAGE = f"block long, {_SPAN}, words binary"
 _CUT = "text binary, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
@@ -53,11 +54,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, keep_layout:
         raise ValueError("min_words must be positive")
     text = F.col("text").cast("binary")
     keyed = docs.select(_document_key(), text.alias("text")).select("key.*", "text")
-    wanted = keyed.join(_shared_anchors(keyed, min_words), "doc").sortWithinPartitions("doc")
+    wanted = keyed.dropDuplicates(_KEY).join(_shared_anchors(keyed, min_words), _KEY).sortWithinPartitions(_KEY)
     passages = wanted.mapInArrow(partial(_send_passages, min_words), _PASSAGE)
-    in_blocks = by_key(passages, "block").sortWithinPartitions("block", "doc", "variant", "start")
+    in_blocks = by_key(passages, "block").sortWithinPartitions("block", *_KEY, "start")
     spans = in_blocks.mapInArrow(partial(_parse_blocks, min_words), _SPAN)
-    by_document = spans.groupBy("doc", "variant").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    by_document = spans.groupBy(_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     marked = join_fields(docs, _document_key(), store(by_document).selectExpr("struct(doc, variant) AS key", "spans"))
     cut = with_fields(marked, per_text(_CUT, partial(_cut, keep_layout), text, F.col("spans")))
     return cut.withColumn("text", F.col("text").cast("string"))
@@ -69,17 +70,17 @@ def _document_key() -> Column:
 
 
 def _shared_anchors(keyed: DataFrame, min_words: int) -> DataFrame:
-    """Per `doc`, its `anchors` that occur more than once, and the `crowded` ones among them. No other text moves."""
+    """Per document, its `anchors` that occur more than once, and the `crowded` ones among them."""
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             passages = _passages(Words(batch["text"]), min_words)
-            yield pa.record_batch({"anchor": passages.anchor, "doc": batch["doc"].take(passages.text)})
+            yield batch.select(_KEY).take(passages.text).append_column("anchor", pa.array(passages.anchor))
 
-    anchors = store(keyed.select("doc", "text").mapInArrow(list_anchors, "anchor long, doc long"))
+    anchors = store(keyed.mapInArrow(list_anchors, "doc long, variant long, anchor long"))
     shared = store(anchors.groupBy("anchor").count().where("count > 1"))
     crowded = F.when(F.col("count") > BLOCK_PASSAGES, F.col("anchor"))
-    by_doc = anchors.join(shared, "anchor").groupBy("doc")
+    by_doc = anchors.join(shared, "anchor").groupBy(_KEY)
     return store(by_doc.agg(F.collect_set("anchor").alias("anchors"), F.collect_set(crowded).alias("crowded")))
 
 
@@ -146,15 +147,14 @@ def _parse_blocks(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     def spans() -> Iterator[tuple]:
         rows = (row for batch in batches for row in zip(*(np.asarray(column).tolist() for column in batch.columns)))
         for _, passages in groupby(rows, itemgetter(0)):
-            reference, previous = ReferenceBlock(), None
+            reference = ReferenceBlock()
             for _, doc, variant, start, end, words in passages:
                 if words is None:
                     yield doc, variant, start, end
-                elif (doc, variant, start) != previous:
+                else:
                     for left, right in reference.duplicate_spans(words, end - start, min_words):
                         yield doc, variant, start + left, start + right
                     reference.add(words)
-                    previous = doc, variant, start
 
     return _batched(spans(), _SPAN)
 
