@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, on sample documents and on made-up cases planted among them."""
 
+import runpy
+import sys
 from collections import Counter
 
 import pyarrow as pa
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from bidwright.llm import cli
 from bidwright.llm.frames import store
 from bidwright.llm.queries import default_tokenizer, read_table
 from tests.llm.corpus import CLASHING, ODD_TEXTS, sample_folder, sample_rows, words_of, write_folder
@@ -52,3 +55,11 @@ def test_empty_tables(spark, tmp_path):
     empty = {name: pq.read_table(f"{sample_folder()}/{name}.parquet")[:0] for name in ("documents", "labels")}
     result = corpus_pipeline.run(spark, write_folder(tmp_path, **empty))
     assert result.columns == ["doc_id", "lang", "source", "ids", "n_tokens"] and result.collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(cli, "get_session", lambda name: spark)
+    command = ["llm", "quality_rule_verdicts", "--data", sample_folder(), "--out", f"{tmp_path}/v"]
+    monkeypatch.setattr(sys, "argv", command)
+    runpy.run_module("bidwright.llm", run_name="__main__")
+    assert spark.read.parquet(f"{tmp_path}/v").count() == len(sample_rows("documents"))
