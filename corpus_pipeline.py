@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.llm.bpe import encode_documents
+from bidwright.llm.cli import run_from_command_line
 from bidwright.llm.frames import store
 from bidwright.llm.jaccard import JaccardJoin
 from bidwright.llm.mixing import mix_sources
 from bidwright.llm.quality_model import score_quality
 from bidwright.llm.queries import SOURCE_WEIGHTS, default_tokenizer, fit_quality, read_table
 from bidwright.llm.substrings import remove_repeated_passages
+from bidwright.storage.scratch import scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -55,8 +57,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Between stages, they are stored as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, store(docs) if number else docs, sf_dir)
-    return docs
+    """Apply all stages to the folder's `documents`.
+
+    What a stage keeps is stored as Parquet in the shared folder, and its working tables are then removed.
+    """
+    docs, (*earlier, (_, last)) = read_table(spark, sf_dir, "documents"), STAGES
+    for _, stage in earlier:
+        with scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            with scratch_scope(spark, keep=True):
+                docs = store(kept)
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    run_from_command_line({"run": run})
