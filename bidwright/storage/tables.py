@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidwright.functions.json import JSON_OPTIONS
+from bidwright.session import settings
 from bidwright.storage import files
 
 
@@ -103,7 +104,9 @@ class ExpiringTable(AppendTable):
         """Store rows that are newer than all stored ones, up to the second `present`, in one part per lifetime."""
         draft = self._own.temporary(self.path, "_draft")
         number = present - F.floor((present - F.unix_seconds("ts")) / self._ttl) * self._ttl
-        rows.select(*self.schema.names, number.alias("number")).write.parquet(f"{draft}/all", partitionBy="number")
+        # With a writer open per part, a task need not sort its rows.
+        with settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
+            rows.select(*self.schema.names, number.alias("number")).write.parquet(f"{draft}/all", partitionBy="number")
         for folder in files.list_names(self.spark, f"{draft}/all", "number=*"):
             if not self.has(part := int(folder.removeprefix("number="))):
                 self._commit(f"{draft}/all/{folder}", _part_name(part))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bidwright.plans.accounting import incremental_accounting_merge, replay_revenue_backfill
 from bidwright.plans.feeds import winning_bids_publish
-from bidwright.session import small_table
+from bidwright.session import settings, small_table
 from bidwright.sources.inputs import Inputs, locations_in
 from bidwright.sources.topics import StoredTopic
 from bidwright.storage import files
@@ -37,6 +37,12 @@ MODELS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def folder(tmp_path):
     return write_tables(tmp_path / "in", **MODELS)
