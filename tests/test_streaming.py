@@ -104,8 +104,8 @@ def test_crash_between_two_outputs(spark, awkward, tmp_path, monkeypatch, failin
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk lost"):
         patch.setattr(files, "rename", failing_rename)
-        match_bids_reload_job(spark, awkward, str(tmp_path))
-    won = match_bids_reload_job(spark, awkward, str(tmp_path))
+        match_bids_reload_job(spark, awkward, str(tmp_path), FINAL)
+    won = match_bids_reload_job(spark, awkward, str(tmp_path), FINAL)
     assert_matches_statement(won, "match_bids_reload_job", awkward)
     published = [(row.msg_id, json.loads(row.payload)) for row in stored(spark, tmp_path / "winning_bids").collect()]
     assert_same_rows(
@@ -135,7 +135,7 @@ def test_disorder_is_borne_or_set_aside(spark, awkward, tmp_path):
 
 
 def test_refused_rows_are_set_aside_and_counted_once(spark, awkward, tmp_path):
-    sliding_pair_events_job(spark, awkward, str(tmp_path))
+    sliding_pair_events_job(spark, awkward, str(tmp_path), FINAL)
     invalid = query(awkward, "SELECT msg_id FROM vector_ticks ANTI JOIN valid_ticks USING (msg_id)")
     quarantine = stored(spark, tmp_path / "quarantine")
     assert_same_rows(quarantine.select("msg_id").collect(), invalid)
@@ -144,16 +144,16 @@ def test_refused_rows_are_set_aside_and_counted_once(spark, awkward, tmp_path):
 
 
 def test_stale_ticks_are_counted(spark, awkward, tmp_path):
-    fresh_pair_scores_job(spark, awkward, str(tmp_path))
+    fresh_pair_scores_job(spark, awkward, str(tmp_path), FINAL)
     sql = """SELECT batch_end(arrived, 10) AS closed, count(*) FROM valid_ticks
              WHERE NOT (ts < closed AND ts > closed - INTERVAL 1 SECOND) GROUP BY 1"""
     assert_same_rows(stored(spark, tmp_path / "stale_ticks").collect(), query(awkward, sql))
 
 
 def test_detector_reads_the_vectorizers_topic_and_reports_each_batch(spark, awkward, tmp_path):
-    vectorize_messages_job(spark, awkward, str(tmp_path / "first"))
+    vectorize_messages_job(spark, awkward, str(tmp_path / "first"), FINAL)
     linked = {**locations_in(awkward), "vector_feed": str(tmp_path / "first/vectors")}
-    events = detect_events_job(spark, linked, str(tmp_path / "second"))
+    events = detect_events_job(spark, linked, str(tmp_path / "second"), FINAL)
     sql = """SELECT ts, count(DISTINCT uid), count(DISTINCT uid) FILTER (pid IS NOT NULL)
              FROM (SELECT batch_end(arrived, 10) AS ts, uid, vector_sum(vec) AS vec FROM known_words GROUP BY 1, 2) u
              LEFT JOIN text_catalogue p ON cosine(u.vec, p.vec) > 0.90 GROUP BY ts"""
