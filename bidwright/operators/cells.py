@@ -9,10 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from bidwright.functions.vectors import DIMENSIONS
+from bidwright.operators.joins import BROADCAST_BYTES
 from bidwright.operators.kernels import as_matrix, nearby_cells, nearest_pivot, unit
 
-MAX_CELLS = 16_384
+# The pivots are broadcast. At √n of them, that bound is reached only beyond 7e11 points.
+MAX_CELLS = BROADCAST_BYTES // (8 * DIMENSIONS)
+
+# The pivots are refined on so many points each, as long as that makes no more than `_REFINING_SAMPLE`.
 _SAMPLE_PER_CELL = 8
+_REFINING_SAMPLE = 1 << 17
 _REFINEMENTS = 3
 
 
@@ -28,10 +34,10 @@ class Cells:
     the same in every run. They decide how much work a search takes, never what an exact search finds.
     """
 
-    def __init__(self, points: DataFrame, max_cells: int = MAX_CELLS) -> None:
+    def __init__(self, points: DataFrame) -> None:
         n_points = max(points.count(), 1)
-        n_cells = min(isqrt(n_points), max_cells)
-        wanted = n_cells * _SAMPLE_PER_CELL
+        n_cells = min(isqrt(n_points), MAX_CELLS)
+        wanted = max(min(n_cells * _SAMPLE_PER_CELL, _REFINING_SAMPLE), n_cells)
         drawn = points.select(F.xxhash64(points.columns[0]).alias("lot"), "vec")
         sample = drawn.where(F.pmod("lot", F.lit(n_points)) < 2 * wanted).orderBy("lot").limit(wanted).toArrow()
         pivots = _fit_pivots(sample["vec"], n_cells)
