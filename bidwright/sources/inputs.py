@@ -31,11 +31,12 @@ class Inputs:
     """The inputs at the given locations, raw or decoded.
 
     A location is a Parquet file or folder, a table or topic that another job wrote, a model's own text
-    files, or `kafka://host:port/topic`.
+    files, or `kafka://host:port/topic`. From the topic named `retiring`, old parts may vanish while it is listed.
     """
 
-    def __init__(self, spark: SparkSession, data: Locations) -> None:
+    def __init__(self, spark: SparkSession, data: Locations, retiring: str | None = None) -> None:
         self.spark = spark
+        self._retiring = retiring
         self.locations = locations_in(data)
         self._columns: dict[str, set[str] | None] = {}
 
@@ -67,6 +68,8 @@ class Inputs:
         self._check_columns(location, schema)
         if batch_limit:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
+        if name == self._retiring:
+            reader = reader.option("ignoreMissingFiles", True)
         rows = reader.schema(schema).parquet(location, recursiveFileLookup=self._is_nested(location))
         return self._on_all_cores(rows, self.table(name)) if "payload" in rows.columns else rows
 

@@ -38,9 +38,10 @@ class StoredTopic(AppendTable):
         return self.append(messages.withColumn("msg_key", message_key()), batch_id)
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
-        """The messages as a stream, at most `batch_limit` files at a time."""
+        """The messages as a stream, at most `batch_limit` files at a time. Parts may be retired while it is listed."""
         limit = {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
-        return self.spark.readStream.load(self.path, "parquet", self.schema, recursiveFileLookup=True, **limit)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True, **limit)
+        return reader.load(self.path, "parquet", self.schema)
 
     def retire(self, before: float) -> None:
         """Remove the parts that this run published before that Unix time."""

@@ -230,14 +230,14 @@ class StreamJob:
         watermark = F.timestamp_millis(F.lit(closed))
         for source, (inputs, feed) in self._feeds.items():
             if (raw := self.checkpoint.rows_read(batch_id, source, inputs, feed)) is not None:
+                if closed > _FAR_FUTURE_MILLIS and not raw.isEmpty():
+                    raise ClosedOutput(f"a final run has closed {self.folder}; the new input was not taken")
                 body = raw.drop("msg_id", "arrived").columns
                 payload = F.col(body[0]) if len(body) == 1 else to_message(**{name: name for name in body})
                 late = self._with_closing(raw.where(F.col("arrived") < watermark)).where(F.col("closes") <= watermark)
                 yield with_refusal(late.withColumns({"verdict": F.lit(LATE), "payload": payload}), feed)[["refusal"]]
 
     def _set_aside(self, batch: DataFrame, batch_id: int, counts: Sequence[Row]) -> None:
-        if self._feeds and self.checkpoint.closed_through(batch_id) > _FAR_FUTURE_MILLIS:
-            raise ClosedOutput(f"a final run has closed {self.folder}; the new input was not taken")
         refused = batch.select("refusal.*").where(F.col("verdict") != _TIME_MARK)
         self._quarantine.append(refused, batch_id)
         lines = [json.dumps({"batch_id": batch_id, **row.asDict()}) for row in counts]
