@@ -16,11 +16,13 @@ from tokenizers import Tokenizer
 from bidwright.llm.arrays import as_lists, flattened, offsets_of, segment_sums, slices
 from bidwright.llm.bpe_merges import Merges
 from bidwright.llm.frames import per_text, with_fields
-from bidwright.operators.joins import may_broadcast
 
 # Each distinct word of so much text is encoded once.
 _SLICE_BYTES = 4 << 20
 
+# The tables made from a tokenizer file are sent to every executor.
+_MAX_FILE_BYTES = 64 << 20
+
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add the token `ids` of each whole `text`, without truncation, padding or added special tokens.
@@ -69,7 +71,7 @@ class BpeCodec:
 
     def __init__(self, tokenizer_file: str) -> None:
         path = Path(tokenizer_file)
-        if not may_broadcast(path.stat().st_size):
+        if path.stat().st_size > _MAX_FILE_BYTES:
             raise ValueError(f"{path} is too large to be sent to every executor")
         spec = json.loads(path.read_bytes())
         _check_supported(spec)

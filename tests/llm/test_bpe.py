@@ -3,6 +3,8 @@
 import json
 import os
 import struct
+import subprocess
+import sys
 from hashlib import sha256
 from pathlib import Path
 
@@ -11,6 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from bidwright.llm import queries
@@ -71,6 +74,15 @@ def test_columns_of_ids_and_back(spark, tokenizer):
     assert encode_documents(frame(spark, []), path).collect() == []
 
 
+def test_the_codec_works_where_the_package_is_not_installed(tokenizer):
+    script = (
+        "import pickle, sys, pyarrow; sys.modules['bidwright'] = None; "
+        "print(pickle.load(sys.stdin.buffer).encode(pyarrow.array(['far away'])).to_pylist())"
+    )
+    printed = subprocess.check_output([sys.executable, "-c", script], input=cloudpickle.dumps(tokenizer[1]))
+    assert json.loads(printed) == by_library(tokenizer[2], ["far away"])[0]
+
+
 def test_an_unsupported_file_is_refused(tmp_path):
     spec = json.loads(Path(queries.default_tokenizer()).read_text())
     spec["model"]["dropout"] = 0.1
