@@ -1,7 +1,8 @@
 """Operators that prepare text for training language models: filtering, deduplication, mixing, packing and search.
 
 Unless an operator says otherwise, it returns one row per input row, repeated rows included, and keeps
-the input's columns. A column that it adds replaces an input column of the same name.
+the input's columns. A column that it adds replaces an input column of the same name, and no other name
+can clash with the columns that it works with. Texts are always taken whole, however long they are.
 
 The code that runs in tasks is sent by value, so executors need its dependencies but not this package.
 """

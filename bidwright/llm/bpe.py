@@ -29,6 +29,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Special tokens that stand in a text get their ids. A null text has no tokens, and bytes that are not
     UTF-8 count as U+FFFD. Each row is encoded alone, without a shuffle; an empty table gives no rows.
+    Other columns are kept, but for one named `ids`.
     """
     codec = BpeCodec(tokenizer_file)
     ids = per_text("ids array<int>", lambda texts: [codec.encode(texts)], _text(), max_bytes=_SLICE_BYTES)

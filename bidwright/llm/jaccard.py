@@ -38,6 +38,7 @@ class JaccardJoin:
     one shingle. Shingles are compared by 64-bit hashes. A null text or one without words has an empty set
     and is linked to nothing. Exact copies are handled as one text, however many there are. Rows that share
     an id are documents of their own, a null id comes after all others, and an empty table gives no rows.
+    Texts count whole. Other columns are kept, unless they have the name of an added one.
     """
 
     def __init__(self, docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> None:

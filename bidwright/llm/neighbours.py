@@ -32,7 +32,7 @@ class NeighbourIndex:
 
     Rows with a null id, or a vector that is null, zero or has a null or non-finite component, take no part.
     Rows that share an id count as one, with the first vector in array order. A shorter vector is taken to
-    end in zeros. The same holds for queries, and empty tables give no rows.
+    end in zeros. The same holds for queries. Other columns are ignored, and empty tables give no rows.
     """
 
     def __init__(self, vectors: DataFrame, n_tables: int = 9, seed: int = 0) -> None:

@@ -22,7 +22,8 @@ def train_quality_model(
 
     It is fitted on a random sample of whole texts, of at most `sample_rows` texts and `sample_bytes` bytes,
     which depends only on the rows and `seed`. `label_noise` is the share of labels expected to be wrong.
-    Null ids, other labels and ids with both labels are left out. Repeated rows count once.
+    Null ids, other labels and ids with both labels are left out. Repeated rows count once, and other
+    columns are ignored. Without examples of both labels, every text gets their smoothed share.
     """
     if not 0 < label_noise < 0.5:
         raise ValueError("label_noise must lie between 0 and 0.5")
@@ -47,7 +48,8 @@ def score_quality(docs: DataFrame, model: ByteNetwork, threshold: float = 0.7) -
     """Add the `score` of each whole `text`, from 0 to 1, and `predicted`: 1 from `threshold` on, else 0.
 
     Only the text counts, and a null one scores as an empty one. Each row is scored alone, without a shuffle,
-    so repeated rows get equal scores and an empty table gives none.
+    so repeated rows get equal scores and an empty table gives none. Other columns are kept, unless they
+    have the name of an added one.
     """
     score = per_text("score double", lambda texts: [model.probabilities(texts)], F.col("text").cast("binary"))
     return with_fields(docs, score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

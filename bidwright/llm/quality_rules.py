@@ -69,7 +69,8 @@ def apply_quality_rules(
       above their band, `repetitive_share` and `incompressible_share`.
 
     Each row is judged alone, in one pass without a shuffle, so repeated rows get equal verdicts and an empty
-    table gives none. A null text counts as empty: its measures are 0, and it has too few words.
+    table gives none. A null text counts as empty: its measures are 0, and it has too few words. Other
+    columns are kept, unless they have the name of an added one.
     """
     bands = bands or CompressionBands()
     measured = with_fields(docs, per_text(_MEASURES, partial(_measure, bands), F.col("text").cast("binary")))

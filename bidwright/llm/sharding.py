@@ -24,6 +24,7 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column, group: Column, o
 
     A null or negative size counts as 0, and null is a group like any other. Rows that tie take consecutive
     slots. Shards stay empty only if there are too few groups of positive size. An empty table gives no rows.
+    Other columns are kept, unless they have the name of an added one.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

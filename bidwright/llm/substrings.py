@@ -48,7 +48,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, keep_layout:
 
     A null text stays null and has no words. A null id comes after all others. Repeated rows count as one
     document and get the same result, and different texts under one id are ordered by their hash. An empty
-    table gives no rows.
+    table gives no rows. Other columns are kept, unless they have the name of an added one.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")

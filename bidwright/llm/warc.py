@@ -56,6 +56,7 @@ def write_archives(
     the smallest id is a response and the others are revisits of it. Rows that share the smallest id are all
     responses. A null id comes after all others, a null id or url is left out of the record, and repeated
     rows give identical records. A file ends after `file_bytes` of records; an empty table gives no file.
+    Other columns are ignored.
     """
     folder = _empty_folder(pages.sparkSession, folder)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))

@@ -47,10 +47,10 @@ def edited(text, seed, n_edits):
     return " ".join(words)
 
 
-def frame(spark, rows, schema=TEXTS, partitions=3):
+def frame(spark, rows, schema=TEXTS, partitions=3, also=()):
     """The rows over several partitions, with further columns whose names could clash."""
     table = small_table(spark, rows, schema).repartition(partitions)
-    return table.withColumns({name: F.lit(name) for name in CLASHING if name not in table.columns})
+    return table.withColumns({name: F.lit(name) for name in (*CLASHING, *also) if name not in table.columns})
 
 
 def assert_extras_kept(rows, *but):

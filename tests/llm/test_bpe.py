@@ -65,7 +65,7 @@ def test_no_token_crosses_a_forced_boundary(tokenizer):
 def test_columns_of_ids_and_back(spark, tokenizer):
     path, _, library = tokenizer
     rows = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice")]
-    result = decode_documents(encode_documents(frame(spark, rows), path), path).collect()
+    result = decode_documents(encode_documents(frame(spark, rows, also=["ids", "decoded"]), path), path).collect()
     expected = zip(rows, *by_library(library, [text for _, text in rows]))
     assert_same_rows([(row[:2], row.ids, row.decoded) for row in result], expected)
     assert_extras_kept(result)

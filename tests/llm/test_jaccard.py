@@ -60,7 +60,7 @@ def test_matches_brute_force(spark, many_tasks, monkeypatch):
     monkeypatch.setattr(shingles, "CHUNK_BYTES", 10_000)
     rows = awkward_rows()
     sets, links, smallest = by_brute_force(rows)
-    join = JaccardJoin(frame(spark, rows))
+    join = JaccardJoin(frame(spark, rows, also=["n_shingles", "component_id", "n_links"]))
 
     groups = join.groups().collect()
     expected = [(*row, len(each), first) for row, each, first in zip(rows, sets, smallest)]

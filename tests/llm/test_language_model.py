@@ -64,7 +64,8 @@ def test_word_order_is_learnt_over_many_cells_and_odd_rows_are_scored(spark, man
     followers = [*(f"w{number}" for number in range(8)), "rare", "unknown"]
     probes = ["", "w0", *(f"{start}{word}" for start in ("", "w0 ") for word in followers)]
     rows = [*training, *enumerate([*probes, *ODD_TEXTS], 1000), (None, "w1")]
-    scored = score_documents(frame(spark, rows), F.col("doc_id") < 1000, burn_in=1, samples=2).collect()
+    docs = frame(spark, rows, also=["trains", "score"])
+    scored = score_documents(docs, F.col("doc_id") < 1000, burn_in=1, samples=2).collect()
 
     expected = unigram_baseline(rows, lambda doc_id: doc_id is not None and doc_id < 1000)
     assert_same_rows([(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in scored], expected)

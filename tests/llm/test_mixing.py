@@ -44,7 +44,7 @@ def assert_is_a_mix(plan, rows):
 
 
 def test_targets_are_met_and_the_mix_follows_the_plan_however_the_rows_lie(spark, many_tasks):
-    plan = plan_mix(frame(spark, ROWS, DOCS), (1, 2, 3)).collect()
+    plan = plan_mix(frame(spark, ROWS, DOCS, also=["copies", "target", "weight"]), (1, 2, 3)).collect()
     assert_is_a_mix(plan, ROWS)
     mixed = mix_sources(frame(spark, ROWS[::-1], DOCS, partitions=5), (1, 2, 3)).collect()
     assert Counter(row.doc_id for row in mixed) == Counter(row.doc_id for row in plan for _ in range(row.copies))

@@ -8,7 +8,6 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from bidwright.llm import byte_network, quality_model, queries
 from bidwright.llm.byte_network import ByteNetwork, fit_network
@@ -62,7 +61,7 @@ def test_bands_catch_what_the_counts_miss(spark, labels):
         "a #1\n \n \na #1\na #1\r\n<é>": "too_few_words",
         **{text: "repeated_words" if text == ODD_TEXTS[-1] else "too_few_words" for text in ODD_TEXTS},
     }
-    docs = frame(spark, [(None, text) for text in [*verdicts, clean]]).withColumn("KEPT", F.lit("clash"))
+    docs = frame(spark, [(None, text) for text in [*verdicts, clean]], also=["KEPT", "n_words"])
     judged = apply_quality_rules(docs).collect()
     assert len(judged) == len(verdicts) + 1 and {row.text: row.reason for row in judged} == verdicts
     assert_extras_kept(judged)
@@ -96,7 +95,7 @@ def test_junk_counts_wherever_it_stands_in_a_long_text(network):
 
 def test_odd_rows_are_scored(spark, network):
     rows = [*enumerate(ODD_TEXTS), (None, "one"), (None, "one")]
-    scored = score_quality(frame(spark, rows).withColumn("score", F.lit("clash")), network).collect()
+    scored = score_quality(frame(spark, rows, also=["score", "predicted"]), network).collect()
     expected = network.probabilities(pa.array([text or "" for _, text in rows])).tolist()
     assert sorted(row.score for row in scored) == pytest.approx(sorted(expected), abs=1e-6)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored)

@@ -24,7 +24,8 @@ def smallest_largest_shard(sizes, n_shards):
 
 
 def shard(spark, rows, n_shards):
-    return assign_shards(frame(spark, rows, ROWS), n_shards, F.col("weight"), F.col("name"), [F.col("id")])
+    table = frame(spark, rows, ROWS, also=["shard", "slot"])
+    return assign_shards(table, n_shards, F.col("weight"), F.col("name"), [F.col("id")])
 
 
 @pytest.mark.parametrize("n_groups, n_shards, giant, page", [(1500, 12, 0, 64), (300, 7, 10**6, 16), (5, 9, 0, 1024)])

@@ -58,7 +58,7 @@ def test_matches_brute_force(spark, many_tasks, monkeypatch, n, block_passages):
         *(prose(seed, 900, vocabulary=2) for seed in range(100, 110)),
     ]
     rows = [*zip(range(50, -50, -1), texts), (None, base), (-99, prose(5, 40)), (-99, prose(5, 40))]
-    cut = remove_repeated_passages(frame(spark, rows), n, keep_layout=False).collect()
+    cut = remove_repeated_passages(frame(spark, rows, also=["spans", "n_words"]), n, keep_layout=False).collect()
     assert_same_rows([(row.doc_id, row.text, row.n_words, row.n_removed) for row in cut], by_brute_force(rows, n))
     assert_extras_kept(cut)
 
