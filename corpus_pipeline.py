@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode. This file belongs to `bidwright.llm`.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables.
-All but the last return the columns of `documents`.
+All but the last return the columns of `documents`. Every stage works on whole texts, drops further columns,
+and gives no rows for none. A null id, language or source is a value like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies. Of repeated rows, one stays."""
+    """Keep the smallest id of each group of exact and near copies. Texts without words stay, repeated rows once."""
     return JaccardJoin(docs.select(DOCUMENT_COLUMNS)).representatives()
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every run of 20 words that occurred before, and drop a document that loses all its words that way."""
+    """Cut every run of 20 words that occurred before. A text that loses all its words goes; one without any stays."""
     cut = remove_repeated_passages(docs.select(DOCUMENT_COLUMNS)).where("n_removed = 0 OR n_removed < n_words")
     return cut.withColumn("n_chars", F.expr("if(n_removed = 0, n_chars, length(text))")).select(DOCUMENT_COLUMNS)
 
