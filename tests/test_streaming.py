@@ -15,7 +15,7 @@ from bidwright.sources.inputs import Inputs, locations_in
 from bidwright.sources.schemas import TABLES
 from bidwright.sources.topics import StoredTopic
 from bidwright.storage import files
-from bidwright.streaming.bidding import frequency_cap_stream, match_bids_reload_job
+from bidwright.streaming.bidding import frequency_cap_stream, match_bids_reload_job, standing_bid_sales_job
 from bidwright.streaming.chain import realtime_bidding_chain, retrain_and_swap_model
 from bidwright.streaming.counters import tick_summary_job
 from bidwright.streaming.detection import detect_events_job, fresh_pair_scores_job, sliding_pair_events_job
@@ -35,17 +35,24 @@ EXACT = [name for name in statements.names() if name in JOBS]
 MERGING = ["user_sessions_stream", "decayed_interest_stream", "revenue_hourly_stream", "bid_upsert_job"]
 
 
-def deliver_in_parts(folder, n_parts, ledger_too=False):
-    """Write the awkward tables with each topic cut by row count, so in mid-batch. Pause after each part."""
+def deliver_in_parts(folder, n_parts, ledger_too=False, in_step=False):
+    """Write the awkward tables with each topic cut by row count, so in mid-batch. Pause after each part.
+
+    With `in_step`, the bids are cut at the same arrival times as the events, for a job that never waits for bids.
+    """
     tables = awkward_tables()
     topics = [name for name in tables if "arrived" in TABLES[name]]
     streams = {name: sorted(tables.pop(name), key=lambda row: (row[1], row[0])) for name in topics}
     if ledger_too:
         streams["winning_bids"] = sorted(tables.pop("winning_bids"), key=lambda row: row[-1])
+    cuts = {name: [len(rows) * part // n_parts for part in range(n_parts + 1)] for name, rows in streams.items()}
+    if in_step:
+        times = [streams["event_feed"][cut][1] for cut in cuts["event_feed"][1:-1]]
+        cuts["bid_feed"][1:-1] = [sum(row[1] < moment for row in streams["bid_feed"]) for moment in times]
     write_tables(folder, **tables)
     for part in range(n_parts):
         for name, rows in streams.items():
-            add_rows(folder, name, rows[len(rows) * part // n_parts : len(rows) * (part + 1) // n_parts])
+            add_rows(folder, name, rows[cuts[name][part] : cuts[name][part + 1]])
         yield FINAL if part == n_parts - 1 else CATCH_UP
 
 
@@ -58,7 +65,7 @@ def forget_last_commit(out):
 
 
 def run_with_crashes(spark, job, tmp_path, n_parts=2, **options):
-    for mode in deliver_in_parts(tmp_path / "in", n_parts, ledger_too=job is revenue_hourly_stream):
+    for mode in deliver_in_parts(tmp_path / "in", n_parts, job is revenue_hourly_stream, job is standing_bid_sales_job):
         forget_last_commit(tmp_path / "out")
         result = job(spark, str(tmp_path / "in"), str(tmp_path / "out"), mode, **options)
     return result
