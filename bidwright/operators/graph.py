@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,7 @@ class Arcs:
         return arriving.groupBy(F.col("dst").alias("node")).agg(*sums)
 
     @cached_property
-    def _hubs(self) -> dict[int, int]:
+    def _hubs(self) -> DataFrame | None:
         return hot_keys(self._arcs, ["src"])
 
 
@@ -78,11 +79,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into
     the node with the smallest hash that it is known to be connected to. That shrinks the graph by a
     constant factor however long its chains are. Tasks first contract the links they hold, so a
-    dense cluster is never shuffled link by link.
+    dense cluster is never shuffled link by link, and a graph that has shrunk to one chunk is finished.
     """
     labels = None
     for number in count():
-        stars = materialize(_contract(_contract(links, number).hint("rebalance"), number))
+        stars = materialize(_contract(links, number))
+        n_chunks = ceil(stars.count() / LINKS_PER_CONTRACTION)
+        stars = materialize(_contract(stars.coalesce(max(n_chunks, 1)), number))
+        if n_chunks <= 1:
+            leaders = stars.toDF("node", "component")
+            return leaders if labels is None else _relabel(labels, "component", leaders)
         lot = F.xxhash64("b", F.lit(number))
         merged = materialize(
             stars.groupBy(F.col("a").alias("node")).agg(
