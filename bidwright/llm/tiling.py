@@ -13,7 +13,7 @@ from bidwright.llm.frames import by_key, store
 from bidwright.operators.joins import Lookup
 
 # A tile has about this many members and as many probes, at most.
-TILE_ROWS = 1024
+TILE_ROWS = 256
 
 Tiles = list[tuple[slice, slice]]
 Comparison = Callable[[pa.RecordBatch, Tiles], Iterator[pa.RecordBatch]]
