@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -31,7 +31,13 @@ def store(rows: DataFrame) -> DataFrame:
 
 def by_key(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out by key for work that is costly per byte, which adaptive execution would give too few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_n_tasks(rows), *keys)
+
+
+def in_turn(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by a column that counts from 0. The groups are dealt to the tasks in turn, which is evener than by hash."""
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(min(_n_tasks(rows), n_groups), number).groupBy(number)
 
 
 def spare_name(purpose: str) -> str:
@@ -73,5 +79,9 @@ def per_text(schema: str, compute: Callable[..., Sequence], *columns: Column, ma
     return F.arrow_udf(apply, declared).asNondeterministic()(*columns)
 
 
+def _n_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind, safe=False) if isinstance(values, pa.Array) else pa.array(values, kind)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidwright.llm import arrays
-from bidwright.llm.frames import by_key, store
+from bidwright.llm.frames import in_turn, store
 from bidwright.llm.words import Words
 
 # A task inverts the shingles of this much text at a time, and one bucket gets about as many.
@@ -38,7 +38,7 @@ def shared_shingles(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, Da
     """
     n_buckets = (texts.agg(F.sum("n_bytes")).first()[0] or 0) // CHUNK_BYTES + 1
     postings = texts.select("node", "text").mapInArrow(partial(_invert, shingle_words, n_buckets), _POSTINGS)
-    tallies = store(by_key(postings, "bucket").groupBy("bucket").applyInArrow(_bundle, _TALLIES))
+    tallies = store(in_turn(postings, "bucket", n_buckets).applyInArrow(_bundle, _TALLIES))
     members = tallies.where("node IS NOT NULL")
     owned = tallies.where("node IS NULL").groupBy("owner", "bundle", "frequency").agg(F.sum("weight").alias("weight"))
     sizes = members.groupBy("node").agg(F.sum("weight").alias("size"))
