@@ -7,16 +7,16 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from bidwright.plans.accounting import incremental_accounting_merge, replay_revenue_backfill
 from bidwright.plans.feeds import winning_bids_publish
+from bidwright.plans.flooding import flooding_senders_job
 from bidwright.session import settings, small_table
 from bidwright.sources.inputs import Inputs, locations_in
 from bidwright.sources.topics import StoredTopic
 from bidwright.storage import files
 from bidwright.storage.tables import AppendTable, ExpiringTable
-from bidwright.streaming import runner
+from bidwright.streaming import interests, runner
 from bidwright.streaming.bidding import match_bids_reload_job, standing_bid_sales_job
 from bidwright.streaming.chain import realtime_bidding_chain
 from bidwright.streaming.counters import tick_summary_job
@@ -24,6 +24,7 @@ from bidwright.streaming.dashboard import dashboard_serving_job
 from bidwright.streaming.detection import event_time_detect_stream
 from bidwright.streaming.export import archive_topic_job
 from bidwright.streaming.ledger import Books, land_winning_bids_job
+from bidwright.streaming.messages import dedup_messages_stream
 from bidwright.streaming.product_index import INDEX, product_index_job
 from bidwright.streaming.releases import Releases
 from bidwright.streaming.runner import FINAL, RunMode, StreamJob
@@ -173,6 +174,42 @@ def test_the_published_ledger_is_a_topic_that_grows(spark, folder, out):
     assert StoredTopic(spark, f"{out}/winning_bids").read().dropna().count() == 4
 
 
+def test_only_digests_of_valid_messages_are_remembered(spark, folder, out):
+    for run in (0, 10):
+        copies = [(run + n, at(run + 5 - n), message(0, "u", ["beer"])) for n in (1, 2)]
+        add_rows(folder, "tweet_feed", [*copies, (run, at(run), "broken")])
+        assert dedup_messages_stream(spark, folder, out).count() == 1
+    assert StoredTopic(spark, f"{out}/messages").read().select("msg_id", "arrived").collect() == [(2, at(3))]
+    assert stored(spark, f"{out}/quarantine").count() == 2
+    [(digest, n_copies)] = spark.read.load(f"{out}/checkpoint", "statestore").select("key.*", "value.*").collect()
+    assert (len(digest), n_copies) == (64, 4)
+
+
+def test_only_sessions_near_new_ticks_are_rebuilt(spark, folder, out, monkeypatch):
+    add_rows(folder, "vector_ticks", [tick(n, 0, 100 * n, uid, vec(1)) for n in range(20) for uid in "uv"])
+    interests.user_sessions_stream(spark, folder, out)
+    rebuilt, join_sessions = [], interests.join_sessions
+
+    def counting(pieces, gap_seconds):
+        rebuilt.append(pieces.count())
+        return join_sessions(pieces, gap_seconds)
+
+    monkeypatch.setattr(interests, "join_sessions", counting)
+    add_rows(folder, "vector_ticks", [tick(99, 1, 550, "u", vec(1))])
+    assert interests.user_sessions_stream(spark, folder, out).count() == 39 and rebuilt == [3]
+
+
+def test_the_list_of_flooders_is_replaced(spark, folder, out, tmp_path):
+    stamps = {"steady": (0, 1800, 3600, 3600, 5400), "burst": (3599, 3601, 7198.999999)}
+    add_rows(folder, "tweet_feed", [(0, at(0), message(n, uid, [])) for uid in stamps for n in stamps[uid]])
+    for n_wins in (1, 2):
+        add_rows(folder, "winning_bids", [("ale", uid, 1.5, at(0), at(0)) for uid in stamps])
+        flagged = flooding_senders_job(spark, folder, out, limit=2)
+        assert flagged.collect() == [("burst", "ale", 3, n_wins, 1.5 * n_wins)]
+    assert stored(spark, max(tmp_path.glob("out/flagged_senders/v*"))).collect() == [("burst", 3)]
+    assert stored(spark, max(tmp_path.glob("out/flood_costs/v*"))).collect() == [("ale", 2, 3.0)]
+
+
 def test_landing_opens_only_recent_parts(spark, folder, out, monkeypatch):
     books, opened = Books(StreamJob(spark, out, FINAL), Inputs(spark, folder).wins()), []
 
@@ -209,4 +246,4 @@ def test_a_topic_between_running_stages_does_not_grow(spark, folder, out, tmp_pa
         for active in spark.streams.active:
             active.stop()
         running.join()
-    assert land_winning_bids_job(spark, folder, out).select(F.col("n_new")).collect() == [(3,)]
+    assert land_winning_bids_job(spark, folder, out).select("n_new").collect() == [(3,)]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bidwright.plans import trends
 from bidwright.plans.accounting import accounting_job, incremental_accounting_merge, ledger_price_audit
 from bidwright.plans.feeds import archive_hour_scan, tweet_decode
 from bidwright.plans.model_files import load_product_models, load_word_model
@@ -149,6 +150,20 @@ def test_streamed_archive_feeds_the_batch_jobs(spark, awkward, tmp_path):
     assert_matches_statement(regional_history_job(spark, locations), "regional_history_job", awkward)
 
 
+def test_one_pass_over_the_archive_fills_history_and_quarantine(spark, awkward, tmp_path, monkeypatch):
+    sources, store = [], trends.store
+
+    def recording(rows, path):
+        sources.extend(rows.inputFiles())
+        return store(rows, path)
+
+    monkeypatch.setattr(trends, "store", recording)
+    regional_history_job(spark, awkward, str(tmp_path))
+    assert sources and not [name for name in sources if name.endswith(".gz")]
+    n_invalid = query(awkward, "SELECT count(*) FROM vector_ticks ANTI JOIN valid_ticks USING (msg_id)")
+    assert [(spark.read.parquet(f"{tmp_path}/quarantine/*").count(),)] == n_invalid
+
+
 def test_second_accounting_run_adds_nothing(spark, awkward, tmp_path):
     accounting_job(spark, awkward, str(tmp_path))
     assert_matches_statement(accounting_job(spark, awkward, str(tmp_path)), "accounting_job", awkward)
