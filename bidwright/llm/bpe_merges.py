@@ -2,6 +2,7 @@
 
 import heapq
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +100,7 @@ class Merges:
 
     def _merge_by_heap(self, symbols: np.ndarray) -> None:
         """The same order of merges for one fragment, in n log n steps."""
-        size = len(symbols)
+        size, tokens, rank_of = len(symbols), symbols.tolist(), self._rank_by_pair.get
         ranks = [*self._rank(symbols[:-1], symbols[1:]).tolist(), self._no_rule]
         before, after = list(range(-1, size)), list(range(1, size + 1))
         heap = sorted(zip(ranks, range(size)))
@@ -108,10 +109,15 @@ class Merges:
             if ranks[at] != rank:
                 continue
             gone = after[at]
-            symbols[at], symbols[gone] = self._results[rank], _GONE
+            tokens[at], tokens[gone] = self._results.item(rank), _GONE
             ranks[at] = ranks[gone] = self._no_rule
             after[at], before[after[gone]] = after[gone], at
             for left in (before[at], at):
                 if left >= 0 and after[left] < size:
-                    ranks[left] = int(self._rank(symbols[left], symbols[after[left]]))
+                    ranks[left] = rank_of(tokens[left] << 32 | tokens[after[left]], self._no_rule)
                     heapq.heappush(heap, (ranks[left], left))
+        symbols[:] = tokens
+
+    @cached_property
+    def _rank_by_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
