@@ -59,10 +59,10 @@ def mix_sources(
 
     Rows with equal id, source and text pool their copies, and any one of them stands for the others.
     """
-    identity = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
+    identity = F.to_json(F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")))
     plan = plan_mix(docs, weights, share, max_epochs, seed).where("copies > 0")
     # Each row of the plan is repeated on its own, so a flood of equal rows never builds one huge array.
-    wanted = plan.select(F.struct("doc_id", "source", "text_hash").alias("identity"), "copies")
+    wanted = plan.select(F.to_json(F.struct("doc_id", "source", "text_hash")).alias("identity"), "copies")
     distinct = docs.select(identity.alias("identity"), F.struct("*").alias("doc")).dropDuplicates(["identity"])
     taken = distinct.join(wanted, "identity")
     return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
