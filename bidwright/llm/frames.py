@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -13,7 +13,11 @@ from bidwright.llm.arrays import SLICE_BYTES, slices
 from bidwright.session import settings
 from bidwright.storage.scratch import materialize
 
+# Executors hold a batch several times over, outside their heap. Spark's own bound of 64 MB is meant for short rows.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(12 << 20)
+
 _STEP_SETTINGS = {
+    _BATCH_SETTING: _BATCH_BYTES,
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -63,7 +67,12 @@ def join_fields(rows: DataFrame, key: Column, table: DataFrame, how: str = "left
 
 
 def per_text(schema: str, compute: Callable[..., Sequence], *columns: Column, max_bytes: int = SLICE_BYTES) -> Column:
-    """A struct of the arrays that `compute` returns for bounded slices of `columns`, the first of which is text."""
+    """A struct of the arrays that `compute` returns for bounded slices of `columns`, the first of which is text.
+
+    Unless the session has a bound for Arrow batches, it is given one, since the caller runs the result later.
+    """
+    if (conf := SparkSession.active().conf).get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, _BATCH_BYTES)
     declared = StructType.fromDDL(schema)
     fields = list(to_arrow_type(declared))
 
