@@ -22,6 +22,12 @@ class Vocabulary:
     def __init__(self, entries: DataFrame, bound: DataFrame | None = None) -> None:
         self._lookup = Lookup(entries.select("word", "vec"), "word", bound=bound)
 
+    def loaded(self) -> "Vocabulary":
+        """Measure the vocabulary and broadcast a small one now, rather than on first use."""
+        if self._lookup.is_small:
+            _ = self._shared
+        return self
+
     def embed(self, texts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
         """Per group of `keys` with a known word: the sum `vec` of its known `words`, and their number `n_words`."""
         occurrences = self._lookup.join(texts.withColumn("word", F.explode_outer("words")))

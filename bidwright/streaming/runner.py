@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from itertools import chain
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,9 @@ _STATE_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
 }
 
+# A query copies the settings of the session as it starts, so two must not start at once.
+_STARTING = Lock()
+
 LATE = "late"
 
 _TIME_MARK = "time_mark"
@@ -111,6 +115,7 @@ class StreamJob:
         self._n_sources = 0
         self._with_closing: Callable[[DataFrame], DataFrame] | None = None
         self.handed_over: list[StoredTopic] = []
+        self.preparations: list[Callable[[], object]] = []
 
     def path(self, name: str) -> str:
         """The location of one of the job's outputs."""
@@ -120,6 +125,10 @@ class StreamJob:
         """Declare that the job reads another stage's topic, which need not keep what all such jobs have read."""
         self.handed_over.append(topic)
 
+    def meanwhile(self, prepare: Callable[[], object]) -> None:
+        """Have something that `write` will need, such as a model, loaded while the first micro-batch is read."""
+        self.preparations.append(prepare)
+
     def watermarked(
         self, inputs: Inputs, feed: str, decode: Callable[[DataFrame], DataFrame], clock: DataFrame | None = None
     ) -> DataFrame:
@@ -214,9 +223,10 @@ class StreamJob:
         context = self.spark.sparkContext
         partitions = max(context.defaultParallelism, 1 if context.master.startswith("local") else _CLUSTER_PARTITIONS)
         defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
-        unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
-        with settings(self.spark, unset):
-            return self._writer.trigger(**trigger).start()
+        with _STARTING:
+            unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
+            with settings(self.spark, unset):
+                return self._writer.trigger(**trigger).start()
 
     def end_input(self) -> None:
         """Declare the input complete. The next micro-batch closes all open batches."""
@@ -272,6 +282,8 @@ def _await_all(jobs: Sequence[StreamJob]) -> None:
     try:
         for job in jobs:
             queries.append(job.start())
+        for prepare in chain(*(job.preparations for job in jobs)):
+            prepare()
         running = queries
         while running := [query for query in running if not query.awaitTermination(_CHECK_SECONDS / len(running))]:
             if jobs[0].mode.every and not jobs[0].mode.batch_limit:
