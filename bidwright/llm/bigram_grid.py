@@ -18,7 +18,7 @@ SMOOTHING = 0.1
 CONTEXT, DISH = 0, 1
 
 QUESTIONS = "cell long, block long, bigrams binary, counts binary"
-ANSWERS = "cell long, block long, log_probabilities binary"
+ANSWERS = "cell int, block long, log_probabilities binary"
 TALLIES = "slice long, role long, places binary, customers binary, tables binary"
 CELLS = f"cell long, bigrams binary, counts binary, lone array<struct<{TALLIES}>>"
 TOTALS = "sweep long, slice long, role long, customers binary, tables binary, n_customers long, n_tables long"

@@ -13,11 +13,11 @@ from functools import reduce
 from math import isqrt
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from bidwright.llm.bigram_grid import ANSWERS, CELLS, CONTEXT, DISH, QUESTIONS, SCORES, TALLIES, TOTALS, Grid, Sweep
-from bidwright.llm.frames import by_key, store
+from bidwright.llm.frames import in_turn, store
 from bidwright.llm.restaurants import PitmanYor
 from bidwright.llm.token_blocks import TokenBlocks, number_tokens
 
@@ -53,7 +53,7 @@ def score_documents(
     grid = Grid(n_slices, width, corpus.n_training_tokens, corpus.n_training_words, contexts, root, seed)
 
     questions = corpus.blocks.drop("doc_ids", "counts").mapInArrow(grid.ask, QUESTIONS)
-    cells = store(questions.groupBy("cell").applyInArrow(lambda asked: grid.count(asked), CELLS))
+    cells = store(_by_cell(questions, grid).applyInArrow(lambda asked: grid.count(asked), CELLS))
     chain = _sample(grid, cells, burn_in + samples)[burn_in:]
     scores = _score(grid, corpus, questions, chain)
     perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))
@@ -77,8 +77,7 @@ def _sample(grid: Grid, cells: DataFrame, n_sweeps: int) -> list[tuple[Sweep, Da
         if before is None:
             tallies = repeated.mapInArrow(grid.seat_first, TALLIES)
         else:
-            slices = by_key(_sent_to_cells(totals, grid), "cell").groupBy("cell")
-            tallies = by_key(repeated, "cell").groupBy("cell").cogroup(slices).applyInArrow(reseat, TALLIES)
+            tallies = _by_cell(repeated, grid).cogroup(_sent_to_cells(totals, grid)).applyInArrow(reseat, TALLIES)
         totals = store(tallies.union(lone).groupBy("slice", "role").applyInArrow(seat_root, TOTALS))
         sizes = totals.where(F.col("role") == DISH).select("n_customers", "n_tables").collect()
         number = 0 if before is None else before.number + 1
@@ -99,14 +98,18 @@ def _score(grid: Grid, corpus: TokenBlocks, questions: DataFrame, chain: list[tu
     def sum_up(block: pa.Table, replies: pa.Table) -> pa.Table:
         return grid.sum_up(block, replies)
 
-    slices = _sent_to_cells(reduce(DataFrame.union, totals), grid).groupBy("cell")
-    answers = questions.groupBy("cell").cogroup(slices).applyInArrow(answer, ANSWERS)
+    slices = _sent_to_cells(reduce(DataFrame.union, totals), grid)
+    answers = store(_by_cell(questions, grid).cogroup(slices).applyInArrow(answer, ANSWERS))
     return corpus.blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(sum_up, SCORES)
 
 
-def _sent_to_cells(totals: DataFrame, grid: Grid) -> DataFrame:
+def _by_cell(rows: DataFrame, grid: Grid) -> GroupedData:
+    return in_turn(rows, "cell", grid.n_slices**2)
+
+
+def _sent_to_cells(totals: DataFrame, grid: Grid) -> GroupedData:
     """A slice's totals as contexts go to the cells of its row, and those as dishes to the cells of its column."""
     own, other = F.col("slice"), F.col("other")
     cell = F.when(F.col("role") == CONTEXT, own * grid.n_slices + other).otherwise(other * grid.n_slices + own)
     copies = totals.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(grid.n_slices - 1))))
-    return copies.select(cell.alias("cell"), "sweep", "role", "customers", "tables")
+    return _by_cell(copies.select(cell.alias("cell"), "sweep", "role", "customers", "tables"), grid)
