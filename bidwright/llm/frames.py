@@ -1,6 +1,9 @@
 """DataFrame helpers that the operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
@@ -11,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from bidwright.llm.arrays import SLICE_BYTES, slices
 from bidwright.session import settings
-from bidwright.storage.scratch import materialize
+from bidwright.storage.scratch import materialize, scratch_scope
 
 # Executors hold a batch several times over, outside their heap. Spark's own bound of 64 MB is meant for short rows.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(12 << 20)
@@ -33,6 +36,14 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables stored within the block when it ends. What the yielded function stores outlasts it."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        yield partial(outside.run, store)
+
+
 def by_key(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out by key for work that is costly per byte, which adaptive execution would give too few tasks."""
     return rows.repartition(_n_tasks(rows), *keys)

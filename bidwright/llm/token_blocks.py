@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidwright.llm import arrays
-from bidwright.llm.frames import store
+from bidwright.llm.frames import store, working_tables
 from bidwright.llm.words import Words
-from bidwright.storage.scratch import scratch_scope
 
 BLOCK_BYTES = 6 << 20
 
@@ -48,8 +47,7 @@ class TokenBlocks(NamedTuple):
 
 def number_tokens(docs: DataFrame) -> TokenBlocks:
     """Turn `docs` (`doc_id`, `trains`, binary `text`) into blocks of words, A to Z folded, and an end per text."""
-    spark = docs.sparkSession
-    with scratch_scope(spark):
+    with working_tables(docs.sparkSession) as keep:
         read = store(docs.mapInArrow(_read_blocks, _READ).withColumn("block", F.monotonically_increasing_id()))
         n_tokens, n_training = (total or 0 for total in read.agg(F.sum("n_tokens"), F.sum("n_training")).first())
         n_shards = n_tokens // SHARD_TOKENS + 1
@@ -69,8 +67,7 @@ def number_tokens(docs: DataFrame) -> TokenBlocks:
             return block.append_column("numbers", pa.array([numbers])).append_column("counts", pa.array([counts]))
 
         documents = read.select("block", "doc_ids", "trains", "lengths", "tokens").groupBy("block")
-        with scratch_scope(spark, keep=True):
-            blocks = store(documents.cogroup(answers.groupBy("block")).applyInArrow(number, _NUMBERED))
+        blocks = keep(documents.cogroup(answers.groupBy("block")).applyInArrow(number, _NUMBERED))
     return TokenBlocks(blocks, n_shards, max(width, 1), n_training, n_trained)
 
 

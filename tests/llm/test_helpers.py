@@ -10,8 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bidwright.llm import arrays, tiling
+from bidwright.llm.frames import store, working_tables
 from bidwright.llm.prefix_sums import with_prefix_sums
 from bidwright.llm.words import Words
+from bidwright.storage import files
 from tests.llm.corpus import assert_extras_kept, frame, words_of
 
 TEXT_LISTS = st.lists(st.none() | st.text("aA\x00é \n\x0b\x1c\xa0", max_size=40), min_size=2, max_size=6)
@@ -43,6 +45,14 @@ def test_groups_are_never_torn_between_batches():
     assert groups == [[1, 1, 1], [2], [3, 3], [4]]
 
 
+def test_a_kept_table_outlasts_only_its_own_block(spark):
+    with working_tables(spark):
+        with working_tables(spark) as keep:
+            [passing], [kept] = (save(spark.range(0, 3, 1, 1)).inputFiles() for save in (store, keep))
+        assert files.exists(spark, kept) and not files.exists(spark, passing)
+    assert not files.exists(spark, kept)
+
+
 def test_prefix_sums_across_ranges_with_a_hot_group_and_ties(spark, many_tasks):
     rows = [(None if n % 7 == 0 else "hot" if n % 7 > 2 else f"g{n % 50}", n // 40, n // 40 + 1) for n in range(600)]
     table = frame(spark, rows, "name string, place long, amount long")
