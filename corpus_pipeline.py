@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from bidwright.llm.bpe import encode_documents
 from bidwright.llm.cli import run_from_command_line
-from bidwright.llm.frames import store
+from bidwright.llm.frames import working_tables
 from bidwright.llm.jaccard import JaccardJoin
 from bidwright.llm.mixing import mix_sources
 from bidwright.llm.quality_model import score_quality
 from bidwright.llm.queries import SOURCE_WEIGHTS, default_tokenizer, fit_quality, read_table
 from bidwright.llm.substrings import remove_repeated_passages
-from bidwright.storage.scratch import scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -64,10 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, (*earlier, (_, last)) = read_table(spark, sf_dir, "documents"), STAGES
     for _, stage in earlier:
-        with scratch_scope(spark):
-            kept = stage(spark, docs, sf_dir)
-            with scratch_scope(spark, keep=True):
-                docs = store(kept)
+        with working_tables(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
 
 
