@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidwright.llm.arrays import as_lists, covered, flattened, run_offsets, segment_sums, sliced
-from bidwright.llm.frames import by_key, join_fields, per_text, store, with_fields
+from bidwright.llm.frames import by_key, join_fields, per_text, store, with_fields, working_tables
 from bidwright.llm.relative_lz import ReferenceBlock
 from bidwright.llm.words import Words
 
@@ -77,11 +77,12 @@ def _shared_anchors(keyed: DataFrame, min_words: int) -> DataFrame:
             passages = _passages(Words(batch["text"]), min_words)
             yield batch.select(_KEY).take(passages.text).append_column("anchor", pa.array(passages.anchor))
 
-    anchors = store(keyed.mapInArrow(list_anchors, "doc long, variant long, anchor long"))
-    shared = store(anchors.groupBy("anchor").count().where("count > 1"))
-    crowded = F.when(F.col("count") > BLOCK_PASSAGES, F.col("anchor"))
-    by_doc = anchors.join(shared, "anchor").groupBy(_KEY)
-    return store(by_doc.agg(F.collect_set("anchor").alias("anchors"), F.collect_set(crowded).alias("crowded")))
+    with working_tables(keyed.sparkSession) as keep:
+        anchors = store(keyed.mapInArrow(list_anchors, "doc long, variant long, anchor long"))
+        shared = store(anchors.groupBy("anchor").count().where("count > 1"))
+        crowded = F.when(F.col("count") > BLOCK_PASSAGES, F.col("anchor"))
+        by_doc = anchors.join(shared, "anchor").groupBy(_KEY)
+        return keep(by_doc.agg(F.collect_set("anchor").alias("anchors"), F.collect_set(crowded).alias("crowded")))
 
 
 class _Passages(NamedTuple):
