@@ -68,6 +68,19 @@ def bursts(ticks: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def sessions_within_reach(sessions: DataFrame, pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """The `sessions` that a user's new `pieces` could extend, with the same columns as those.
+
+    The time span of all pieces is applied first, as a constant filter that reaches the scan.
+    """
+    since, until = shift_time(F.min("first_ts"), -gap_seconds), shift_time(F.max("last_ts"), gap_seconds)
+    span = pieces.agg(F.unix_micros(since), F.unix_micros(until)).first()
+    earliest, latest = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
+    in_span = sessions.where((F.col("last_ts") >= earliest) & (F.col("first_ts") <= latest))
+    reach = pieces.groupBy("uid").agg(since.alias("since"), until.alias("until"))
+    return in_span.join(reach, "uid").where("last_ts >= since AND first_ts <= until").select(pieces.columns)
+
+
 def join_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
     """Join each user's pieces, which may overlap, wherever at most `gap_seconds` lie between them."""
     in_order = Window.partitionBy("uid").orderBy("first_ts")

@@ -226,6 +226,27 @@ class KeyedTable(SnapshotTable):
         return stored.join(keys, [F.col(name).eqNullSafe(F.col(f"new_{name}")) for name in self.key], how)
 
 
+class TimedTable(KeyedTable):
+    """A keyed table whose files are sorted by the time `by`, so that a filter for recent rows skips the old pages.
+
+    A new row without that time only removes the stored rows with its key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], by: str) -> None:
+        super().__init__(spark, path, schema, key)
+        self._by = by
+
+    def read(self) -> DataFrame:
+        """The rows of the current version. The returned frame does not see later ones."""
+        return super().read().dropna(subset=[self._by])
+
+    def _write_version(self, rows: DataFrame, version: int | None, kind: str) -> None:
+        rows = rows.dropna(subset=[self._by]) if kind == "full" else rows
+        # Parquet keeps no statistics for Spark's default encoding of times.
+        with settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+            super()._write_version(rows.sortWithinPartitions(self._by), version, kind)
+
+
 def _part_name(number: int) -> str:
     return f"part{number:019d}"
 

@@ -7,12 +7,13 @@ them into the stored table, which is their only state.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidwright.functions.times import HOUR, MINUTE, batch_end, seconds_between, shift_time
+from bidwright.functions.times import HOUR, MINUTE, batch_end, seconds_between
 from bidwright.functions.vectors import vector_mean
-from bidwright.operators.periods import bursts, join_sessions
+from bidwright.operators.periods import bursts, join_sessions, sessions_within_reach
 from bidwright.sources.decode import decode_ticks
 from bidwright.sources.inputs import Inputs, Locations
-from bidwright.storage.tables import KeyedTable
+from bidwright.storage.scratch import materialize
+from bidwright.storage.tables import KeyedTable, TimedTable
 from bidwright.streaming.runner import AUTO, RunMode, StreamJob, with_refusal
 
 SESSIONS = (
@@ -30,25 +31,20 @@ def user_sessions_stream(
     """Keep in `sessions` each user's bursts of activity and the product that fits each best.
 
     A session ends after a silence of more than `gap_seconds`. A late tick may join two stored sessions.
+    A micro-batch rebuilds and scores only the sessions within reach of their user's new ticks.
     """
     inputs, job = Inputs(spark, data), StreamJob(spark, out_dir, mode)
-    catalogue, table = inputs.catalogue(), KeyedTable(spark, job.path("sessions"), SESSIONS, ["uid"])
+    catalogue = inputs.catalogue()
+    table = TimedTable(spark, job.path("sessions"), SESSIONS, ["uid", "first_ts"], by="last_ts")
 
     def merge(ticks: DataFrame, batch_id: int) -> None:
-        pieces = bursts(ticks, gap_seconds)
-        since, until = shift_time(F.min("first_ts"), -gap_seconds), shift_time(F.max("last_ts"), gap_seconds)
-        reach = pieces.groupBy("uid").agg(since.alias("since"), until.alias("until"))
-
-        def combine(rows: DataFrame) -> DataFrame:
-            """Only the sessions within reach of a user's new ticks are sorted and scored again."""
-            is_near = F.expr("(last_ts >= since AND first_ts <= until) IS TRUE")
-            placed = rows.join(reach, "uid", "left")
-            sessions = join_sessions(placed.where(is_near), gap_seconds).withColumn("sum", F.col("vec"))
-            named = catalogue.best_items(sessions, ["uid", "first_ts"], 1, keep_unmatched=True)
-            columns = table.schema.names
-            return named.withColumnRenamed("sum", "vec").select(columns).union(placed.where(~is_near).select(columns))
-
-        table.merge(pieces, combine, batch_id)
+        pieces = materialize(bursts(ticks, gap_seconds))
+        touched = materialize(sessions_within_reach(table.read(), pieces, gap_seconds))
+        sessions = join_sessions(pieces.unionByName(touched), gap_seconds)
+        named = catalogue.best_items(sessions.withColumn("sum", F.col("vec")), table.key, 1, keep_unmatched=True)
+        named = materialize(named.withColumnRenamed("sum", "vec"))
+        absorbed = touched.select(table.key).join(named, table.key, "anti")
+        table.upsert(named.unionByName(absorbed, allowMissingColumns=True), batch_id)
 
     job.writes(_ticks(inputs, mode), merge).run()
     return table.read().drop("vec")

@@ -199,6 +199,17 @@ def test_only_sessions_near_new_ticks_are_rebuilt(spark, folder, out, monkeypatc
     assert interests.user_sessions_stream(spark, folder, out).count() == 39 and rebuilt == [3]
 
 
+def test_a_large_session_table_takes_only_what_changed(spark, folder, out, tmp_path, as_if_huge):
+    add_rows(folder, "vector_ticks", [tick(n, 0, 100 * n, "u", vec(1)) for n in range(20)])
+    interests.user_sessions_stream(spark, folder, out)
+    add_rows(folder, "vector_ticks", [tick(99, 1, 550, "u", vec(1))])
+    sessions = interests.user_sessions_stream(spark, folder, out)
+    expected = [(at(100 * n), 3 if n == 5 else 1) for n in range(20) if n != 6]
+    assert_same_rows(sessions.select("first_ts", "n_ticks").collect(), expected)
+    changes = stored(spark, max(tmp_path.glob("out/sessions/v*-changes")))
+    assert_same_rows(changes.select("first_ts", "last_ts").collect(), [(at(500), at(600)), (at(600), None)])
+
+
 def test_the_list_of_flooders_is_replaced(spark, folder, out, tmp_path):
     stamps = {"steady": (0, 1800, 3600, 3600, 5400), "burst": (3599, 3601, 7198.999999)}
     add_rows(folder, "tweet_feed", [(0, at(0), message(n, uid, [])) for uid in stamps for n in stamps[uid]])

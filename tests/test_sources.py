@@ -22,7 +22,7 @@ from bidwright.sources.inputs import Inputs, locations_in
 from bidwright.sources.models import CSV_CATALOGUE
 from bidwright.storage import files
 from bidwright.storage.scratch import materialize, scratch_scope
-from bidwright.storage.tables import AppendTable, KeyedTable, SnapshotTable
+from bidwright.storage.tables import AppendTable, KeyedTable, SnapshotTable, TimedTable
 from bidwright.streaming.export import archive_topic_job
 from tests.compare import assert_matches_statement, assert_same_rows, query
 from tests.tables import at, line, vec
@@ -77,6 +77,23 @@ def test_a_version_is_merged_once(spark, tmp_path, either_size):
     assert_same_rows(table.read().collect(), [(None, 2), ("a", 3)])
 
 
+def test_a_row_without_a_time_removes_its_key(spark, tmp_path, either_size):
+    table, expected = TimedTable(spark, str(tmp_path), "key string, ts timestamp", ["key"], by="ts"), {}
+    for rows in ({"a": 1, "b": 2, "c": None}, {"a": None}, {"a": 3, "b": None}, {"a": None, "c": 4}, {"b": 5}):
+        table.upsert(small_table(spark, list(rows.items()), SCHEMA).withColumn("ts", F.timestamp_seconds("n")))
+        expected = {key: second for key, second in (expected | rows).items() if second}
+        assert_same_rows(table.read().select("key", F.unix_seconds("ts")).collect(), list(expected.items()))
+
+
+def test_a_filter_for_recent_rows_skips_the_old_ones(spark, tmp_path):
+    table = TimedTable(spark, str(tmp_path), "id long, ts timestamp", ["id"], by="ts")
+    table.replace(spark.range(0, 200_000, 1, 1).withColumn("ts", F.timestamp_seconds(F.col("id") * 7919 % 200_000)))
+    recent = table.read().where(F.col("ts") >= F.timestamp_seconds(F.lit(199_990)))
+    assert len(recent.collect()) == 10
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20_000
+
+
 def test_a_scope_removes_its_scratch_space(spark):
     with scratch_scope(spark):
         [passing] = materialize(spark.range(0, 3, 1, 1)).inputFiles()
