@@ -13,6 +13,7 @@ from bidwright.llm.arrays import as_lists, flattened, ranges, run_offsets
 from bidwright.llm.cross_polytope import CrossPolytopeHash
 from bidwright.llm.frames import store
 from bidwright.llm.tiling import Tiles, Tiling
+from bidwright.operators.joins import Lookup
 from bidwright.operators.ranking import first_per_group, top_per_group
 
 # A table gets so many buckets that they hold this many vectors on average, or up to twice as many.
@@ -26,6 +27,8 @@ _VECTORS_AT_ONCE, _QUERIES_AT_ONCE = 1024, 64
 # A matrix product only shortlists, with this slack for its rounding.
 _MARGIN = 1e-9
 
+_PAIR = "query_id long, vec_id long, score double"
+
 
 class NeighbourIndex:
     """Hash tables over all `vectors` (`vec_id`, `embedding`).
@@ -47,12 +50,12 @@ class NeighbourIndex:
         """
         queries = store(_usable(queries))
         # Of identical vectors, only the first k + 1 can be among anyone's k nearest.
-        members = store(top_per_group(self._vectors, ["embedding"], ["vec_id"], k + 1).drop("place"))
+        members = _first_copies(self._vectors, k + 1)
         both = _sides(members, queries)
         n_members, dimensions = both.selectExpr("count_if(NOT is_probe)", "max(size(embedding))").first()
         bits = max((n_members // BUCKET_ROWS).bit_length() - 1, 1)
         hashing = CrossPolytopeHash(dimensions or 1, bits, self._n_tables, self._seed)
-        sample = store(queries.orderBy(F.xxhash64("vec_id", F.lit(self._seed))).limit(sample_queries))
+        sample = queries.orderBy(F.xxhash64("vec_id", F.lit(self._seed))).limit(sample_queries).toArrow()
         n_probes = _probes_needed(hashing, members, sample, k, recall)
 
         hashed = store(_sides(_with_buckets(members, hashing, 1), _with_buckets(queries, hashing, n_probes)))
@@ -85,12 +88,21 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return first_per_group(rows, ["vec_id"], ["embedding"])
 
 
+def _first_copies(vectors: DataFrame, n_copies: int) -> DataFrame:
+    """Of identical vectors, those with the `n_copies` smallest ids. Only ids and 64-bit hashes are sorted."""
+    marked = vectors.withColumn("digest", F.xxhash64("embedding"))
+    firsts = top_per_group(marked.select("digest", "vec_id"), ["digest"], ["vec_id"], n_copies)
+    limits = store(firsts.where(F.col("place") == n_copies).selectExpr("digest", "vec_id AS last_id"))
+    limited = Lookup(limits, "digest").join(marked, "left")
+    return limited.where("last_id IS NULL OR vec_id <= last_id").select(vectors.columns)
+
+
 def _sides(members: DataFrame, queries: DataFrame) -> DataFrame:
     return members.withColumn("is_probe", F.lit(False)).unionByName(queries.withColumn("is_probe", F.lit(True)))
 
 
 def _compare(tiling: Tiling, entries: DataFrame, k: int) -> DataFrame:
-    return tiling.compare(entries, "vec_id", partial(_rerank, k), "query_id long, vec_id long, score double")
+    return tiling.compare(entries, "vec_id", partial(_rerank, k), _PAIR)
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
@@ -114,18 +126,31 @@ def _with_buckets(vectors: DataFrame, hashing: CrossPolytopeHash, n_probes: int)
     return vectors.withColumn("buckets", buckets("embedding"))
 
 
-def _probes_needed(hashing: CrossPolytopeHash, members: DataFrame, sample: DataFrame, k: int, recall: float) -> int:
+def _true_neighbours(members: DataFrame, sample: pa.Table, k: int) -> DataFrame:
+    """Brute force for the bounded sample, which is sent to the vectors so that they need no shuffle."""
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            both = pa.concat_batches([batch.cast(schema), *sample.cast(schema).to_batches()])
+            yield from _rerank(k, both, [(slice(0, len(batch)), slice(len(batch), len(both)))])
+
+    return top_per_group(members.mapInArrow(compare, _PAIR), ["query_id"], [F.desc("score"), "vec_id"], k)
+
+
+def _probes_needed(hashing: CrossPolytopeHash, members: DataFrame, sample: pa.Table, k: int, recall: float) -> int:
     """How deep the sample has to probe to meet that share of its true neighbours. Collects k rows per sampled query."""
-    truth = _exact(members, sample, k).select("query_id", "vec_id").collect()
+    truth = _true_neighbours(members, sample, k).select("query_id", "vec_id").collect() if len(sample) else []
     if not truth:
         return 1
     query_ids, vec_ids = zip(*truth)
 
-    def units_of(rows: DataFrame, ids: tuple[int, ...]) -> np.ndarray:
-        known = rows.where(F.col("vec_id").isin(*set(ids))).toArrow().sort_by("vec_id")
+    def units_of(rows: pa.Table, ids: tuple[int, ...]) -> np.ndarray:
+        known = rows.sort_by("vec_id")
         return _units(known["embedding"])[np.searchsorted(known["vec_id"], ids)]
 
-    queries, homes = units_of(sample, query_ids), hashing.buckets(units_of(members, vec_ids))
+    nearest = members.where(F.col("vec_id").isin(*set(vec_ids))).toArrow()
+    queries, homes = units_of(sample, query_ids), hashing.buckets(units_of(nearest, vec_ids))
     depths, limit = np.full(len(truth), np.inf), 4
     while (needed := np.sort(depths)[min(ceil(recall * len(truth)), len(truth)) - 1]) == np.inf:
         limit *= 4

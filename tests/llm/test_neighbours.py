@@ -69,3 +69,16 @@ def test_odd_vectors_ties_and_queries_that_find_too_few(spark, monkeypatch):
 def test_fewer_candidates_than_asked_for(spark, rows, expected):
     table = frame(spark, rows, VECTORS)
     assert_same_rows(NeighbourIndex(table, n_tables=1).search(table).collect(), expected)
+
+
+def test_copies_are_thinned_alike_with_and_without_a_broadcast(spark, either_size):
+    rows = [(vec_id, [1.0, float(vec_id % 2)]) for vec_id in range(100)]
+    index = NeighbourIndex(frame(spark, rows, "vec_id long, embedding array<float>"), n_tables=1)
+    asked = frame(spark, [(0, [2.0, 0.0]), (500, [3.0, 3.0])], VECTORS)
+    expected = [(0, 1, 2, 1.0), (0, 2, 4, 1.0), (500, 1, 1, 1.0), (500, 2, 3, 1.0)]
+    assert_same_rows(index.search(asked, k=2).collect(), expected)
+
+
+def test_no_queries_give_no_rows(spark):
+    index = NeighbourIndex(frame(spark, [(0, [1.0]), (1, [-2.0])], VECTORS), n_tables=1)
+    assert index.search(frame(spark, [], VECTORS)).isEmpty()
