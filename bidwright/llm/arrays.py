@@ -11,6 +11,9 @@ import zstandard
 # Texts are worked on in slices of about this size, whose temporary arrays fit the cache of a core.
 SLICE_BYTES = 256 << 10
 
+# For fewer integers than this, the frames of the compressor cost more room and time than they save.
+MIN_PACKED = 64
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
@@ -71,12 +74,16 @@ def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, so that small ones take little room in a shuffle."""
+    """Compress integers byte plane by byte plane, so that small ones take little room in a shuffle.
+
+    The length is padded to an odd one, which tells the result from plain 64-bit integers.
+    """
     values = values.astype(np.uint64, copy=False)
     narrow = values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<"))
     planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
     frames = [zstandard.compress(plane.tobytes(), 1) for plane in planes]
-    return np.array([len(frames), *map(len, frames)], "<u4").tobytes() + b"".join(frames)
+    packed = np.array([len(frames), *map(len, frames)], "<u4").tobytes() + b"".join(frames)
+    return packed.ljust(len(packed) | 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -98,14 +105,20 @@ def unpack_ascending(packed: bytes) -> np.ndarray:
 
 
 def pack_each(values: np.ndarray, offsets: np.ndarray, how: Callable[[np.ndarray], bytes] = pack) -> pa.Array:
-    """One packed array per segment of `values`."""
-    return pa.array([how(values[start:end]) for start, end in pairwise(offsets)], pa.binary())
+    """One array per segment of `values`: packed, or as plain 64-bit integers if it is short.
+
+    The larger the corpus, the more receivers a block has and the less it sends to each. Leaving short
+    segments plain bounds the cost per integer, down to one integer per row.
+    """
+    plain, spans = values.astype("<u8").tobytes(), pairwise(offsets.tolist())
+    rows = [how(values[start:end]) if end - start >= MIN_PACKED else plain[8 * start : 8 * end] for start, end in spans]
+    return pa.array(rows, pa.binary())
 
 
 def unpack_all(column: pa.Array, how: Callable[[bytes], np.ndarray] = unpack) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of `pack_each`: the values, and the offsets of the segments."""
-    parts = [how(packed) for packed in column.to_pylist()]
-    return np.concatenate([np.empty(0, np.int64), *parts]), offsets_of([len(part) for part in parts])
+    rows = [how(row).astype("<i8", copy=False).view(np.uint8) if len(row) % 2 else row for row in column.to_pylist()]
+    return np.frombuffer(bytearray().join(rows), "<i8"), offsets_of(list(map(len, rows))) // 8
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:

@@ -38,6 +38,21 @@ def test_packing_loses_nothing(numbers):
     assert arrays.unpack_ascending(arrays.pack_ascending(values)).view(np.uint64).tolist() == values.tolist()
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 2 * arrays.MIN_PACKED), max_size=8), st.integers(1, 64))
+def test_short_and_long_segments_come_back_alike(lengths, bits):
+    offsets = arrays.offsets_of(lengths)
+    values = np.sort(np.random.default_rng(0).integers(0, 2**bits, offsets[-1], np.uint64))
+    for pack, unpack in [(arrays.pack, arrays.unpack), (arrays.pack_ascending, arrays.unpack_ascending)]:
+        restored, cuts = arrays.unpack_all(arrays.pack_each(values, offsets, pack), unpack)
+        assert restored.view(np.uint64).tolist() == values.tolist() and cuts.tolist() == offsets.tolist()
+
+
+def test_an_integer_sent_alone_takes_eight_bytes():
+    rows = arrays.pack_each(arrays.mix(np.arange(100, dtype=np.uint64)), np.arange(101))
+    assert set(map(len, rows.to_pylist())) == {8}
+
+
 def test_groups_are_never_torn_between_batches():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 1], [], [1, 2, 3], [3], [4])]
     recut = list(arrays.whole_groups(batches, "key"))
