@@ -95,17 +95,16 @@ class Grid:
         counts, _ = arrays.unpack_all(repeated["counts"])
         return self._tallies(cell, bigrams, counts, self._draw_tables(cell, bigrams, counts, slices, before))
 
-    def add_up(self, tallies: pa.Table) -> pa.Table:
+    def add_up(self, tallies: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
         """The tallies of a slice in one role, as a single row."""
-        customers, tables = self._dense(tallies)
+        number, role, customers, tables = self._dense(tallies)
         places = arrays.pack_ascending(np.arange(self.width))
         packed = {"places": [places], "customers": [arrays.pack(customers)], "tables": [arrays.pack(tables)]}
-        return pa.table({"slice": tallies["slice"][:1], "role": tallies["role"][:1], **packed})
+        return pa.record_batch({"slice": [number], "role": [role], **packed})
 
-    def seat_root(self, tallies: pa.Table, before: Sweep | None) -> pa.Table:
+    def seat_root(self, tallies: Iterator[pa.RecordBatch], before: Sweep | None) -> pa.RecordBatch:
         """The totals of a slice in one role. For dishes, that means seating them in the root."""
-        number, role = tallies["slice"][0].as_py(), tallies["role"][0].as_py()
-        customers, tables = self._dense(tallies)
+        number, role, customers, tables = self._dense(tallies)
         if role == DISH and before is None:
             tables = np.minimum(customers, 1)
         elif role == DISH:
@@ -121,7 +120,7 @@ class Grid:
             "n_customers": customers.sum(),
             "n_tables": tables.sum(),
         }
-        return pa.Table.from_pylist([totals])
+        return pa.RecordBatch.from_pylist([totals])
 
     def answer(self, questions: pa.Table, slices: pa.Table, sweeps: Sequence[Sweep]) -> pa.Table:
         """Each asked bigram's predictive probability, averaged over all `sweeps` but the first."""
@@ -202,13 +201,14 @@ class Grid:
             rows.append({"slice": number, "role": role, "places": arrays.pack_ascending(used), **packed})
         return pa.Table.from_pylist(rows)
 
-    def _dense(self, tallies: pa.Table) -> np.ndarray:
+    def _dense(self, tallies: Iterator[pa.RecordBatch]) -> tuple[int, int, np.ndarray, np.ndarray]:
+        """The slice and role of a group, and its customers and tables by place. Its rows are added as they arrive."""
         totals = np.zeros((2, self.width), np.int64)
-        for tally in arrays.records(tallies.to_batches()):
+        for tally in arrays.records(tallies):
             places = arrays.unpack_ascending(tally["places"])
             for total, name in zip(totals, ("customers", "tables")):
                 total[places] += arrays.unpack(tally[name])
-        return totals
+        return tally["slice"], tally["role"], *totals
 
     def _random(self, before: Sweep, stream: int, place: int) -> np.random.Generator:
         return np.random.default_rng([self.seed, before.number, stream, place])

@@ -9,6 +9,7 @@ the slices of their two words. A Gibbs sweep reseats all cells side by side, giv
 slices, and then all slices of the root. Within a sweep, cells see the root as the sweep before left it.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from math import isqrt
 
@@ -62,17 +63,21 @@ def score_documents(
 
 def _sample(grid: Grid, cells: DataFrame, n_sweeps: int) -> list[tuple[Sweep, DataFrame]]:
     """A first seating and each sweep after it, with the stored totals of its slices."""
+
+    def add_up(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield grid.add_up(tallies)
+
     # A bigram that occurs once has one table for good, so only the others are ever reseated.
     by_slice = cells.select(F.inline("lone")).groupBy("slice", "role")
-    lone = store(by_slice.applyInArrow(lambda tallies: grid.add_up(tallies), TALLIES))
+    lone = store(by_slice.applyInArrow(add_up, TALLIES))
     repeated = cells.drop("lone")
 
     def run(before: Sweep | None, totals: DataFrame | None) -> tuple[Sweep, DataFrame]:
         def reseat(cell: pa.Table, slices: pa.Table) -> pa.Table:
             return grid.reseat(cell, slices, before)
 
-        def seat_root(tallies: pa.Table) -> pa.Table:
-            return grid.seat_root(tallies, before)
+        def seat_root(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield grid.seat_root(tallies, before)
 
         if before is None:
             tallies = repeated.mapInArrow(grid.seat_first, TALLIES)
