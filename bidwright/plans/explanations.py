@@ -8,7 +8,7 @@ from bidwright.functions.times import HOUR, MINUTE, TEN_MINUTES, batch_end, near
 from bidwright.functions.vectors import DIMENSIONS, cosine, dot, is_nonzero, vector_mean, vector_sum
 from bidwright.operators.auction import winners
 from bidwright.operators.catalogue import EVENT_THRESHOLD
-from bidwright.operators.embedding import directions
+from bidwright.operators.embedding import Vocabulary, directions
 from bidwright.operators.joins import Lookup
 from bidwright.operators.ledger import with_state
 from bidwright.operators.linear import gram_matrix, times_matrix
@@ -86,18 +86,23 @@ def word_revenue_attribution(spark: SparkSession, data: Locations, threshold: fl
     """Per product, the words that brought its ads at the stored prices, and the part of its bill that each caused.
 
     A win's price is shared among the words of the user's batch by how far each points towards the product.
-    A word that points away gets a negative share.
+    A word that points away gets a negative share. Messages meet their wins whole, and are only then split into
+    words, so no vector is shuffled per word.
     """
     inputs, auction = Inputs(spark, data), ["uid", "ts"]
-    words = inputs.messages().select("uid", batch_end("arrived").alias("ts"), F.explode_outer("words").alias("word"))
-    uses = Lookup(materialize(inputs.vocabulary()), "word").join(materialize(words.groupBy(*auction, "word").count()))
-    sums = uses.groupBy(auction).agg(vector_sum(weight="count").alias("vec")).withColumn("whole", F.col("vec"))
+    messages = materialize(inputs.messages().select("uid", batch_end("arrived").alias("ts"), "words"))
+    vocabulary = materialize(inputs.vocabulary())
+    embedded = Vocabulary(vocabulary).embed_each(messages).where("n_words > 0")
+    sums = embedded.groupBy(auction).agg(vector_sum().alias("vec")).withColumn("whole", F.col("vec"))
     priced = Lookup(inputs.prices(), "pid").join(inputs.catalogue().above(sums, threshold))
-    products = Lookup(directions(inputs.products()).toDF("pid", "towards"), "pid")
-    wins = materialize(products.join(winners(priced, auction, computed_scores=True)))
-    share = F.col("count") * dot("vec", "towards") / dot("whole", "towards")
+    products = Lookup(materialize(directions(inputs.products()).toDF("pid", "towards")), "pid")
+    along = dot("whole", "towards").alias("along")
+    offers = products.join(priced).select(*auction, "pid", "score", "bid_price", along)
+    wins = materialize(winners(offers, auction, computed_scores=True).drop("score", "rank_value"))
+    words = messages.join(wins, auction).withColumn("word", F.explode("words")).groupBy(*wins.columns, "word").count()
+    share = F.col("count") * dot("vec", "towards") / F.col("along")
     return (
-        uses.join(wins, auction)
+        products.join(Lookup(vocabulary, "word").join(words))
         .groupBy("pid", "word")
         .agg(
             F.count("*").alias("n_wins"),
